@@ -45,20 +45,27 @@ def json_objects(text: Column, fields: Iterable[str]) -> Column:
     Each field is a ``variant``, so its JSON type is still known, and an absent field (SQL null)
     differs from a JSON null. Of repeated names the last counts.
     """
-    # Spark stops reading after the first JSON value. Nesting the text before a closing marker
-    # turns trailing garbage into a parse error.
     is_lone_object = text.rlike(r"\A[ \t\r\n]*+\{")
     listed = F.when(is_lone_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     record = ", ".join(f"{sql_name(field)}: variant" for field in fields)
-    nested = F.from_json(
-        F.concat(F.lit('{"parts":['), listed, F.lit(",[]]}")),
-        f"parts array<array<struct<{record}>>>",
+    # Spark ignores whatever follows the first JSON value. So the text is nested ahead of a seal
+    # that it cannot forge, and the seal is reached only if nothing trails the value.
+    seal = F.xxhash64(text)
+    envelope = F.from_json(
+        F.concat(F.lit('{"values":['), listed, F.lit('],"seal":'), seal, F.lit("}")),
+        f"values array<array<struct<{record}>>>, seal bigint",
         _STRICT_JSON,
     )
 
-    def unwrap(parts: Column) -> Column:
-        objects = F.get(parts, 0)
-        is_one_value = (F.size(parts) == 2) & (~is_lone_object | (F.size(objects) == 1))
-        return F.when(is_one_value & F.forall(objects, lambda item: item.isNotNull()), objects)
-
-    return F.transform(F.array(nested["parts"]), unwrap)[0]
+    def unwrap(parsed: Column) -> Column:
+        objects = F.get(parsed["values"], 0)
+        is_sound = (
+            (parsed["seal"] == seal)
+            & (F.size(parsed["values"]) == 1)
+            & (~is_lone_object | (F.size(objects) == 1))
+            & F.forall(objects, F.isnotnull)
+        )
+        return F.when(is_sound, objects)
+
+    # Passing the envelope through a one-item array has it parsed once, however often it is used.
+    return F.transform(F.array(envelope), unwrap)[0]

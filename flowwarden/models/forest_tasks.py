@@ -23,8 +23,8 @@ CROWN = -1
 PART_SCHEMA = "tree_no bigint, node bigint, part binary, gains array<double>"
 CELL_SCHEMA = "tree_no bigint, slot bigint, cell bigint, n_rows bigint, n_draws bigint"
 SPLIT_SCHEMA = (
-    "tree_no bigint, slot bigint, candidate bigint, threshold bigint, gain double, "
-    "left_rows bigint, n_rows bigint, class_shares array<double>"
+    "tree_no bigint, slot bigint, candidate bigint, last_left_bin bigint, first_right_bin bigint, "
+    "gain double, left_rows bigint, n_rows bigint, class_shares array<double>"
 )
 TRAINING_BLOCK_SCHEMA = (
     "tree_no bigint, node bigint, node_key bigint, bins binary, classes binary, draws binary"

@@ -19,7 +19,7 @@ retried task repeats its work exactly and row order has no effect on the model.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -33,7 +33,7 @@ from flowwarden.models import forest_tasks as tasks
 from flowwarden.models.forests import ForestLayout, Forests
 from flowwarden.models.learners import Target
 from flowwarden.models.trees import MAX_BINS, GrowingTree, SplitRules, Splits
-from flowwarden.operators.distributions import feature_distributions
+from flowwarden.operators.distributions import Bins, feature_distributions
 from flowwarden.operators.reshape import small_table
 from flowwarden.session import scratch_folder, spread
 
@@ -68,14 +68,17 @@ class RandomForest:
         """Grow one forest per target. The forests share every scan of ``train``."""
         spark = train.sparkSession
         with feature_distributions(train, features) as distributions:
-            edges = distributions.bin_edges(MAX_BINS)
+            bins = distributions.bins(MAX_BINS)
+        edges = [feature.edges for feature in bins]
         classes = {stage: target.classes for stage, target in targets.items()}
         layout = ForestLayout(list(features), edges, classes, self.n_trees, self.seed)
 
         codes = F.array(*(F.coalesce(target.code, F.lit(-1)) for target in targets.values()))
         rows = spread(train).select(layout.row_key(train), layout.bins(), codes.alias("codes"))
         path = scratch_folder(spark, "forest")
-        job = _GrowthJob(self, layout, list(targets.values()), rows.persist())
+        rules = self._split_rules(bins, targets.values())
+        sizes = [target.n_rows for target in targets.values()]
+        job = _GrowthJob(rows.persist(), layout.tree_plans(), rules, sizes, self.branch_rows)
         try:
             for wave in job.waves():
                 job.grow(wave).write.mode("append").parquet(path)
@@ -83,23 +86,30 @@ class RandomForest:
             rows.unpersist()
         return Forests(layout, spark.read.schema(tasks.PART_SCHEMA).parquet(path))
 
+    def _split_rules(self, bins: Sequence[Bins], targets: Iterable[Target]) -> list[SplitRules]:
+        centres = np.full((len(bins), MAX_BINS), np.inf)
+        for row, feature in zip(centres, bins):
+            row[: len(feature.extents)] = feature.centres
+        n_candidates = min(self.candidate_features or math.isqrt(len(bins)), len(bins))
+        return [
+            SplitRules(np.array(target.class_weights), centres, n_candidates, self.min_leaf_rows)
+            for target in targets
+        ]
+
 
 class _GrowthJob:
     """The Spark jobs that turn binned rows into tree parts."""
 
     def __init__(
-        self, forest: RandomForest, layout: ForestLayout, targets: Sequence[Target], rows: DataFrame
+        self,
+        rows: DataFrame,
+        plans: Sequence[tasks.TreePlan],
+        stage_rules: Sequence[SplitRules],
+        stage_rows: Sequence[int],
+        branch_rows: int,
     ) -> None:
-        n_features = len(layout.features)
-        n_candidates = min(forest.candidate_features or math.isqrt(n_features), n_features)
-        self.rules = [
-            SplitRules(np.array(target.class_weights), n_features, n_candidates, forest.min_leaf_rows)
-            for target in targets
-        ]
-        self.plans = layout.tree_plans()
-        self.tree_rows = [targets[plan.stage_no].n_rows for plan in self.plans]
-        self.branch_rows = forest.branch_rows
-        self.rows = rows
+        self.rows, self.plans, self.rules, self.branch_rows = rows, plans, stage_rules, branch_rows
+        self.tree_rows = [stage_rows[plan.stage_no] for plan in plans]
         self.context = rows.sparkSession.sparkContext
 
     def waves(self) -> list[range]:

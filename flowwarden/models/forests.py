@@ -26,7 +26,7 @@ from flowwarden.models import forest_tasks as tasks
 from flowwarden.models.learners import STAGE_PROBABILITIES
 from flowwarden.models.trees import Tree
 from flowwarden.operators.lookup import join_lookup
-from flowwarden.operators.reshape import feature_array, feature_name
+from flowwarden.operators.reshape import computed_once, feature_array, feature_name
 from flowwarden.session import materialized
 from flowwarden.storage import Draft, Version
 
@@ -152,9 +152,8 @@ class Forests:
             votes = tasks.count_votes(bins, row_keys, plans, whole_trees.value, sum(sizes))
             return tasks.vote_shares(votes, sizes)
 
-        # The function is deterministic; the flag keeps Spark from running it again inside filters.
-        once = forest_probabilities.asNondeterministic()
-        return flows.withColumn(STAGE_PROBABILITIES, once(feature_array(self.layout.features), *row_key))
+        probabilities = forest_probabilities(feature_array(self.layout.features), *row_key)
+        return flows.withColumn(STAGE_PROBABILITIES, computed_once(probabilities))
 
     def _score_by_shuffle(self, flows: DataFrame, row_key: list[Column]) -> DataFrame:
         plans = self.layout.tree_plans()

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.literals import double_array, sql_name
 from flowwarden.models.learners import STAGE_PROBABILITIES, Target
-from flowwarden.operators.reshape import small_table
+from flowwarden.operators.reshape import computed_once, small_table
 from flowwarden.session import spread
 from flowwarden.storage import Draft, Version
 
 # Far beyond any standardised value, yet small enough that a weighted sum of features stays finite.
 _FEATURE_LIMIT = 1e100
+_LEAST_ROWS_PER_TASK = 30_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class MllibModels:
                 model.predictionCol: "",
             }
             scored = model.transform(scored, columns)
-        probabilities = F.concat(*(vector_to_array(F.col(output)) for output in outputs))
+        probabilities = computed_once(F.concat(*(vector_to_array(F.col(name)) for name in outputs)))
         return scored.withColumn(STAGE_PROBABILITIES, probabilities).drop("_features", *outputs)
 
     def coefficients(self) -> DataFrame:
@@ -142,6 +143,10 @@ def _fit_stages(
             target.code.cast("double").alias("code", metadata=nominal),
             F.get(double_array(target.class_weights), target.code).alias("class_weight"),
         )
+        # Every iteration is a job, whose overhead outweighs the work if the partitions are tiny.
+        useful_tasks = target.n_rows // _LEAST_ROWS_PER_TASK + 2
+        if useful_tasks < train.sparkSession.sparkContext.defaultParallelism:
+            examples = examples.repartition(useful_tasks)
         estimator = estimator_for(target).setFeaturesCol("features").setLabelCol("code")
         return estimator.setWeightCol("class_weight").fit(examples)
 

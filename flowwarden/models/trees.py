@@ -34,13 +34,17 @@ def bootstrap_draws(row_keys: np.ndarray, tree_key: int) -> np.ndarray:
 
 
 class SplitRules(NamedTuple):
-    """What the trees of one forest have in common."""
+    """What the trees of one forest have in common. ``bin_centres`` has a row for each feature."""
 
     class_weights: np.ndarray
-    n_features: int
+    bin_centres: np.ndarray
     n_candidates: int
     min_leaf_rows: int
 
+    @property
+    def n_features(self) -> int:
+        return len(self.bin_centres)
+
     @property
     def class_bits(self) -> int:
         return (len(self.class_weights) - 1).bit_length()
@@ -58,7 +62,8 @@ class Splits(NamedTuple):
     """The best split of each node. ``candidate`` is -1 where there is no allowed one."""
 
     candidate: np.ndarray
-    threshold: np.ndarray
+    last_left_bin: np.ndarray
+    first_right_bin: np.ndarray
     gain: np.ndarray
     left_rows: np.ndarray
     n_rows: np.ndarray
@@ -71,14 +76,16 @@ def count_cells(
     """Tally rows, given the bins of their node's candidate features and their node's slot."""
     segment_shift = rules.class_bits + BIN_BITS + _DRAW_BITS
     row_part = slots * rules.n_candidates << segment_shift
-    row_part |= classes.astype(np.int64) << BIN_BITS + _DRAW_BITS | draws
-    packed = values.astype(np.int64) << _DRAW_BITS
-    packed += row_part
-    packed += (np.arange(rules.n_candidates) << segment_shift)[:, None]
+    row_part |= classes.astype(np.int32) << BIN_BITS + _DRAW_BITS | draws
+    fits_32_bits = row_part.max() + (rules.n_candidates << segment_shift) < 2**31
+    packed = values.astype(np.int32 if fits_32_bits else np.int64)
+    packed <<= _DRAW_BITS
+    packed += row_part.astype(packed.dtype)
+    packed += (np.arange(rules.n_candidates, dtype=packed.dtype) << segment_shift)[:, None]
     packed = packed.ravel()
     packed.sort()
     starts, repeats = runs(packed)
-    distinct = packed[starts]
+    distinct = packed[starts].astype(np.int64)
     starts, _ = runs(distinct >> _DRAW_BITS)
     n_draws = np.add.reduceat(repeats * (distinct & 2**_DRAW_BITS - 1), starts)
     return Histogram(distinct[starts] >> _DRAW_BITS, np.add.reduceat(repeats, starts), n_draws)
@@ -125,7 +132,8 @@ def best_splits(rules: SplitRules, histogram: Histogram) -> Splits:
     class_shares[segment[classes[0]] // n_candidates, label[classes[0]]] = class_share
     return Splits(
         candidate=np.where(chosen >= 0, segment[chosen] % n_candidates, -1),
-        threshold=(place[chosen] % MAX_BINS + place[chosen + 1] % MAX_BINS) // 2,
+        last_left_bin=(place[chosen] % MAX_BINS).astype(np.uint8),
+        first_right_bin=place[chosen + 1] % MAX_BINS,
         gain=np.maximum(best_gain, 0) * node_weight[::n_candidates],
         left_rows=left_rows[chosen],
         n_rows=node_rows[::n_candidates],
@@ -231,7 +239,9 @@ class GrowingTree:
         parents = np.flatnonzero(is_split)
         features = self.candidates[splits.candidate[parents], parents]
         children = len(self.node_keys) + np.arange(2 * len(parents)).reshape(-1, 2)
-        self._splits.append(np.stack([nodes[parents], children[:, 0], features, splits.threshold[parents]]))
+        gap = splits.last_left_bin[parents], splits.first_right_bin[parents]
+        thresholds = _middle_bins(rules.bin_centres[features], *gap)
+        self._splits.append(np.stack([nodes[parents], children[:, 0], features, thresholds]))
         self.gains += np.bincount(features, splits.gain[parents], rules.n_features)
         child_keys = scramble(self.node_keys[nodes[parents], None] - np.array([1, 2], np.uint64))
         self.node_keys = np.append(self.node_keys, child_keys)
@@ -284,10 +294,11 @@ def grow_branch(
     rows, slots = np.arange(len(bins)), np.zeros(len(bins), np.int64)
     while len(rows):
         values = candidate_bins(bins, rows, slots, tree.candidates)
-        splits = best_splits(rules, count_cells(rules, values, slots, classes[rows], draws[rows]))
-        goes_right = values[splits.candidate[slots], np.arange(len(rows))] > splits.threshold[slots]
-        slots = tree.advance(splits).take(2 * slots + goes_right)
-        rows, slots = rows[slots >= 0], slots[slots >= 0]
+        splits = best_splits(rules, count_cells(rules, values, slots, classes, draws))
+        deciding = values.take((splits.candidate * len(rows)).take(slots) + np.arange(len(rows)))
+        slots = tree.advance(splits).take(2 * slots + (deciding > splits.last_left_bin.take(slots)))
+        going_on = np.flatnonzero(slots >= 0)
+        rows, slots, classes, draws = (array.take(going_on) for array in (rows, slots, classes, draws))
     return tree
 
 
@@ -299,6 +310,13 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:] - edges[:-1]
 
 
+def _middle_bins(centres: np.ndarray, last_left: np.ndarray, first_right: np.ndarray) -> np.ndarray:
+    """Thresholds that send each unoccupied bin between two sides to the side nearer in value."""
+    each = np.arange(len(centres))
+    middle = centres[each, last_left] * 0.4999 + centres[each, first_right] * 0.5001
+    return np.clip((centres <= middle[:, None]).sum(axis=1) - 1, last_left, first_right - 1)
+
+
 def _running_total(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = np.cumsum(values)
     return total - np.repeat(total[starts] - values[starts], lengths)

@@ -58,6 +58,23 @@ class Moments:
     skewness: float | None = None
 
 
+@dataclass(frozen=True)
+class Bins:
+    """The least and the greatest value in each bin of a feature, in ascending order."""
+
+    extents: Sequence[Sequence[float]]
+
+    @property
+    def centres(self) -> list[float]:
+        """The middle of each bin."""
+        return [least / 2 + greatest / 2 for least, greatest in self.extents]
+
+    @property
+    def edges(self) -> list[float]:
+        """The borders: just past the middle of each gap, so rounding cannot move a value there."""
+        return [low[1] * 0.4999 + high[0] * 0.5001 for low, high in pairwise(self.extents)]
+
+
 def per_feature(values: Iterable[float]) -> Column:
     """The entry of ``values`` that belongs to the row's feature ``position``."""
     return F.get(double_array(values), F.col("position"))
@@ -134,8 +151,8 @@ class Distributions:
         found = self._finite().groupBy("position").agg(mode)
         return [fields.get("mode", 0.0) for fields in self._fetch(found)]
 
-    def bin_edges(self, max_bins: int, rows_per_task: int = ROWS_PER_SORT_TASK) -> list[list[float]]:
-        """Ascending points that cut each feature into at most ``max_bins`` bins.
+    def bins(self, max_bins: int, rows_per_task: int = ROWS_PER_SORT_TASK) -> list[Bins]:
+        """Each feature's finite values cut into at most ``max_bins`` bins.
 
         Half of the bins follow the rows and half follow the distinct values, so that neither a
         very frequent value nor a long, thin tail takes the resolution away from the rest.
@@ -153,11 +170,7 @@ class Distributions:
             .groupBy("position")
             .agg(F.sort_array(F.collect_list("extent")).alias("bins"))
         )
-        # An edge lies just past the middle of its gap, so rounding cannot move a value in the middle.
-        return [
-            [low[1] * 0.4999 + high[0] * 0.5001 for low, high in pairwise(fields.get("bins", []))]
-            for fields in self._fetch(extents)
-        ]
+        return [Bins(fields.get("bins", [])) for fields in self._fetch(extents)]
 
     def imputed(self, fill_values: Sequence[float]) -> Distributions:
         """The distributions after null, NaN and infinite values are replaced."""

@@ -20,7 +20,7 @@ from flowwarden.functions.power import scaled_expm1_sql
 from flowwarden.operators.distributions import Distributions, per_feature
 
 _GRID = np.arange(-4, 5)
-_WIDEN, _NARROW = 4, 20
+_WIDEN = 4
 # Grid steps in units of 1 / (the feature's range on the log scale). The parabola through the best
 # three points misses the peak by about the square of the step.
 _FIRST_STEP, _LAST_STEP = 8.0, 1.5e-3
@@ -57,9 +57,10 @@ class _Search:
         bend = 2 * peak - left - right
         shift = (right - left) / (2 * bend) if bend > 0 else 0.0
         self.centre += shift * self.step
-        if self.step * self.log_range <= _LAST_STEP * min(1.0, math.sqrt(self.log_range)):
+        coarseness = self.step * self.log_range
+        if coarseness <= _LAST_STEP * min(1.0, math.sqrt(self.log_range)):
             return PowerFit(self.centre, peak + shift * (right - left) / 4)
-        self.step /= _NARROW
+        self.step *= min(max(coarseness / 25, 1 / 100), 1 / 8)
         return None
 
 

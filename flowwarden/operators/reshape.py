@@ -57,7 +57,11 @@ def replace_columns(frame: DataFrame, sql_by_name: Mapping[str, str]) -> DataFra
 
 
 def computed_once(value: Column) -> Column:
-    """Select a costly value so that later filters read it instead of repeating its expression."""
+    """Select a costly value so that later filters read it instead of repeating its expression.
+
+    Besides the wasted work, a pushed-down filter that mentions every feature makes the optimiser's
+    constraint inference take time exponential in their number.
+    """
     return F.explode(F.array(value))
 
 

@@ -137,10 +137,10 @@ def split_by_hash(
     return flows.withColumn("split", split)
 
 
-def summarize_splits(flows: DataFrame) -> DataFrame:
-    """``(label, train_rows, val_rows, test_rows)``, with 0 where a class misses a split."""
+def summarize_splits(flows: DataFrame, by: Sequence[str] = ("label",)) -> DataFrame:
+    """``(*by, train_rows, val_rows, test_rows)``, with 0 where a class misses a split."""
     sizes = (F.count_if(F.col("split") == name).alias(f"{name}_rows") for name in SPLITS)
-    return flows.groupBy("label").agg(*sizes)
+    return flows.groupBy(*by).agg(*sizes)
 
 
 def subsample(

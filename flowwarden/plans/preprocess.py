@@ -12,10 +12,10 @@ from flowwarden.errors import InvalidInputError
 from flowwarden.functions.hashing import DEFAULT_SEED
 from flowwarden.functions.text import strip
 from flowwarden.operators.cleaning import audit_cleaning, clean, require_columns
-from flowwarden.operators.labels import balanced_weights, class_sizes
+from flowwarden.operators.labels import balanced_weights, class_sizes, with_balanced_weight
 from flowwarden.operators.preprocessing import Preprocessor
 from flowwarden.operators.profiling import SkewGates, summarize_quality
-from flowwarden.operators.sampling import SplitShares, split_exactly
+from flowwarden.operators.sampling import SplitShares, split_exactly, summarize_splits
 from flowwarden.plans.workspace import Workspace
 from flowwarden.schema import SAMPLE_COLUMNS
 from flowwarden.session import materialized
@@ -56,6 +56,11 @@ class TrainingData:
         """The rows to learn from."""
         return self.splits.load("train")
 
+    def class_summary(self) -> DataFrame:
+        """Each class's code, its rows in each stored split, and its weight in training."""
+        sizes = summarize_splits(self.splits.all_rows(), by=["label", "label_encoded"])
+        return with_balanced_weight(sizes.withColumn("n_rows", F.col("train_rows"))).drop("n_rows")
+
 
 def save_preprocessor(preprocessor: Preprocessor, output: Output, notes: dict | None = None) -> Version:
     """Save a preprocessor, in place of an earlier one, as a JSON manifest."""

@@ -31,7 +31,15 @@ def answer_requests(requests: DataFrame, model: SavedModel, output: Output) -> V
     draft = output.draft()
     draft.write_table(REJECTS_TABLE, rejected_requests(checked))
     draft.write_table(RESPONSES_TABLE, responses(spread(checked), model))
-    return draft.publish({"model": model.name, "model_version": model.version.name})
+    return draft.publish(_provenance(model))
+
+
+def classify_flows(raw_flows: DataFrame, model: SavedModel, output: Output) -> Version:
+    """Publish as ``responses`` the answer to every raw flow, in place of its features."""
+    draft = output.draft()
+    answers = model.serve(spread(raw_flows)).drop(*model.preprocessor.features)
+    draft.write_table(RESPONSES_TABLE, answers)
+    return draft.publish(_provenance(model))
 
 
 def refresh_metrics(
@@ -50,3 +58,7 @@ def refresh_metrics(
         metric_files.write_metric_file(spark, metrics_folder, name, entries[name])
     saved = metric_files.saved_metrics(metric_files.read_metric_folder(spark, metrics_folder))
     return saved.withColumn("refreshed", F.col("model_name").isin(names))
+
+
+def _provenance(model: SavedModel) -> dict:
+    return {"model": model.name, "model_version": model.version.name}

@@ -11,25 +11,26 @@ from pathlib import Path
 
 from flowwarden.schema import FEATURES
 
-SQL_FOLDER = Path(__file__).with_name("sql")
+_SQL_FOLDER = Path(__file__).with_name("sql")
 _USES = "-- uses:"
 
 
-def load_statements(folder: Path = SQL_FOLDER) -> dict[str, str]:
-    """The complete statement of each query in ``folder``, by the query's name."""
-    shared = {path.stem: path for base in (SQL_FOLDER, folder) for path in base.glob("shared/*.sql")}
-
-    def complete(path: Path) -> str:
-        text = path.read_text(encoding="utf-8").strip()
-        if not text.startswith(_USES):
-            return text
-        uses, _, body = text.partition("\n")
-        names = uses.removeprefix(_USES).split()
-        tables = ",\n".join(f"{name} AS (\n{complete(shared[name])}\n)" for name in names)
-        return f"WITH {tables}\nSELECT * FROM (\n{body}\n)"
-
-    columns = ", ".join(f'"{name}"' for name in FEATURES)
+def load_statements() -> dict[str, str]:
+    """The complete statement of each query that has one, by the query's name."""
+    columns, names = ", ".join(f'"{name}"' for name in FEATURES), str(list(FEATURES))
     return {
-        path.stem: complete(path).replace("$features", columns).replace("$names", str(list(FEATURES)))
-        for path in sorted(folder.glob("*.sql"))
+        path.stem: _with_shared_tables(path).replace("$features", columns).replace("$names", names)
+        for path in sorted(_SQL_FOLDER.glob("*.sql"))
     }
+
+
+def _with_shared_tables(path: Path) -> str:
+    text = path.read_text(encoding="utf-8").strip()
+    if not text.startswith(_USES):
+        return text
+    uses, _, body = text.partition("\n")
+    tables = ",\n".join(
+        f"{name} AS (\n{_with_shared_tables(_SQL_FOLDER / 'shared' / f'{name}.sql')}\n)"
+        for name in uses.removeprefix(_USES).split()
+    )
+    return f"WITH {tables}\nSELECT * FROM (\n{body}\n)"

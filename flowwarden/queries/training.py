@@ -36,7 +36,7 @@ from flowwarden.sources.tables import read_sample, read_table, read_taxonomy
 from flowwarden.storage import Output
 from flowwarden.taxonomy import Taxonomy
 
-CONVERGED_REGRESSION = SoftmaxRegression(max_iterations=5000, tolerance=1e-6)
+CONVERGED_REGRESSION = SoftmaxRegression(max_iterations=5000, tolerance=1e-5)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +181,14 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.table(scoring.RESPONSES_TABLE).drop("probabilities")
 
 
+def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved hierarchy's answer to every raw flow of the live table, as a batch back-fill."""
+    flows = read_table(spark, data_dir, "live_flows").selectExpr("flow_id", *FEATURES)
+    output = Output(spark, scratch_folder(spark, "answers"))
+    answers = scoring.classify_flows(flows, served_model(spark, data_dir), output)
+    return answers.table(scoring.RESPONSES_TABLE).drop("probabilities")
+
+
 def served_model(spark: SparkSession, data_dir: str) -> SavedModel:
     """The three-stage model of the sample, trained, saved and loaded by name."""
     study = _Study.of(spark, data_dir)

@@ -54,6 +54,8 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self.exists() and self._files.rename(draft, self._path):
+            return
         options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
