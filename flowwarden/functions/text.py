@@ -36,7 +36,11 @@ def normalize_name(name: Column) -> Column:
 
 def parse_number_sql(text: str) -> str:
     """SQL for the double that the string expression ``text`` spells, or null if it spells none."""
-    return f"CASE WHEN {text} RLIKE '{_NUMBER_PATTERN}' THEN try_cast({text} AS double) END"
+    # Most cells are flags, which need neither the pattern nor the cast.
+    return (
+        f"CASE WHEN {text} = '0' THEN 0D WHEN {text} = '1' THEN 1D "
+        f"WHEN {text} RLIKE '{_NUMBER_PATTERN}' THEN try_cast({text} AS double) END"
+    )
 
 
 def json_objects(text: Column, fields: Iterable[str]) -> Column:

@@ -54,7 +54,7 @@ class RandomForest:
     candidate_features: int | None = None
     min_leaf_rows: int = 5
     seed: int = DEFAULT_SEED
-    branch_rows: int = 250_000
+    branch_rows: int = 100_000
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.min_leaf_rows, self.branch_rows, self.candidate_features or 1) < 1:

@@ -24,6 +24,8 @@ from flowwarden.operators.ranking import ROWS_PER_SORT_TASK, with_running_total
 from flowwarden.operators.reshape import melt
 from flowwarden.schema import FEATURES
 
+_CELLS_PER_LOG_UNIT = 1024
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -139,11 +141,17 @@ class Distributions:
 
     def medians(self, rows_per_task: int = ROWS_PER_SORT_TASK) -> list[float]:
         """Exact medians of the finite values (the mean of the middle two); 0 without any."""
-        half = per_feature(item.n_finite / 2 for item in self.summaries)
-        ranked = self._accumulate(F.col("n_rows"), rows_per_task)
-        middle = ranked.where(half.between(F.col("through") - F.col("n_rows"), F.col("through")))
-        found = middle.groupBy("position").agg(F.expr("min(value) / 2 + max(value) / 2 AS median"))
-        return [fields.get("median", 0.0) for fields in self._fetch(found)]
+        narrowed = self
+        if self._n_distinct > rows_per_task:
+            # Find the middle on a coarse logarithmic scale, then rank only the values that lie there.
+            cell = F.expr(f"double(floor(signum(value) * log1p(abs(value)) * {_CELLS_PER_LOG_UNIT}))")
+            low, high = map(per_feature, zip(*self._merged(cell)._middle_values(rows_per_task)))
+            narrowed = self._merged(
+                F.when(cell < low, per_feature(item.minimum for item in self.summaries))
+                .when(cell > high, per_feature(item.maximum for item in self.summaries))
+                .otherwise(F.col("value"))
+            )
+        return [low / 2 + high / 2 for low, high in narrowed._middle_values(rows_per_task)]
 
     def modes(self) -> list[float]:
         """The most frequent finite values, the smallest on a tie; 0 without any."""
@@ -184,6 +192,21 @@ class Distributions:
         """
         return Distributions(self.table.withColumn("value", value), self.features)
 
+    @property
+    def _n_distinct(self) -> int:
+        return sum(item.distinct_finite for item in self.summaries)
+
+    def _merged(self, value: Column) -> Distributions:
+        grouped = self._finite().groupBy("position", value.alias("value"))
+        return Distributions(grouped.agg(F.sum("n_rows").alias("n_rows")), self.features)
+
+    def _middle_values(self, rows_per_task: int) -> list[Sequence[float]]:
+        half = per_feature(item.n_finite / 2 for item in self.summaries)
+        ranked = self._accumulate(F.col("n_rows"), rows_per_task)
+        middle = ranked.where(half.between(F.col("through") - F.col("n_rows"), F.col("through")))
+        found = middle.groupBy("position").agg(F.expr("array(min(value), max(value)) AS middle"))
+        return [fields.get("middle", (0.0, 0.0)) for fields in self._fetch(found)]
+
     def _finite(self) -> DataFrame:
         return self.table.where(is_finite(F.col("value")))
 
@@ -194,7 +217,7 @@ class Distributions:
             amount,
             ["value"],
             within=["position"],
-            n_rows=sum(item.distinct_finite for item in self.summaries),
+            n_rows=self._n_distinct,
             rows_per_task=rows_per_task,
         )
 

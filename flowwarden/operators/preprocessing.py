@@ -17,7 +17,7 @@ from flowwarden.operators.cleaning import require_columns
 from flowwarden.operators.distributions import Distributions, feature_distributions, per_feature
 from flowwarden.operators.power_fit import fit_exponents
 from flowwarden.operators.profiling import SkewGates, histograms
-from flowwarden.operators.reshape import aggregate_features, replace_columns, small_table
+from flowwarden.operators.reshape import melt, replace_columns, small_table
 from flowwarden.schema import FEATURES
 
 FILL_STRATEGIES: dict[str, Callable[[Distributions], list[float]]] = {
@@ -128,9 +128,14 @@ def scaling_summary(
     scaled: DataFrame, by: Sequence[str] = (), features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """The mean of the features' means and of their sample deviations: near 0 and 1 if all is well."""
-    measures = {"n_rows": "count(*)", "mean": "avg({0})", "deviation": "stddev_samp({0})"}
     return (
-        aggregate_features(scaled, features, measures, by)
+        melt(scaled, features, keep=by)
+        .groupBy(*by, "position")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("deviation"),
+        )
         .groupBy(*by)
         .agg(
             F.max("n_rows").alias("n_rows"),

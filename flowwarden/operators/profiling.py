@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.hashing import content_hash
 from flowwarden.functions.literals import sql_name
-from flowwarden.functions.numeric import finite_or_null_sql, is_finite, is_finite_sql, sample_skewness
+from flowwarden.functions.numeric import finite_or_null_sql, is_finite, sample_skewness
 from flowwarden.operators.cleaning import clean_labels, coerce_features
 from flowwarden.operators.distributions import Distributions, feature_distributions, per_feature
 from flowwarden.operators.labels import NULL_LABEL_TEXT
-from flowwarden.operators.reshape import aggregate_features, feature_name, melt, small_table
+from flowwarden.operators.reshape import aggregate_features, every_position, feature_name, melt, small_table
 from flowwarden.schema import FEATURES
 from flowwarden.taxonomy import Taxonomy
 
 _FINITE = finite_or_null_sql("{0}")
 
-# Sketch sizes whose error bounds lie at least five standard errors inside the documented ones.
-_MEDIAN_ACCURACY = 5000
+# Sketch sizes that stay well inside the documented error bounds.
+_MEDIAN_ACCURACY = 2500
 _VALUE_SKETCH_BITS = 14
 _FLOW_SKETCH_BITS = 19
 
@@ -179,15 +179,22 @@ def estimate_skew_profile(
     flows: DataFrame, gates: SkewGates = SkewGates(), features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """:func:`skew_profile` with distinct counts within 5%, from one scan and no shuffle of values."""
-    value_hash = f"CASE WHEN {is_finite_sql('{0}')} THEN xxhash64({{0}}) END"
-    measures = {
-        "n_finite": f"count({_FINITE})",
-        "population_skewness": f"skewness({_FINITE})",
-        "nonzero_share": "try_divide(count_if(NOT {0} <=> 0), count(*))",
-        "distinct_estimate": (
-            f"hll_sketch_estimate(hll_sketch_agg({value_hash}, {_VALUE_SKETCH_BITS}))"
-        ),
-    }
+    finite = F.when(is_finite(F.col("value")), F.col("value"))
+    sketch = F.hll_sketch_agg(F.when(finite.isNotNull(), F.xxhash64("value")), _VALUE_SKETCH_BITS)
+    n_rows = F.count("is_cell")
+    measured = (
+        melt(flows, features)
+        .withColumn("is_cell", F.lit(True))
+        .unionByName(every_position(flows.sparkSession, features), allowMissingColumns=True)
+        .groupBy("position")
+        .agg(
+            feature_name(features),
+            F.count(finite).alias("n_finite"),
+            F.skewness(finite).alias("population_skewness"),
+            F.try_divide(n_rows - F.count_if(F.col("value") == 0), n_rows).alias("nonzero_share"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        )
+    )
     distinct = F.col("distinct_estimate")
     skewness = sample_skewness(F.col("population_skewness"), F.col("n_finite"), distinct > 1)
     selected = (
@@ -196,7 +203,7 @@ def estimate_skew_profile(
         & (F.col("nonzero_share") >= gates.min_nonzero_share)
         & ~F.col("feature").isin(list(gates.excluded))
     )
-    return aggregate_features(flows, features, measures).select(
+    return measured.select(
         "feature",
         skewness.alias("skewness"),
         "nonzero_share",

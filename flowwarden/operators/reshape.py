@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowwarden.functions.literals import sql_name, string_array
+from flowwarden.session import allow_wide_expressions
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -28,10 +29,15 @@ def melt(flows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) ->
     return flows.select(*keep, F.posexplode(feature_array(features)).alias("position", "value"))
 
 
+def every_position(spark: SparkSession, features: Sequence[str]) -> DataFrame:
+    """One ``position`` row per feature, to keep all features in an aggregate over no rows."""
+    return spark.range(len(features), numPartitions=1).selectExpr("int(id) AS position")
+
+
 def aggregate_features(
-    flows: DataFrame, features: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
+    flows: DataFrame, features: Sequence[str], measures: Mapping[str, str]
 ) -> DataFrame:
-    """Aggregate every feature in one scan, giving ``(*by, position, feature, *measures)`` rows.
+    """Aggregate every feature in one scan, giving ``(position, feature, *measures)`` rows.
 
     ``measures`` maps output names to SQL aggregates in which ``{0}`` stands for the feature.
     """
@@ -40,17 +46,18 @@ def aggregate_features(
         fields = (f"{sql.format(sql_name(name))} AS {alias}" for alias, sql in measures.items())
         return f"struct({', '.join(fields)})"
 
+    allow_wide_expressions(flows.sparkSession)
     wide = F.expr(f"array({', '.join(map(measured, features))})")
     return (
-        flows.groupBy(*by)
-        .agg(wide.alias("measures"))
-        .select(*by, F.posexplode("measures").alias("position", "measure"))
-        .select(*by, "position", feature_name(features), "measure.*")
+        flows.agg(wide.alias("measures"))
+        .select(F.posexplode("measures").alias("position", "measure"))
+        .select("position", feature_name(features), "measure.*")
     )
 
 
 def replace_columns(frame: DataFrame, sql_by_name: Mapping[str, str]) -> DataFrame:
     """Replace existing columns by SQL expressions in one projection, keeping the column order."""
+    allow_wide_expressions(frame.sparkSession)
     return frame.selectExpr(
         *(f"{sql_by_name.get(name, sql_name(name))} AS {sql_name(name)}" for name in frame.columns)
     )

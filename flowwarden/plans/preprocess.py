@@ -18,7 +18,7 @@ from flowwarden.operators.profiling import SkewGates, summarize_quality
 from flowwarden.operators.sampling import SplitShares, split_exactly, summarize_splits
 from flowwarden.plans.workspace import Workspace
 from flowwarden.schema import SAMPLE_COLUMNS
-from flowwarden.session import materialized
+from flowwarden.session import materialized, run_together
 from flowwarden.sources.splits import StoredSplits
 from flowwarden.storage import Output, Version
 from flowwarden.taxonomy import DEFAULT_TAXONOMY, Taxonomy
@@ -101,12 +101,17 @@ def preprocess(
     """
     require_columns(sample, SAMPLE_COLUMNS)
     content = sample.select(*SAMPLE_COLUMNS)
-    quality = summarize_quality(content, taxonomy).first().asDict()
-    audit = audit_cleaning(content, taxonomy.labels).first().asDict()
+    quality, audit, flows = run_together(
+        sample.sparkSession,
+        [
+            lambda: summarize_quality(content, taxonomy).first().asDict(),
+            lambda: audit_cleaning(content, taxonomy.labels).first().asDict(),
+            lambda: split_exactly(training_rows(sample, taxonomy), shares, seed=seed),
+        ],
+    )
     logger.info("Data quality before cleaning: %s", quality)
     logger.info("Rows removed by cleaning: %s", audit)
 
-    flows = split_exactly(training_rows(sample, taxonomy), shares, seed=seed)
     train = flows.where(F.col("split") == "train")
     sizes = class_sizes(train)
     if len(sizes) < audit["n_classes"]:

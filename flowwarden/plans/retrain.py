@@ -13,6 +13,7 @@ from flowwarden.plans.preprocess import preprocess
 from flowwarden.plans.sample import FLOWS_TABLE, build_sample, sample_inputs
 from flowwarden.plans.training import RECIPES, Recipe, model_inputs, train_model
 from flowwarden.plans.workspace import Workspace
+from flowwarden.session import run_together
 from flowwarden.sources.metric_files import read_metric_folder, saved_metrics
 from flowwarden.storage import Output, Version
 from flowwarden.taxonomy import DEFAULT_TAXONOMY, Taxonomy
@@ -48,12 +49,15 @@ def retrain(
         inputs,
         lambda: preprocess(sample.table(FLOWS_TABLE), workspace, taxonomy, seed=seed, inputs=inputs),
     )
-    for name, recipe in recipes.items():
-        _bring_up_to_date(
+
+    def bring_model_up_to_date(name: str) -> Version:
+        return _bring_up_to_date(
             workspace.models.output(name),
-            model_inputs(splits.name, recipe, taxonomy),
-            partial(train_model, workspace, name, recipe, taxonomy),
+            model_inputs(splits.name, recipes[name], taxonomy),
+            lambda: train_model(workspace, name, recipes[name], taxonomy),
         )
+
+    run_together(spark, (partial(bring_model_up_to_date, name) for name in recipes))
     return saved_metrics(read_metric_folder(spark, workspace.models.metrics_folder), recipes)
 
 

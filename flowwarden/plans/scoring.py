@@ -22,7 +22,7 @@ REJECTS_TABLE = "rejects"
 def responses(checked: DataFrame, model: SavedModel) -> DataFrame:
     """The answer to each record of the accepted requests, with every label's probability."""
     features = model.preprocessor.features
-    return model.serve(accepted_records(checked, features)).drop(*features)
+    return model.serve(spread(accepted_records(checked, features))).drop(*features)
 
 
 def answer_requests(requests: DataFrame, model: SavedModel, output: Output) -> Version:
@@ -30,7 +30,7 @@ def answer_requests(requests: DataFrame, model: SavedModel, output: Output) -> V
     checked = materialized(check_requests(requests, model.preprocessor.features), "requests")
     draft = output.draft()
     draft.write_table(REJECTS_TABLE, rejected_requests(checked))
-    draft.write_table(RESPONSES_TABLE, responses(spread(checked), model))
+    draft.write_table(RESPONSES_TABLE, responses(checked, model))
     return draft.publish(_provenance(model))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from flowwarden.operators.sampling import subsample
 from flowwarden.plans.preprocess import TrainingData
 from flowwarden.plans.workspace import Workspace
 from flowwarden.schema import ATTACK
-from flowwarden.session import checkpointed, spread
+from flowwarden.session import checkpointed, run_together, spread
 from flowwarden.sources.metric_files import metric_entries
 from flowwarden.storage import Draft
 from flowwarden.taxonomy import DEFAULT_TAXONOMY, Taxonomy
@@ -91,8 +92,8 @@ def train_model(
     train = subsample(data.train, recipe.train_fraction, seed=recipe.subsample_seed)
     classifier = recipe.fit(train, taxonomy)
 
-    metrics = _evaluate(classifier, data, name, draft)
-    summary = {**_training_fit(classifier, train), "macro_f1_change": _macro_f1_change(metrics)}
+    metrics, training_fit = _evaluate(classifier, train, data, name, draft)
+    summary = {**training_fit, "macro_f1_change": _macro_f1_change(metrics)}
     logger.info("%s: %s", name, summary)
     for entry in metrics:
         logger.info("%s: %s", name, {key: entry[key] for key in entry if key != "per_class"})
@@ -108,8 +109,10 @@ def train_model(
     )
 
 
-def _evaluate(classifier: Classifier, data: TrainingData, name: str, draft: Draft) -> list[dict]:
-    """Write the predictions and reports into ``draft`` and return the metrics file's entries."""
+def _evaluate(
+    classifier: Classifier, train: DataFrame, data: TrainingData, name: str, draft: Draft
+) -> tuple[list[dict], dict]:
+    """Write predictions and reports into ``draft``; return the held-out and the training figures."""
     scored = classifier.predict(spread(data.held_out)).drop(*data.preprocessor.features)
     predicted = draft.write_table(PREDICTIONS_TABLE, scored)
     counts = checkpointed(evaluation.confusion_counts(predicted, ["split"]))
@@ -119,11 +122,16 @@ def _evaluate(classifier: Classifier, data: TrainingData, name: str, draft: Draf
         **classifier.validation_reports(predicted.where(F.col("split") == "val")),
         **(fitted.explanations() if fitted else {}),
     }
-    for table, report in reports.items():
-        draft.write_table(table, report)
+    entries, training_fit, *_ = run_together(
+        train.sparkSession,
+        [
+            lambda: metric_entries(counts.withColumn("model_name", F.lit(name)), data.splits.classes),
+            lambda: _training_fit(classifier, train),
+            *(partial(draft.write_table, table, report) for table, report in reports.items()),
+        ],
+    )
     logger.info("%s: wrote %s to %s", name, ", ".join(reports), draft.path)
-    entries = metric_entries(counts.withColumn("model_name", F.lit(name)), data.splits.classes)
-    return entries.get(name, [])
+    return entries.get(name, []), training_fit
 
 
 def _training_fit(classifier: Classifier, train: DataFrame) -> dict:

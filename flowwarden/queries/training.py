@@ -7,7 +7,7 @@ model, call :func:`flowwarden.plans.training.train_model` on a workspace of your
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from flowwarden.plans.training import PREDICTIONS_TABLE, RECIPES, SERVED_MODEL,
 from flowwarden.plans.workspace import Workspace
 from flowwarden.queries.sampling import QUICK_FIT_FRACTION
 from flowwarden.schema import ATTACK, FEATURES
-from flowwarden.session import scratch_folder, spread
+from flowwarden.session import run_together, scratch_folder, spread
 from flowwarden.sources.metric_files import read_metric_folder, saved_metrics
 from flowwarden.sources.tables import read_sample, read_table, read_taxonomy
 from flowwarden.storage import Output
@@ -164,7 +164,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         described = {"model_name": F.lit(name), "n_classes": F.lit(len(loaded.classifier.classes))}
         return evaluation.confusion_counts(predicted, ["split"]).withColumns(described)
 
-    counts = reduce(DataFrame.union, map(rescore, BASELINES))
+    per_model = run_together(spark, (partial(rescore, name) for name in BASELINES))
+    counts = reduce(DataFrame.union, per_model)
     saved = saved_metrics(read_metric_folder(spark, workspace.models.metrics_folder))
     return (
         evaluation.overall_metrics(counts, [*keys, "n_classes"])

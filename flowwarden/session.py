@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.errors import InvalidInputError
 from flowwarden.storage import Location
 
+T = TypeVar("T")
+
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_MAX_STEPS_AT_ONCE = 6
 _SMALL_FILE_BYTES = 64 * 2**20
 _LEAST_BYTES_PER_TASK = 32 * 2**10
 
@@ -31,6 +39,26 @@ def session_builder(app_name: str = "flowwarden") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def allow_wide_expressions(spark: SparkSession) -> None:
+    """Keep Spark's generated methods small enough for the JVM to compile, unless the user chose.
+
+    HotSpot only interprets methods above 8000 bytes, and an expression per feature soon exceeds
+    that. Such a projection runs about eight times slower under Spark's default limit.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, "8000")
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps side by side, so that short Spark jobs do not wait for each other.
+
+    Every step runs to its end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -69,11 +97,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def spread(frame: DataFrame) -> DataFrame:
     """Share a scan of a few small files among the cores, ahead of CPU-heavy work.
 
-    Spark already reads many files or large ones in parallel, so big inputs are never shuffled.
+    Spark already reads many files or large ones in parallel, so big tables are never shuffled. A
+    stream always is, because its batches are often a single file.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if frame.isStreaming else frame.inputFiles()
+    if frame.isStreaming:
+        return frame.repartition(min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    files = frame.inputFiles()
     if not 0 < len(files) < cores:
         return frame
     sizes = [Location(spark, unquote(uri)).size() for uri in files]

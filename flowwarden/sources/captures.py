@@ -20,7 +20,7 @@ from flowwarden.functions.literals import sql_name, string_array
 from flowwarden.functions.numeric import is_finite, nan_as_null_sql
 from flowwarden.functions.text import BYTE_ORDER_MARK, normalize_name, parse_number_sql
 from flowwarden.operators.lookup import join_lookup
-from flowwarden.operators.reshape import feature_name, replace_columns
+from flowwarden.operators.reshape import computed_once, every_position, feature_name, replace_columns
 from flowwarden.schema import FEATURES
 from flowwarden.session import checkpointed, spread
 from flowwarden.storage import Location, literal_path
@@ -113,12 +113,11 @@ class Captures:
             .withColumn("value", F.expr(nan_as_null_sql(parse_number_sql("cell"))))
             .select("position", kind.alias("kind"))
         )
-        every_feature = cells.sparkSession.range(0, len(features), 1, 1).selectExpr("int(id)", "NULL")
         counts = [
             F.count_if(F.col("kind") == code).alias(f"{name}_cells") for code, name in enumerate(kinds)
         ]
         return (
-            cells.union(every_feature)
+            cells.unionByName(every_position(cells.sparkSession, features), allowMissingColumns=True)
             .groupBy("position")
             .agg(feature_name(features), *counts)
             .drop("position")
@@ -199,7 +198,11 @@ def _read_headers(lines: DataFrame, file_path: Column) -> tuple[DataFrame, int]:
         lambda cell: normalize_name(F.coalesce(cell, F.lit(""))),
     )
     headers = _with_cells(first_lines, "header", width).select(
-        "file_key", file_path.alias("file_path"), "header_no", names.alias("names"), "data_rows"
+        "file_key",
+        file_path.alias("file_path"),
+        "header_no",
+        computed_once(names).alias("names"),
+        "data_rows",
     )
     return headers, width
 

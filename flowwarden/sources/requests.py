@@ -95,7 +95,7 @@ def _with_fields(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``fields``: per record, its JSON values in feature order. Null for a malformed body."""
     in_order = ", ".join(f"item.{sql_name(name)}" for name in features)
     return (
-        spread(requests)
+        (requests if requests.isStreaming else spread(requests))
         .withColumn("objects", json_objects(F.col("body"), features))
         .withColumn("fields", computed_once(F.expr(f"transform(objects, item -> array({in_order}))")))
     )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowwarden.models.store import SavedModel
 from flowwarden.operators.decisions import with_alert_flags
 from flowwarden.operators.preprocessing import Preprocessor
+from flowwarden.session import spread
 from flowwarden.streaming import monitoring
 from flowwarden.streaming.runtime import StreamJob
 
@@ -32,7 +33,7 @@ def detect_attacks(feed: DataFrame, model: SavedModel, job: StreamJob) -> list[S
 
     The totals follow the table instead of the feed, so each flow is scored once.
     """
-    scoring, scored = job.relay(DETECTIONS_TABLE, detections(feed, model))
+    scoring, scored = job.relay(DETECTIONS_TABLE, detections(spread(feed), model))
     return [
         scoring,
         monitoring.track_summary(scored, job),

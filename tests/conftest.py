@@ -39,6 +39,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def project(spark, medium_dir, tmp_path_factory):
     """A workspace that holds the preprocessed sample and held-out flows."""
