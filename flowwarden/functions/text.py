@@ -43,21 +43,24 @@ def parse_number_sql(text: str) -> str:
     )
 
 
-def json_objects(text: Column, fields: Iterable[str]) -> Column:
-    """Parse a JSON object, or a list of objects, into an array of structs; null for anything else.
+def variant_fields(names: Iterable[str]) -> str:
+    """A type for :func:`json_objects` that keeps the JSON type of each named field.
 
-    Each field is a ``variant``, so its JSON type is still known, and an absent field (SQL null)
-    differs from a JSON null. Of repeated names the last counts.
+    Of repeated names the last counts.
     """
+    return f"struct<{', '.join(f'{sql_name(name)}: variant' for name in names)}>"
+
+
+def json_objects(text: Column, object_type: str) -> Column:
+    """Parse a JSON object, or a list of objects, into an array of that type; null for anything else."""
     is_lone_object = text.rlike(r"\A[ \t\r\n]*+\{")
     listed = F.when(is_lone_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    record = ", ".join(f"{sql_name(field)}: variant" for field in fields)
     # Spark ignores whatever follows the first JSON value. So the text is nested ahead of a seal
     # that it cannot forge, and the seal is reached only if nothing trails the value.
     seal = F.xxhash64(text)
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), listed, F.lit('],"seal":'), seal, F.lit("}")),
-        f"values array<array<struct<{record}>>>, seal bigint",
+        f"values array<array<{object_type}>>, seal bigint",
         _STRICT_JSON,
     )
 

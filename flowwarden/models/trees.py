@@ -185,15 +185,17 @@ class Tree(NamedTuple):
         ends = np.zeros(len(rows), np.int64)
         if len(self.left) == 1:
             return ends
-        cells, left = bins.ravel(), self.left.astype(np.int64)
+        # Adding a bin to a node's jump carries into the node number just if it is above the threshold.
+        jumps = self.left.astype(np.int64) << BIN_BITS | MAX_BINS - 1 - self.threshold
+        cells, features = bins.ravel(), self.feature.astype(np.int64)
         moving, row_start, node = np.arange(len(rows)), rows * bins.shape[1], ends.copy()
         while len(moving):
             # Rows at rest stay put, so they need weeding out only every few steps.
-            for _ in range(4):
-                value = cells.take(row_start + self.feature.take(node))
-                node = left.take(node) + (value > self.threshold.take(node))
+            for _ in range(6):
+                values = cells.take(row_start + features.take(node))
+                previous, node = node, jumps.take(node) + values >> BIN_BITS
             ends[moving] = node
-            going_on = np.flatnonzero(left.take(node) != node)
+            going_on = np.flatnonzero(node != previous)
             moving, row_start, node = (array.take(going_on) for array in (moving, row_start, node))
         return ends
 

@@ -141,6 +141,20 @@ def dense_confusion(counts: DataFrame, classes: Sequence[str], by: Sequence[str]
     return cells.withColumns(shares)
 
 
+def commonest_mistakes(
+    counts: DataFrame, classes: Sequence[str], by: Sequence[str] = (), top: int = 10
+) -> DataFrame:
+    """The off-diagonal cells that take the largest share of their true class, per evaluation."""
+    ranking = Window.partitionBy(*by).orderBy(F.desc("share_of_true"), "true_label", "predicted_label")
+    return (
+        dense_confusion(counts, classes, by)
+        .where((F.col("true_label") != F.col("predicted_label")) & (F.col("n_rows") > 0))
+        .withColumn("mistake_rank", F.row_number().over(ranking))
+        .where(F.col("mistake_rank") <= top)
+        .select(*by, "mistake_rank", "true_label", "predicted_label", "n_rows", "share_of_true")
+    )
+
+
 def _with_rates(tallies: DataFrame) -> DataFrame:
     rates = {
         "precision": ratio("hits", "predicted"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.session import checkpointed
@@ -27,11 +27,9 @@ def join_lookup(
     where they are. Raw labels can be junk in any number, though: a table beyond the limit is
     joined by shuffle, with each frequent key split over as many tasks as it needs.
     """
-    size = Observation()
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
-    measure = F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
-    table = checkpointed(table.observe(size, measure))
-    if size.get["bytes"] <= max_broadcast_bytes:
+    table = checkpointed(table)
+    n_bytes = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if n_bytes <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), on, how)
     return _salted_join(rows, table, on, how, hot_key_rows)
 

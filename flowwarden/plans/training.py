@@ -122,10 +122,11 @@ def _evaluate(
         **classifier.validation_reports(predicted.where(F.col("split") == "val")),
         **(fitted.explanations() if fitted else {}),
     }
+    named_counts = counts.withColumn("model_name", F.lit(name))
     entries, training_fit, *_ = run_together(
         train.sparkSession,
         [
-            lambda: metric_entries(counts.withColumn("model_name", F.lit(name)), data.splits.classes),
+            lambda: dict(metric_entries(named_counts, data.splits.classes)),
             lambda: _training_fit(classifier, train),
             *(partial(draft.write_table, table, report) for table, report in reports.items()),
         ],

@@ -32,6 +32,12 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.dense_confusion(_logged_counts(spark, data_dir), classes, _RUN)
 
 
+def top_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten darkest off-diagonal cells of each row-normalised confusion matrix."""
+    classes = read_taxonomy(spark, data_dir).labels
+    return evaluation.commonest_mistakes(_logged_counts(spark, data_dir), classes, _RUN)
+
+
 def margin_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's validation macro F1 and benign F1 at 13 benign margins."""
     validation = read_table(spark, data_dir, "score_log").where(F.col("split") == "val")

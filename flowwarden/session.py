@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.errors import InvalidInputError
-from flowwarden.storage import Location
+from flowwarden.storage import Location, NewFolder
 
 T = TypeVar("T")
 
@@ -33,6 +32,8 @@ SESSION_SETTINGS = {
     ),
 }
 
+_scratch_folders: list[NewFolder] = []
+
 
 def session_builder(app_name: str = "flowwarden") -> SparkSession.Builder:
     """A session builder with the recommended settings. The library also runs without them."""
@@ -76,8 +77,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path under the shared folder. It stays until :func:`release_scratch` is called."""
+    folder = NewFolder(spark, shared_folder(spark), purpose)
+    _scratch_folders.append(folder)
+    return folder.path
+
+
+def release_scratch() -> None:
+    """Remove the scratch folders this process has made. DataFrames that read them become unusable."""
+    while _scratch_folders:
+        _scratch_folders.pop().discard()
 
 
 def materialized(frame: DataFrame, purpose: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.errors import InvalidInputError, MissingInputError
@@ -182,7 +182,6 @@ def _read_headers(lines: DataFrame, file_path: Column) -> tuple[DataFrame, int]:
     text_line_no = F.when(_has_text(), F.col("line_no"))
     header = F.regexp_replace(F.min_by("line_text", text_line_no), rf"\A{BYTE_ORDER_MARK}", "")
     n_names = F.regexp_count(F.regexp_replace("header", '"[^"]*"', ""), F.lit(",")) + 1
-    widest = Observation()
     first_lines = checkpointed(
         lines.groupBy("file_key")
         .agg(
@@ -190,9 +189,8 @@ def _read_headers(lines: DataFrame, file_path: Column) -> tuple[DataFrame, int]:
             F.min(text_line_no).alias("header_no"),
             F.greatest(F.count(text_line_no) - 1, F.lit(0)).alias("data_rows"),
         )
-        .observe(widest, F.coalesce(F.max(n_names), F.lit(1)).alias("width"))
     )
-    width = widest.get["width"]
+    width = first_lines.agg(F.max(n_names)).first()[0] or 1
     names = F.transform(
         F.slice("cells", 1, F.coalesce(n_names, F.lit(0))),
         lambda cell: normalize_name(F.coalesce(cell, F.lit(""))),

@@ -8,13 +8,13 @@ A file holds one entry or a list of entries, each with ``split``, ``n_rows``, ``
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwarden.errors import InvalidInputError
-from flowwarden.functions.text import json_objects
+from flowwarden.functions.text import json_objects, variant_fields
 from flowwarden.operators import evaluation
 from flowwarden.operators.evaluation import HEADLINE_METRICS
 from flowwarden.operators.reshape import small_table
@@ -96,8 +96,8 @@ def generalization_gaps(metrics: DataFrame) -> DataFrame:
     )
 
 
-def metric_entries(counts: DataFrame, classes: Sequence[str]) -> dict[str, list[dict]]:
-    """The file content of each model, from confusion counts by ``model_name`` and ``split``.
+def metric_entries(counts: DataFrame, classes: Sequence[str]) -> Iterator[tuple[str, list[dict]]]:
+    """Each model's name and file content in turn, from confusion counts by ``model_name`` and ``split``.
 
     A model gets at most two entries, val and then test, each with one item per class.
     """
@@ -108,11 +108,10 @@ def metric_entries(counts: DataFrame, classes: Sequence[str]) -> dict[str, list[
         .groupBy(*by)
         .agg(F.collect_list(F.struct("label", "precision", "recall", "f1", "support")).alias("classes"))
     )
-    rows = evaluation.overall_metrics(counts, by).join(per_class, by, "left").collect()
-    entries: dict[str, list[dict]] = {}
-    for row in sorted(rows, key=lambda row: (row.model_name, HELD_OUT_SPLITS.index(row.split))):
-        entries.setdefault(row.model_name, []).append(_entry(row))
-    return entries
+    runs = evaluation.overall_metrics(counts, by).join(per_class, by, "left")
+    models = runs.groupBy("model_name").agg(F.collect_list(F.struct("split", *HEADLINE_METRICS, "classes")))
+    for name, rows in models.toLocalIterator():
+        yield name, [_entry(row) for split in HELD_OUT_SPLITS for row in rows if row.split == split]
 
 
 def write_metric_file(spark: SparkSession, folder: str, model_name: str, entries: list[dict]) -> None:
@@ -135,7 +134,7 @@ def _entry(row: Row) -> dict:
 
 def _entries(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
-    entries = json_objects(F.col("content"), ["split", *HEADLINE_METRICS, "per_class"])
+    entries = json_objects(F.col("content"), variant_fields(["split", *HEADLINE_METRICS, "per_class"]))
     last_first = Window.partitionBy("model_name", "split").orderBy(F.desc("entry_no"))
     return (
         files.where(name.endswith(METRICS_SUFFIX))

@@ -7,14 +7,16 @@ rejects its whole request.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.literals import sql_name
 from flowwarden.functions.numeric import nan_as_null_sql
-from flowwarden.functions.text import json_objects, parse_number_sql
+from flowwarden.functions.text import json_objects, parse_number_sql, variant_fields
 from flowwarden.operators.reshape import computed_once, feature_name
 from flowwarden.schema import FEATURES
 from flowwarden.session import spread
@@ -35,28 +37,13 @@ def check_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
     ``records`` as arrays of numbers and any other keeps its ``body``. Retries are dropped after
     parsing, so the shuffle carries numbers instead of JSON text.
     """
-    numbers = F.expr(f"transform(fields, record -> transform(record, field -> {_FIELD_VALUE}))")
-    n_invalid = F.array_size(F.filter("records", lambda record: F.exists(record, F.isnull)))
-    status = (
-        F.when(F.col("records").isNull(), "malformed")
-        .when(F.col("n_records") == 0, "empty")
-        .when(F.col("n_invalid") > 0, "invalid")
-        .otherwise(ACCEPTED)
-    )
     is_accepted = F.col("status") == ACCEPTED
-    return (
-        _with_fields(requests, features)
-        .withColumn("records", computed_once(numbers))
-        .withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)))
-        .withColumn("n_invalid", F.coalesce(n_invalid, F.lit(0)))
-        .withColumn("status", status)
-        .select(
-            *VERDICT_COLUMNS,
-            F.when(is_accepted, F.col("records")).alias("records"),
-            F.when(~is_accepted, F.col("body")).alias("body"),
-        )
-        .dropDuplicates(["request_id"])
+    verdicts = _judged(requests, features).select(
+        *VERDICT_COLUMNS,
+        F.when(is_accepted, F.col("records")).alias("records"),
+        F.when(~is_accepted, F.col("body")).alias("body"),
     )
+    return verdicts.dropDuplicates(["request_id"])
 
 
 def accepted_records(checked: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -76,26 +63,53 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 def field_errors(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``(request_id, record_no, feature, problem)`` for each 'missing' or 'not_numeric' field."""
+    is_present = F.map_contains_key("fields", F.col("feature"))
     return (
-        _with_fields(requests, features)
-        .select("request_id", F.posexplode("fields").alias("record_no", "record"))
-        .select("request_id", "record_no", F.posexplode("record").alias("position", "field"))
-        .where(F.expr(_FIELD_VALUE).isNull())
-        .select(
-            "request_id",
-            "record_no",
-            feature_name(features),
-            F.when(F.col("field").isNull(), "missing").otherwise("not_numeric").alias("problem"),
-        )
+        _judged(requests, features)
+        .where(F.col("n_invalid") > 0)
+        .withColumn("objects", json_objects(F.col("body"), "map<string, string>"))
+        .select("request_id", F.posexplode(F.arrays_zip("records", "objects")).alias("record_no", "record"))
+        .selectExpr("request_id", "record_no", "record.objects AS fields", "record.records AS numbers")
+        .select("*", F.posexplode("numbers").alias("position", "number"))
+        .where(F.col("number").isNull())
+        .select("request_id", "record_no", feature_name(features), "fields")
+        .withColumn("problem", F.when(is_present, "not_numeric").otherwise("missing"))
+        .drop("fields")
         .distinct()
     )
 
 
-def _with_fields(requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``fields``: per record, its JSON values in feature order. Null for a malformed body."""
-    in_order = ", ".join(f"item.{sql_name(name)}" for name in features)
+def _judged(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the verdict and ``records``: each record's numbers in feature order, null where faulty."""
+    fields = ", ".join(f"item.{sql_name(name)}" for name in features)
+    numbers = F.expr(f"transform(objects, item -> transform(array({fields}), field -> {_FIELD_VALUE}))")
+    n_invalid = F.array_size(F.filter("records", lambda record: F.exists(record, F.isnull)))
+    status = (
+        F.when(F.col("records").isNull(), "malformed")
+        .when(F.col("n_records") == 0, "empty")
+        .when(F.col("n_invalid") > 0, "invalid")
+        .otherwise(ACCEPTED)
+    )
+    requests = requests.select("request_id", "body")
     return (
-        (requests if requests.isStreaming else spread(requests))
-        .withColumn("objects", json_objects(F.col("body"), features))
-        .withColumn("fields", computed_once(F.expr(f"transform(objects, item -> array({in_order}))")))
+        (_drop_nearby_retries(requests) if requests.isStreaming else spread(requests))
+        .withColumn("objects", json_objects(F.col("body"), variant_fields(features)))
+        .withColumn("records", computed_once(numbers))
+        .withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)))
+        .withColumn("n_invalid", F.coalesce(n_invalid, F.lit(0)))
+        .withColumn("status", status)
     )
+
+
+def _drop_nearby_retries(requests: DataFrame) -> DataFrame:
+    """Keep one copy of a request per Arrow batch.
+
+    On a stream, ``dropDuplicates`` does not combine copies before its shuffle, so a storm of retries
+    would otherwise land on a single task.
+    """
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+    return requests.mapInArrow(first_copies, requests.schema)

@@ -61,7 +61,17 @@ class Location:
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(draft, self._path, options)
 
-    def _remove(self) -> None:
+
+class NewFolder(Location):
+    """A folder with a name that no other run uses. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written into it."""
         self._files.delete(self._path, True)
 
 
@@ -98,29 +108,24 @@ class Version:
         return self.spark.read.parquet(literal_path(f"{self.path}/{name}"))
 
 
-class Draft:
-    """A new, empty folder for the next version of an output. Readers ignore it until published."""
+class Draft(NewFolder):
+    """The folder of an output's next version. Readers ignore it until it is published."""
 
     def __init__(self, output: Output) -> None:
+        super().__init__(output.spark, output.folder, f"v{datetime.now(UTC):%Y%m%dT%H%M%S}")
         self._output = output
-        self._name = f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        self.path = f"{output.folder}/{self._name}"
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table into the draft and return it as read back."""
         frame.write.parquet(f"{self.path}/{name}")
-        reader = self._output.spark.read.schema(frame.schema)
+        reader = self._spark.read.schema(frame.schema)
         return reader.parquet(literal_path(f"{self.path}/{name}"))
 
     def publish(self, manifest: dict) -> Version:
         """Make this the current version."""
-        manifest = {"version": self._name, **manifest}
-        write_json(self._output.spark, self._output.manifest_path, manifest)
-        return Version(self._output.spark, self.path, manifest)
-
-    def discard(self) -> None:
-        """Remove the folder that this draft made."""
-        Location(self._output.spark, self.path)._remove()
+        manifest = {"version": self.name, **manifest}
+        write_json(self._spark, self._output.manifest_path, manifest)
+        return Version(self._spark, self.path, manifest)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,8 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Superseded snapshots stay for a few batches, so that a reader of one is not cut off.
 _SNAPSHOTS_KEPT = 5
 _POLL_SECONDS = 1
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 4
 
 
 def read_feed(
@@ -82,7 +84,14 @@ class StreamJob:
         writer = totals.writeStream.outputMode("complete").foreachBatch(
             lambda state, batch_id: snapshots.publish(present(state), batch_id)
         )
-        return self._start(table, writer)
+        # A stream keeps the number of shuffle partitions it first starts with, and commits a state
+        # store for each in every batch. State that is published whole needs only a few.
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, _SMALL_STATE_PARTITIONS)
+        try:
+            return self._start(table, writer)
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def fold(
         self,

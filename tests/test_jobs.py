@@ -30,7 +30,7 @@ from tests.support import assert_rows, rows_of, write_files
 def preprocessed(spark, small_dir, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("split"))
     sample = table_path(small_dir, "sample_flows")
-    assert cli.main(["preprocess-sample", "--workspace", root, "--sample", sample]) == 0
+    assert cli.run_command(["preprocess-sample", "--workspace", root, "--sample", sample]) == 0
     return Workspace(spark, root)
 
 
@@ -70,7 +70,7 @@ def test_the_pool_holds_raw_test_flows_and_is_reused(spark, small_dir, preproces
 
 def test_a_quick_forest_is_trained_from_the_command_line(preprocessed, capsys):
     options = ["--recipe", "random_forest", "--name", "quick", "--trees", "5", "--train-fraction", "0.5"]
-    assert cli.main(["train", "--workspace", preprocessed.root, *options]) == 0
+    assert cli.run_command(["train", "--workspace", preprocessed.root, *options]) == 0
     assert "quick" in capsys.readouterr().out
     version = preprocessed.models.load("quick").version
     assert version.manifest["train_rows"] == TrainingData.open(preprocessed).splits.sizes["train"] // 2
@@ -97,7 +97,7 @@ def test_a_saved_hierarchy_reproduces_its_predictions_and_metrics(spark, medium_
 
 def test_every_request_is_answered_or_rejected(spark, small_dir, project, hierarchy, tmp_path):
     options = ["--input", table_path(small_dir, "predict_requests"), "--output", str(tmp_path)]
-    assert cli.main(["score-requests", "--workspace", project.root, *options]) == 0
+    assert cli.run_command(["score-requests", "--workspace", project.root, *options]) == 0
     answers = Output(spark, str(tmp_path)).latest()
     responses = answers.table(scoring.RESPONSES_TABLE).collect()
     verdicts = ingest.validate_requests(spark, small_dir).collect()
@@ -135,6 +135,6 @@ def test_retraining_continues_from_the_last_finished_stage(spark, tmp_path):
     ],
 )
 def test_a_command_without_its_input_fails_and_names_it(spark, tmp_path, capsys, command, message):
-    assert cli.main([*command.format(root=tmp_path).split(), "--workspace", str(tmp_path)]) == 1
+    assert cli.run_command([*command.format(root=tmp_path).split(), "--workspace", str(tmp_path)]) == 1
     assert message in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
