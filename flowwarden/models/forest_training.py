@@ -31,7 +31,7 @@ from flowwarden.errors import InvalidInputError
 from flowwarden.functions.hashing import DEFAULT_SEED
 from flowwarden.models import forest_tasks as tasks
 from flowwarden.models.forests import ForestLayout, Forests
-from flowwarden.models.learners import Target
+from flowwarden.models.learners import Target, require_training_rows
 from flowwarden.models.trees import MAX_BINS, GrowingTree, SplitRules, Splits
 from flowwarden.operators.distributions import Bins, feature_distributions
 from flowwarden.operators.reshape import small_table
@@ -66,6 +66,7 @@ class RandomForest:
 
     def fit(self, train: DataFrame, targets: Mapping[str, Target], features: Sequence[str]) -> Forests:
         """Grow one forest per target. The forests share every scan of ``train``."""
+        require_training_rows(targets)
         spark = train.sparkSession
         with feature_distributions(train, features) as distributions:
             bins = distributions.bins(MAX_BINS)

@@ -61,6 +61,12 @@ def measure_targets(train: DataFrame, columns: Mapping[str, Column]) -> dict[str
     return {stage: Target(column, sizes[stage]) for stage, column in columns.items()}
 
 
+def require_training_rows(targets: Mapping[str, Target]) -> None:
+    """Fail unless there are targets and each has rows to learn from."""
+    if not targets or not all(target.n_rows for target in targets.values()):
+        raise InvalidInputError("There are no labelled rows to train on")
+
+
 class StageModels(Protocol):
     """Fitted models, one per key of ``classes``."""
 

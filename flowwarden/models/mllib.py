@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.literals import double_array, sql_name
-from flowwarden.models.learners import STAGE_PROBABILITIES, Target
+from flowwarden.models.learners import STAGE_PROBABILITIES, Target, require_training_rows
 from flowwarden.operators.reshape import computed_once, small_table
 from flowwarden.session import spread
 from flowwarden.storage import Draft, Version
@@ -150,6 +150,7 @@ def _fit_stages(
         estimator = estimator_for(target).setFeaturesCol("features").setLabelCol("code")
         return estimator.setWeightCol("class_weight").fit(examples)
 
+    require_training_rows(targets)
     classes = {stage: target.classes for stage, target in targets.items()}
     return MllibModels(train.sparkSession, list(features), classes, list(map(fit, targets.values())))
 

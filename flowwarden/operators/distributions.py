@@ -236,12 +236,14 @@ def feature_distributions(
 ) -> Iterator[Distributions]:
     """Count the values of every feature and keep the counts cached for the ``with`` block."""
     require_columns(flows, features)
-    table = (
+    counts = (
         melt(flows, features)
         .groupBy("position", F.expr(nan_as_null_sql("value")).alias("value"))
         .agg(F.count("*").alias("n_rows"))
-        .persist()
     )
+    # Spark does not merge the small partitions of a cached result, and every pass would pay for them.
+    n_tasks = max(flows.sparkSession.sparkContext.defaultParallelism, len(flows.inputFiles()))
+    table = counts.coalesce(n_tasks).persist()
     try:
         yield Distributions(table, features)
     finally:

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.errors import InvalidInputError
-from flowwarden.storage import Location, NewFolder
+from flowwarden.storage import Location, NewFolder, write_and_read
 
 T = TypeVar("T")
 
@@ -91,10 +91,7 @@ def release_scratch() -> None:
 
 def materialized(frame: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so later scans read only the columns they use."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

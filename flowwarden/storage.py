@@ -80,6 +80,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` as Parquet to a new path and return it as read back."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
+
+
 def read_json(spark: SparkSession, path: str) -> dict | list:
     """Parse a small JSON file."""
     return json.loads(Location(spark, path).read_text())
@@ -117,9 +123,7 @@ class Draft(NewFolder):
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table into the draft and return it as read back."""
-        frame.write.parquet(f"{self.path}/{name}")
-        reader = self._spark.read.schema(frame.schema)
-        return reader.parquet(literal_path(f"{self.path}/{name}"))
+        return write_and_read(frame, f"{self.path}/{name}")
 
     def publish(self, manifest: dict) -> Version:
         """Make this the current version."""
