@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 
-from flowwarden.models import trees
-from flowwarden.models.trees import SplitRules, Tree
+from flowwarden.models.gini import Histogram, Runs, SplitRules, best_splits, count_cells
+from flowwarden.models.trees import Tree, bootstrap_draws, candidate_bins, grow_branch
 
-# These two modules travel inside the tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(trees)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# This code travels inside the tasks, so executors do not need the package installed.
+for _name in (Runs.__module__, Tree.__module__, __name__):
+    cloudpickle.register_pickle_by_value(sys.modules[_name])
 
 # The ``node`` under which a tree's crown is stored. Its branches are stored under their end nodes.
 CROWN = -1
@@ -74,9 +74,9 @@ def tally_open_nodes(
             slots = slot_of_node[Tree.from_bytes(crown).end_nodes(chunk.bins, rows)]
             rows, classes, draws, slots = (a[slots >= 0] for a in (rows, classes, draws, slots))
             if len(rows):
-                values = trees.candidate_bins(chunk.bins, rows, slots, candidates)
-                cells, *tallies = trees.count_cells(stage, values, slots, classes, draws)
-                cells_per_node = stage.n_candidates << stage.class_bits + trees.BIN_BITS
+                values = candidate_bins(chunk.bins, rows, slots, candidates)
+                cells, *tallies = count_cells(stage, values, slots, classes, draws)
+                cells_per_node = stage.n_candidates << stage.segment_shift
                 columns = [np.full(len(cells), tree_no), *np.divmod(cells, cells_per_node), *tallies]
                 yield _batch(CELL_SCHEMA, columns)
 
@@ -87,8 +87,8 @@ def choose_split(
     """The best split of one open node, from its complete histogram."""
     tree_no, slot = cells["tree_no"][0].as_py(), cells["slot"][0].as_py()
     cells = cells.sort_by("cell")
-    histogram = trees.Histogram(*(cells[name].to_numpy() for name in trees.Histogram._fields))
-    split = trees.best_splits(rules[plans[tree_no].stage_no], histogram)
+    histogram = Histogram(*(cells[name].to_numpy() for name in Histogram._fields))
+    split = best_splits(rules[plans[tree_no].stage_no], histogram)
     return pa.table(_batch(SPLIT_SCHEMA, [[tree_no], [slot], *(array.tolist() for array in split)]))
 
 
@@ -100,21 +100,20 @@ def route_training_rows(
         for tree_no, (crown_bytes, node_keys) in crowns.value.items():
             crown = Tree.from_bytes(crown_bytes)
             rows, classes, draws = chunk.bootstrap(plans[tree_no])
-            blocks = [
-                (tree_no, node, int(node_keys.view(np.int64)[node]), _pack(chunk.bins, rows[members]))
-                + (classes[members].tobytes(), draws[members].tobytes())
-                for node, members in _group(crown.end_nodes(chunk.bins, rows))
-                if _awaits_branch(crown, node)
-            ]
+            blocks = []
+            for node, at in _group(crown.end_nodes(chunk.bins, rows)):
+                if crown.awaits_branch(node):
+                    content = _pack(chunk.bins, rows[at]), classes[at].tobytes(), draws[at].tobytes()
+                    blocks.append((tree_no, node, int(node_keys.view(np.int64)[node]), *content))
             if blocks:
                 yield _batch(TRAINING_BLOCK_SCHEMA, zip(*blocks))
 
 
-def grow_branch(blocks: pa.Table, plans: Sequence[TreePlan], rules: Sequence[SplitRules]) -> pa.Table:
+def build_branch(blocks: pa.Table, plans: Sequence[TreePlan], rules: Sequence[SplitRules]) -> pa.Table:
     """One branch, grown from all blocks that reached it."""
     tree_no, node, node_key = (blocks[name][0].as_py() for name in ("tree_no", "node", "node_key"))
     stage = rules[plans[tree_no].stage_no]
-    branch = trees.grow_branch(
+    branch = grow_branch(
         stage,
         node_key % 2**64,
         _unpack(blocks["bins"], stage.n_features),
@@ -162,7 +161,7 @@ def route_scored_rows(
             ends = crown.end_nodes(bins, rows)
             blocks = [
                 (tree_no, node, len(at), _pack(bins, rows[at]), row_ids[rows[at]].tobytes())
-                for node, at in _group(np.where(_awaits_branch(crown, ends), ends, CROWN))
+                for node, at in _group(np.where(crown.awaits_branch(ends), ends, CROWN))
             ]
             if blocks:
                 yield _batch(SCORING_BLOCK_SCHEMA, zip(*blocks))
@@ -189,7 +188,7 @@ class _TrainingChunk(NamedTuple):
     def bootstrap(self, plan: TreePlan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows that a tree learns from, with their classes and how often each was drawn."""
         in_stage = np.flatnonzero(self.codes[plan.stage_no] >= 0)
-        draws = trees.bootstrap_draws(self.row_keys[in_stage], plan.key)
+        draws = bootstrap_draws(self.row_keys[in_stage], plan.key)
         drawn = np.flatnonzero(draws)
         return in_stage[drawn], self.codes[plan.stage_no, in_stage[drawn]], draws[drawn]
 
@@ -217,17 +216,13 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _voting_rows(n_rows: int, row_keys: np.ndarray | None, plan: TreePlan) -> np.ndarray:
     if row_keys is None:
         return np.arange(n_rows)
-    return np.flatnonzero(trees.bootstrap_draws(row_keys, plan.key) == 0)
-
-
-def _awaits_branch(crown: Tree, end_node: np.ndarray | int) -> np.ndarray:
-    return crown.first_vote[end_node] == crown.first_vote[end_node + 1]
+    return np.flatnonzero(bootstrap_draws(row_keys, plan.key) == 0)
 
 
 def _group(keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     """Each distinct key with the positions that hold it."""
     order = np.argsort(keys)
-    starts, _ = trees.runs(keys[order])
+    starts = Runs(keys[order]).starts
     return zip(keys[order[starts]].tolist(), np.split(order, starts[1:]))
 
 

@@ -29,10 +29,22 @@ from pyspark.sql import functions as F
 
 from flowwarden.errors import InvalidInputError
 from flowwarden.functions.hashing import DEFAULT_SEED
-from flowwarden.models import forest_tasks as tasks
+from flowwarden.models.forest_tasks import (
+    CELL_SCHEMA,
+    CROWN,
+    PART_SCHEMA,
+    SPLIT_SCHEMA,
+    TRAINING_BLOCK_SCHEMA,
+    TreePlan,
+    build_branch,
+    choose_split,
+    route_training_rows,
+    tally_open_nodes,
+)
 from flowwarden.models.forests import ForestLayout, Forests
+from flowwarden.models.gini import MAX_BINS, SplitRules, Splits
 from flowwarden.models.learners import Target, require_training_rows
-from flowwarden.models.trees import MAX_BINS, GrowingTree, SplitRules, Splits
+from flowwarden.models.trees import GrowingTree
 from flowwarden.operators.distributions import Bins, feature_distributions
 from flowwarden.operators.reshape import small_table
 from flowwarden.session import scratch_folder, spread
@@ -85,7 +97,7 @@ class RandomForest:
                 job.grow(wave).write.mode("append").parquet(path)
         finally:
             rows.unpersist()
-        return Forests(layout, spark.read.schema(tasks.PART_SCHEMA).parquet(path))
+        return Forests(layout, spark.read.schema(PART_SCHEMA).parquet(path))
 
     def _split_rules(self, bins: Sequence[Bins], targets: Iterable[Target]) -> list[SplitRules]:
         centres = np.full((len(bins), MAX_BINS), np.inf)
@@ -104,7 +116,7 @@ class _GrowthJob:
     def __init__(
         self,
         rows: DataFrame,
-        plans: Sequence[tasks.TreePlan],
+        plans: Sequence[TreePlan],
         stage_rules: Sequence[SplitRules],
         stage_rows: Sequence[int],
         branch_rows: int,
@@ -128,35 +140,39 @@ class _GrowthJob:
         }
         growing = {n: crown for n, crown in crowns.items() if self.tree_rows[n] > self.branch_rows}
         while growing:
-            self._add_level(growing)
-            growing = {number: crown for number, crown in growing.items() if len(crown.open_nodes)}
+            growing = self._add_level(growing)
         crown_parts = (
-            (number, tasks.CROWN, crown.snapshot().to_bytes(), crown.gains.tolist())
+            (number, CROWN, crown.snapshot().to_bytes(), crown.gains.tolist())
             for number, crown in crowns.items()
         )
-        crown_table = small_table(self.rows.sparkSession, crown_parts, tasks.PART_SCHEMA)
+        crown_table = small_table(self.rows.sparkSession, crown_parts, PART_SCHEMA)
         return self._branches(crowns).union(crown_table.coalesce(1))
 
-    def _add_level(self, crowns: Mapping[int, GrowingTree]) -> None:
+    def _add_level(self, crowns: Mapping[int, GrowingTree]) -> dict[int, GrowingTree]:
+        """Split the crowns' open nodes, and return the crowns that then have new ones."""
         plans, rules = self.plans, self.rules
         shared = self.context.broadcast(
             {n: (c.snapshot().to_bytes(), c.slots(), c.candidates) for n, c in crowns.items()}
         )
         splits = (
             self.rows.mapInArrow(
-                lambda batches: tasks.tally_open_nodes(batches, plans, rules, shared),
-                tasks.CELL_SCHEMA,
+                lambda batches: tally_open_nodes(batches, plans, rules, shared),
+                CELL_SCHEMA,
             )
             .groupBy("tree_no", "slot", "cell")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_draws").alias("n_draws"))
             .groupBy("tree_no", "slot")
-            .applyInArrow(lambda cells: tasks.choose_split(cells, plans, rules), tasks.SPLIT_SCHEMA)
+            .applyInArrow(lambda cells: choose_split(cells, plans, rules), SPLIT_SCHEMA)
             .collect()
         )
         shared.destroy()
+        unfinished = {}
         for number, rows in groupby(sorted(splits), key=lambda row: row.tree_no):
             _, _, *columns = zip(*rows)
             crowns[number].advance(Splits(*map(np.array, columns)))
+            if len(crowns[number].open_nodes):
+                unfinished[number] = crowns[number]
+        return unfinished
 
     def _branches(self, crowns: Mapping[int, GrowingTree]) -> DataFrame:
         plans, rules = self.plans, self.rules
@@ -168,10 +184,10 @@ class _GrowthJob:
         n_tasks = max(4 * self.context.defaultParallelism, n_branches // _BRANCHES_PER_TASK)
         return (
             self.rows.mapInArrow(
-                lambda batches: tasks.route_training_rows(batches, plans, shared),
-                tasks.TRAINING_BLOCK_SCHEMA,
+                lambda batches: route_training_rows(batches, plans, shared),
+                TRAINING_BLOCK_SCHEMA,
             )
             .repartition(n_tasks, "tree_no", "node")
             .groupBy("tree_no", "node")
-            .applyInArrow(lambda blocks: tasks.grow_branch(blocks, plans, rules), tasks.PART_SCHEMA)
+            .applyInArrow(lambda blocks: build_branch(blocks, plans, rules), PART_SCHEMA)
         )

@@ -22,7 +22,18 @@ from pyspark.sql import functions as F
 from flowwarden.errors import InvalidInputError
 from flowwarden.functions.hashing import flow_identity, random_draw
 from flowwarden.functions.literals import string_array
-from flowwarden.models import forest_tasks as tasks
+from flowwarden.models.forest_tasks import (
+    CROWN,
+    SCORING_BLOCK_SCHEMA,
+    VOTE_SCHEMA,
+    TreePlan,
+    as_binary,
+    bin_features,
+    count_votes,
+    route_scored_rows,
+    vote_in_part,
+    vote_shares,
+)
 from flowwarden.models.learners import STAGE_PROBABILITIES
 from flowwarden.models.trees import Tree
 from flowwarden.operators.lookup import join_lookup
@@ -52,11 +63,11 @@ class ForestLayout:
         """The number of classes of each stage."""
         return [len(classes) for classes in self.classes.values()]
 
-    def tree_plans(self) -> list[tasks.TreePlan]:
+    def tree_plans(self) -> list[TreePlan]:
         """Every tree. Keys depend on the stage's name, not on what other stages are grown with it."""
         first_classes = list(accumulate(self.stage_sizes, initial=0))
         return [
-            tasks.TreePlan(stage_no, first_classes[stage_no], _key(f"{self.seed}:{stage}:{number}"))
+            TreePlan(stage_no, first_classes[stage_no], _key(f"{self.seed}:{stage}:{number}"))
             for stage_no, stage in enumerate(self.classes)
             for number in range(self.n_trees)
         ]
@@ -72,7 +83,7 @@ class ForestLayout:
 
         @F.arrow_udf("binary")
         def feature_bins(values: pa.Array) -> pa.Array:
-            return tasks.as_binary(tasks.bin_features(values, edges))
+            return as_binary(bin_features(values, edges))
 
         return feature_bins(feature_array(self.features)).alias("bins")
 
@@ -148,9 +159,9 @@ class Forests:
 
         @F.arrow_udf("array<double>")
         def forest_probabilities(values: pa.Array, *keys: pa.Array) -> pa.Array:
-            bins, row_keys = tasks.bin_features(values, edges), keys[0].to_numpy() if keys else None
-            votes = tasks.count_votes(bins, row_keys, plans, whole_trees.value, sum(sizes))
-            return tasks.vote_shares(votes, sizes)
+            bins, row_keys = bin_features(values, edges), keys[0].to_numpy() if keys else None
+            votes = count_votes(bins, row_keys, plans, whole_trees.value, sum(sizes))
+            return vote_shares(votes, sizes)
 
         probabilities = forest_probabilities(feature_array(self.layout.features), *row_key)
         return flows.withColumn(STAGE_PROBABILITIES, computed_once(probabilities))
@@ -162,8 +173,8 @@ class Forests:
 
         def routed(crowns: Broadcast) -> DataFrame:
             return binned.mapInArrow(
-                lambda batches: tasks.route_scored_rows(batches, plans, crowns),
-                tasks.SCORING_BLOCK_SCHEMA,
+                lambda batches: route_scored_rows(batches, plans, crowns),
+                SCORING_BLOCK_SCHEMA,
             )
 
         # A part that draws very many rows is copied to as many groups as it needs.
@@ -185,7 +196,7 @@ class Forests:
         )
         votes = (
             block_groups.cogroup(part_groups)
-            .applyInArrow(lambda rows, part: tasks.vote_in_part(rows, part, plans), tasks.VOTE_SCHEMA)
+            .applyInArrow(lambda rows, part: vote_in_part(rows, part, plans), VOTE_SCHEMA)
             .groupBy("row_id", "class_no")
             .agg(F.sum("votes").alias("votes"))
             .groupBy("row_id")
@@ -226,7 +237,7 @@ class Forests:
     def _crown_batches(self) -> Iterator[Broadcast]:
         """The crowns, in broadcasts that stay within the default limit."""
         context = self.parts.sparkSession.sparkContext
-        crowns = self.parts.where(F.col("node") == tasks.CROWN).select("tree_no", "part")
+        crowns = self.parts.where(F.col("node") == CROWN).select("tree_no", "part")
         batch, n_bytes = {}, 0
         for tree_no, crown in crowns.toLocalIterator(prefetchPartitions=True):
             if batch and n_bytes + len(crown) > DEFAULT_BROADCAST_LIMIT:

@@ -1,4 +1,4 @@
-"""Gini splits and tree lookups on binned rows: the array arithmetic inside the forest's tasks."""
+"""A decision tree over binned rows: how it is stored, looked up and extended by a level."""
 
 from __future__ import annotations
 
@@ -8,142 +8,36 @@ from typing import NamedTuple
 
 import numpy as np
 
-BIN_BITS = 8
-MAX_BINS = 1 << BIN_BITS
+from flowwarden.models.gini import BIN_BITS, LAST_BIN, MAX_DRAWS, SplitRules, Splits, best_splits, count_cells
+
 # A leaf shares this many whole votes among its classes, so vote totals are exact in any order.
 VOTES_PER_TREE = 1 << 24
 
-_DRAW_BITS = 4
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(2**_DRAW_BITS - 1)])
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_DRAWS)])
 _DRAWS_BY_TICKET = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-_TIE_TOLERANCE = 1e-7
+_STEPS_PER_CHECK = 6
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash of unsigned 64-bit keys."""
-    keys = keys + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ keys >> np.uint64(31)
+    keys = keys + 0x9E3779B97F4A7C15
+    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
+    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
+    return keys ^ (keys >> 31)
 
 
 def bootstrap_draws(row_keys: np.ndarray, tree_key: int) -> np.ndarray:
     """How often a tree's bootstrap holds each row: a Poisson(1) count that any task can recompute."""
-    tickets = scramble(row_keys.view(np.uint64) ^ np.uint64(tree_key)) >> np.uint64(48)
+    tickets = scramble(row_keys.view(np.uint64) ^ tree_key) >> 48
     return _DRAWS_BY_TICKET[tickets.view(np.int64)]
 
 
-class SplitRules(NamedTuple):
-    """What the trees of one forest have in common. ``bin_centres`` has a row for each feature."""
-
-    class_weights: np.ndarray
-    bin_centres: np.ndarray
-    n_candidates: int
-    min_leaf_rows: int
-
-    @property
-    def n_features(self) -> int:
-        return len(self.bin_centres)
-
-    @property
-    def class_bits(self) -> int:
-        return (len(self.class_weights) - 1).bit_length()
-
-
-class Histogram(NamedTuple):
-    """Rows and bootstrap draws per occupied cell; a cell packs (node and candidate, class, bin)."""
-
-    cell: np.ndarray
-    n_rows: np.ndarray
-    n_draws: np.ndarray
-
-
-class Splits(NamedTuple):
-    """The best split of each node. ``candidate`` is -1 where there is no allowed one."""
-
-    candidate: np.ndarray
-    last_left_bin: np.ndarray
-    first_right_bin: np.ndarray
-    gain: np.ndarray
-    left_rows: np.ndarray
-    n_rows: np.ndarray
-    class_shares: np.ndarray
-
-
-def count_cells(
-    rules: SplitRules, values: np.ndarray, slots: np.ndarray, classes: np.ndarray, draws: np.ndarray
-) -> Histogram:
-    """Tally rows, given the bins of their node's candidate features and their node's slot."""
-    segment_shift = rules.class_bits + BIN_BITS + _DRAW_BITS
-    row_part = slots * rules.n_candidates << segment_shift
-    row_part |= classes.astype(np.int32) << BIN_BITS + _DRAW_BITS | draws
-    fits_32_bits = row_part.max() + (rules.n_candidates << segment_shift) < 2**31
-    packed = values.astype(np.int32 if fits_32_bits else np.int64)
-    packed <<= _DRAW_BITS
-    packed += row_part.astype(packed.dtype)
-    packed += (np.arange(rules.n_candidates, dtype=packed.dtype) << segment_shift)[:, None]
-    packed = packed.ravel()
-    packed.sort()
-    starts, repeats = runs(packed)
-    distinct = packed[starts].astype(np.int64)
-    starts, _ = runs(distinct >> _DRAW_BITS)
-    n_draws = np.add.reduceat(repeats * (distinct & 2**_DRAW_BITS - 1), starts)
-    return Histogram(distinct[starts] >> _DRAW_BITS, np.add.reduceat(repeats, starts), n_draws)
-
-
-def best_splits(rules: SplitRules, histogram: Histogram) -> Splits:
-    """The split with the largest weighted Gini decrease for each node of a sorted histogram."""
-    cell, n_candidates = histogram.cell, rules.n_candidates
-    segment = cell >> rules.class_bits + BIN_BITS
-    label = cell >> BIN_BITS & 2**rules.class_bits - 1
-    segments, classes = runs(segment), runs(cell >> BIN_BITS)
-    weight = histogram.n_draws * rules.class_weights[label]
-    node_weight = np.add.reduceat(weight, segments[0])
-    share = weight / node_weight[segment]
-
-    # A side's purity is its sum of squared class shares over its share. Moving a cell from right to
-    # left changes one square on each side, so running totals give the purity of every split.
-    class_share = np.add.reduceat(share, classes[0])
-    left_growth = share * (2 * _running_total(share, *classes) - share)
-    right_loss = 2 * share * np.repeat(class_share, classes[1]) - left_growth
-    node_purity = np.add.reduceat(right_loss, segments[0])
-    node_rows = np.add.reduceat(histogram.n_rows, segments[0])
-
-    place = segment << BIN_BITS | cell & MAX_BINS - 1
-    order = np.argsort(place, kind="stable")
-    place = place[order]
-    left_rows = _running_total(histogram.n_rows[order], *segments)
-    allowed = np.minimum(left_rows, node_rows[segment] - left_rows) >= rules.min_leaf_rows
-    cuts = np.flatnonzero(allowed[:-1] & (place[:-1] != place[1:]))
-    left, left_squares, lost = (
-        _running_total(values[order], *segments)[cuts] for values in (share, left_growth, right_loss)
-    )
-    before = node_purity[segment[cuts]]
-    gain = _purity(left_squares, left) + _purity(before - lost, 1 - left) - before
-
-    n_nodes, node = len(node_rows) // n_candidates, segment[cuts] // n_candidates
-    best_gain = np.full(n_nodes, -np.inf)
-    np.maximum.at(best_gain, node, gain)
-    tied = np.flatnonzero(gain >= best_gain[node] - _TIE_TOLERANCE)
-    winners = tied[runs(node[tied])[0]]
-    chosen = np.full(n_nodes, -1)
-    chosen[node[winners]] = cuts[winners]
-    class_shares = np.zeros((n_nodes, len(rules.class_weights)))
-    class_shares[segment[classes[0]] // n_candidates, label[classes[0]]] = class_share
-    return Splits(
-        candidate=np.where(chosen >= 0, segment[chosen] % n_candidates, -1),
-        last_left_bin=(place[chosen] % MAX_BINS).astype(np.uint8),
-        first_right_bin=place[chosen + 1] % MAX_BINS,
-        gain=np.maximum(best_gain, 0) * node_weight[::n_candidates],
-        left_rows=left_rows[chosen],
-        n_rows=node_rows[::n_candidates],
-        class_shares=class_shares,
-    )
-
-
 class Tree(NamedTuple):
-    """Nodes as arrays. A row goes to ``left``, or to the node after it if its bin is above the
-    threshold. End nodes point at themselves, and a leaf's votes start at its ``first_vote``.
+    """The nodes of a tree as arrays; node 0 is the root.
+
+    A row goes on to ``left``, or to the node after that if its bin of ``feature`` is above
+    ``threshold``. An end node leads to itself. A leaf's ``votes`` for each ``vote_class`` run from
+    its ``first_vote`` to that of the next node.
     """
 
     left: np.ndarray
@@ -156,12 +50,14 @@ class Tree(NamedTuple):
     _TYPES = ("<i4", "<i4", "<i4", "<i2", "<i2", "u1")
 
     def to_bytes(self) -> bytes:
+        """The arrays' lengths, followed by the arrays."""
         sizes = np.array([len(array) for array in self], "<i4")
         arrays = (array.astype(dtype).tobytes() for array, dtype in zip(self, self._TYPES))
         return b"".join([sizes.tobytes(), *arrays])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Tree:
+        """A view of what :meth:`to_bytes` wrote."""
         sizes = np.frombuffer(data, "<i4", len(cls._fields))
         arrays, offset = [], sizes.nbytes
         for dtype, size in zip(cls._TYPES, sizes):
@@ -169,6 +65,10 @@ class Tree(NamedTuple):
             offset += arrays[-1].nbytes
         return cls(*arrays)
 
+    def awaits_branch(self, end_node: np.ndarray | int) -> np.ndarray:
+        """Whether an end node is bare rather than a leaf."""
+        return self.first_vote[end_node] == self.first_vote[end_node + 1]
+
     def grafted(self, nodes: Sequence[int], branches: Sequence[Tree]) -> Tree:
         """This tree with each of the given end nodes leading on to the root of its branch."""
         parts = [self, *branches]
@@ -186,14 +86,14 @@ class Tree(NamedTuple):
         if len(self.left) == 1:
             return ends
         # Adding a bin to a node's jump carries into the node number just if it is above the threshold.
-        jumps = self.left.astype(np.int64) << BIN_BITS | MAX_BINS - 1 - self.threshold
+        jumps = (self.left.astype(np.int64) << BIN_BITS) | (LAST_BIN - self.threshold)
         cells, features = bins.ravel(), self.feature.astype(np.int64)
         moving, row_start, node = np.arange(len(rows)), rows * bins.shape[1], ends.copy()
         while len(moving):
             # Rows at rest stay put, so they need weeding out only every few steps.
-            for _ in range(6):
+            for _ in range(_STEPS_PER_CHECK):
                 values = cells.take(row_start + features.take(node))
-                previous, node = node, jumps.take(node) + values >> BIN_BITS
+                previous, node = node, (jumps.take(node) + values) >> BIN_BITS
             ends[moving] = node
             going_on = np.flatnonzero(node != previous)
             moving, row_start, node = (array.take(going_on) for array in (moving, row_start, node))
@@ -209,21 +109,20 @@ class Tree(NamedTuple):
 
 
 class GrowingTree:
-    """A tree that grows one level at a time. A node's *slot* is its place in ``open_nodes``.
+    """A tree that grows one level at a time. A node's slot is its place in ``open_nodes``.
 
     Each node draws its candidate features from a key that depends only on its path, so the result
     does not depend on where a node is grown. New nodes of at most ``hand_off_rows`` rows are left
-    as bare ends, for a branch to be grafted on.
+    as bare ends, for a branch to be grafted on. ``gains`` sums the Gini decrease per feature.
     """
 
     def __init__(self, rules: SplitRules, root_key: int, hand_off_rows: int = 0) -> None:
         self.rules, self.hand_off_rows = rules, hand_off_rows
         self.node_keys = np.array([root_key], np.uint64)
-        self.open_nodes, self._attempts = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.gains = np.zeros(rules.n_features)
-        self._splits = [np.zeros((4, 0), np.int64)]
-        self._votes = [np.zeros((3, 0), np.int64)]
-        self._draw_candidates()
+        self._inner_nodes = [np.zeros((4, 0), np.int64)]
+        self._leaf_votes = [np.zeros((3, 0), np.int64)]
+        self._open(np.zeros(1, np.int64), attempts=np.zeros(1, np.int64))
 
     def advance(self, splits: Splits) -> np.ndarray:
         """Split or close every open node. Returns each slot's next left and right slot, or -1."""
@@ -233,28 +132,17 @@ class GrowingTree:
         # A node whose candidates allow no split tries further features before it becomes a leaf.
         has_untried = (self._attempts + 1) * rules.n_candidates < rules.n_features
         retries = is_mixed & ~is_split & has_untried & (splits.n_rows >= 2 * rules.min_leaf_rows)
+        is_leaf = ~(is_split | retries)
 
-        slot, label = np.nonzero(splits.class_shares * ~(is_split | retries)[:, None])
-        votes = np.rint(splits.class_shares[slot, label] * VOTES_PER_TREE).astype(np.int64)
-        self._votes.append(np.stack([nodes[slot], label, votes]))
-
-        parents = np.flatnonzero(is_split)
-        features = self.candidates[splits.candidate[parents], parents]
-        children = len(self.node_keys) + np.arange(2 * len(parents)).reshape(-1, 2)
-        gap = splits.last_left_bin[parents], splits.first_right_bin[parents]
-        thresholds = _middle_bins(rules.bin_centres[features], *gap)
-        self._splits.append(np.stack([nodes[parents], children[:, 0], features, thresholds]))
-        self.gains += np.bincount(features, splits.gain[parents], rules.n_features)
-        child_keys = scramble(self.node_keys[nodes[parents], None] - np.array([1, 2], np.uint64))
-        self.node_keys = np.append(self.node_keys, child_keys)
+        self._add_leaves(nodes[is_leaf], splits.class_shares[is_leaf])
+        children = self._add_children(np.flatnonzero(is_split), splits)
+        child_rows = np.stack([splits.left_rows, splits.n_rows - splits.left_rows], axis=1)[is_split]
+        kept = children[child_rows > self.hand_off_rows]
+        attempts = np.append(self._attempts[retries] + 1, np.zeros_like(kept))
+        self._open(np.append(nodes[retries], kept), attempts)
 
-        child_rows = np.stack([splits.left_rows, splits.n_rows - splits.left_rows], axis=1)[parents]
-        new_nodes = children[child_rows > self.hand_off_rows]
-        self.open_nodes = np.append(nodes[retries], new_nodes)
-        self._attempts = np.append(self._attempts[retries] + 1, np.zeros_like(new_nodes))
-        self._draw_candidates()
         successors = np.stack([nodes, nodes], axis=1)
-        successors[parents] = children
+        successors[is_split] = children
         return self.slots()[successors]
 
     def slots(self) -> np.ndarray:
@@ -266,19 +154,38 @@ class GrowingTree:
     def snapshot(self) -> Tree:
         """The tree as grown so far."""
         n_nodes = len(self.node_keys)
-        routing = np.stack([np.arange(n_nodes), np.zeros(n_nodes, int), np.full(n_nodes, MAX_BINS - 1)])
-        splits = np.concatenate(self._splits, axis=1)
-        routing[:, splits[0]] = splits[1:]
-        entries = np.concatenate(self._votes, axis=1)
-        leaf, label, votes = entries[:, np.argsort(entries[0], kind="stable")]
+        left, feature, threshold = np.arange(n_nodes), np.zeros(n_nodes, int), np.full(n_nodes, LAST_BIN)
+        inner, *routing = np.concatenate(self._inner_nodes, axis=1)
+        left[inner], feature[inner], threshold[inner] = routing
+        entries = np.concatenate(self._leaf_votes, axis=1)
+        leaf, vote_class, votes = entries[:, np.argsort(entries[0], kind="stable")]
         first_vote = np.searchsorted(leaf, np.arange(n_nodes + 1))
-        return Tree(routing[0], first_vote, votes, label, routing[1], routing[2])
+        return Tree(left, first_vote, votes, vote_class, feature, threshold)
 
-    def _draw_candidates(self) -> None:
+    def _open(self, nodes: np.ndarray, attempts: np.ndarray) -> None:
+        """Give each node the next stretch of its own random order of the features."""
         n_features, n_candidates = self.rules.n_features, self.rules.n_candidates
-        lots = scramble(self.node_keys[self.open_nodes, None] + np.arange(n_features, dtype=np.uint64))
-        picks = (self._attempts * n_candidates + np.arange(n_candidates)[:, None]) % n_features
-        self.candidates = np.argsort(lots, axis=1)[np.arange(len(lots)), picks]
+        lots = scramble(self.node_keys[nodes, None] + np.arange(n_features, dtype=np.uint64))
+        picks = (attempts * n_candidates + np.arange(n_candidates)[:, None]) % n_features
+        self.candidates = np.argsort(lots, axis=1)[np.arange(len(nodes)), picks]
+        self.open_nodes, self._attempts = nodes, attempts
+
+    def _add_leaves(self, nodes: np.ndarray, class_shares: np.ndarray) -> None:
+        leaf, vote_class = np.nonzero(class_shares)
+        votes = np.rint(class_shares[leaf, vote_class] * VOTES_PER_TREE).astype(np.int64)
+        self._leaf_votes.append(np.stack([nodes[leaf], vote_class, votes]))
+
+    def _add_children(self, slots: np.ndarray, splits: Splits) -> np.ndarray:
+        parents = self.open_nodes[slots]
+        features = self.candidates[splits.candidate[slots], slots]
+        gap = splits.last_left_bin[slots], splits.first_right_bin[slots]
+        thresholds = _middle_bins(self.rules.bin_centres[features], *gap)
+        children = len(self.node_keys) + np.arange(2 * len(slots)).reshape(-1, 2)
+        child_keys = scramble(self.node_keys[parents, None] - np.array([1, 2], np.uint64))
+        self.node_keys = np.append(self.node_keys, child_keys)
+        self.gains += np.bincount(features, splits.gain[slots], self.rules.n_features)
+        self._inner_nodes.append(np.stack([parents, children[:, 0], features, thresholds]))
+        return children
 
 
 def candidate_bins(
@@ -298,31 +205,16 @@ def grow_branch(
         values = candidate_bins(bins, rows, slots, tree.candidates)
         splits = best_splits(rules, count_cells(rules, values, slots, classes, draws))
         deciding = values.take((splits.candidate * len(rows)).take(slots) + np.arange(len(rows)))
-        slots = tree.advance(splits).take(2 * slots + (deciding > splits.last_left_bin.take(slots)))
+        goes_right = deciding > splits.last_left_bin.take(slots)
+        slots = tree.advance(splits).take(2 * slots + goes_right)
         going_on = np.flatnonzero(slots >= 0)
         rows, slots, classes, draws = (array.take(going_on) for array in (rows, slots, classes, draws))
     return tree
 
 
-def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal keys starts, and its length."""
-    is_edge = np.ones(len(keys) + 1, bool)
-    np.not_equal(keys[1:], keys[:-1], out=is_edge[1:-1])
-    edges = np.flatnonzero(is_edge)
-    return edges[:-1], edges[1:] - edges[:-1]
-
-
 def _middle_bins(centres: np.ndarray, last_left: np.ndarray, first_right: np.ndarray) -> np.ndarray:
     """Thresholds that send each unoccupied bin between two sides to the side nearer in value."""
     each = np.arange(len(centres))
+    # Just past the middle, so that a bin right in the middle goes left whatever the rounding.
     middle = centres[each, last_left] * 0.4999 + centres[each, first_right] * 0.5001
     return np.clip((centres <= middle[:, None]).sum(axis=1) - 1, last_left, first_right - 1)
-
-
-def _running_total(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    total = np.cumsum(values)
-    return total - np.repeat(total[starts] - values[starts], lengths)
-
-
-def _purity(squares: np.ndarray, share: np.ndarray) -> np.ndarray:
-    return np.minimum(squares / np.maximum(share, 1e-300), share)

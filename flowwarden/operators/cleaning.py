@@ -11,7 +11,7 @@ from flowwarden.errors import InvalidInputError
 from flowwarden.functions.literals import sql_name, string_array
 from flowwarden.functions.numeric import nan_as_null_sql
 from flowwarden.functions.text import strip
-from flowwarden.operators.reshape import feature_array, replace_columns
+from flowwarden.operators.reshape import replace_columns
 from flowwarden.schema import FEATURES
 
 
@@ -63,38 +63,31 @@ def clean(
 
 
 def audit_cleaning(
-    flows: DataFrame,
-    allowed_labels: Collection[str] | None = None,
-    features: Sequence[str] = FEATURES,
+    raw: DataFrame, cleaned: DataFrame, allowed_labels: Collection[str] | None = None
 ) -> DataFrame:
-    """One row that accounts for every row :func:`clean` removes, under the first reason to apply."""
-    label = F.col("label")
-    is_kept = _is_allowed(label, allowed_labels)
-    extras = [name for name in flows.columns if name not in {"flow_id", "label", *features}]
-    content = F.struct(feature_array(features), *map(sql_name, extras))
+    """One row that accounts for every row :func:`clean` removed, under the first reason to apply."""
+    label, is_raw = F.col("label"), F.col("is_raw")
+    is_allowed = _is_allowed(label, allowed_labels)
     per_label = (
-        coerce_features(flows, features)
-        .withColumn("label", _stripped_label())
-        .groupBy("label", F.when(is_kept, content))
-        .agg(F.count("*").alias("copies"))
-        .groupBy("label")
-        .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct"))
+        raw.select(_stripped_label().alias("label"), F.lit(True).alias("is_raw"))
+        .union(cleaned.select(label, F.lit(False)))
+        .groupBy(label)
+        .agg(F.count_if(is_raw).alias("before"), F.count_if(~is_raw).alias("after"))
     )
 
-    def total(condition: Column, amount: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0))
 
-    n_rows, n_distinct = F.col("n_rows"), F.col("n_distinct")
-    raw_rows, clean_rows = total(F.lit(True), n_rows), total(is_kept, n_distinct)
+    removed = F.col("before") - F.col("after")
     return per_label.agg(
-        raw_rows.alias("raw_rows"),
-        total(label.isNull(), n_rows).alias("null_label_rows"),
-        total(label == "", n_rows).alias("blank_label_rows"),
-        total((label != "") & ~is_kept, n_rows).alias("unknown_label_rows"),
-        total(is_kept, n_rows - n_distinct).alias("duplicate_rows"),
-        (raw_rows - clean_rows).alias("removed_rows"),
-        clean_rows.alias("clean_rows"),
-        F.count_if(is_kept).alias("n_classes"),
+        total(F.col("before")).alias("raw_rows"),
+        total(F.when(label.isNull(), removed)).alias("null_label_rows"),
+        total(F.when(label == "", removed)).alias("blank_label_rows"),
+        total(F.when((label != "") & ~is_allowed, removed)).alias("unknown_label_rows"),
+        total(F.when(is_allowed, removed)).alias("duplicate_rows"),
+        total(removed).alias("removed_rows"),
+        total(F.col("after")).alias("clean_rows"),
+        F.count_if(F.col("after") > 0).alias("n_classes"),
     )
 
 

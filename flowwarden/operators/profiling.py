@@ -179,19 +179,18 @@ def estimate_skew_profile(
     flows: DataFrame, gates: SkewGates = SkewGates(), features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """:func:`skew_profile` with distinct counts within 5%, from one scan and no shuffle of values."""
-    finite = F.when(is_finite(F.col("value")), F.col("value"))
-    sketch = F.hll_sketch_agg(F.when(finite.isNotNull(), F.xxhash64("value")), _VALUE_SKETCH_BITS)
-    n_rows = F.count("is_cell")
+    finite, n_rows = F.col("finite"), F.count("is_cell")
+    sketch = F.hll_sketch_agg(F.when(finite.isNotNull(), F.xxhash64(finite)), _VALUE_SKETCH_BITS)
     measured = (
         melt(flows, features)
-        .withColumn("is_cell", F.lit(True))
+        .selectExpr("position", f"{finite_or_null_sql('value')} AS finite", "true AS is_cell")
         .unionByName(every_position(flows.sparkSession, features), allowMissingColumns=True)
         .groupBy("position")
         .agg(
             feature_name(features),
             F.count(finite).alias("n_finite"),
             F.skewness(finite).alias("population_skewness"),
-            F.try_divide(n_rows - F.count_if(F.col("value") == 0), n_rows).alias("nonzero_share"),
+            F.try_divide(n_rows - F.count_if(finite == 0), n_rows).alias("nonzero_share"),
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
     )

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowwarden.functions.literals import sql_name
 from flowwarden.operators.lookup import join_lookup
 
 # In units of 1 / sqrt(n). By Hoeffding's inequality the band misses with chance below 2 * e^-50.
@@ -37,14 +38,16 @@ def apportion(sizes: Mapping[str, int], places: int) -> dict[str, int]:
 def with_part_number(flows: DataFrame, cuts: DataFrame, draw: Column) -> DataFrame:
     """Add ``part_no``: 0 for a class's rows up to its first cut, 1 up to its second, and so on.
 
-    ``cuts`` holds ``(label, n_rows, cuts)``, the last an ascending array of row counts. Classes it
-    does not list are in part 0 as a whole. ``draw`` must differ between the rows of a class.
+    ``cuts`` holds ``label``, ``n_rows`` and one further column per cut, with the number of rows
+    before it. Classes it does not list are in part 0 as a whole. ``draw`` must differ between the
+    rows of a class.
     """
-    limits = _last_draws_before_cuts(flows.select("label", draw.alias("draw")), cuts)
-    passed = F.filter("_limits", lambda limit: limit.isNull() | (F.col("_draw") > limit))
-    return join_lookup(flows.withColumn("_draw", draw), limits, "label", "left").select(
-        *flows.columns, F.coalesce(F.array_size(passed), F.lit(0)).alias("part_no")
-    )
+    names = [name for name in cuts.columns if name not in ("label", "n_rows")]
+    listed = cuts.select("label", "n_rows", F.array(*names).alias("cuts"))
+    limits = _last_draws_before_cuts(flows.select("label", draw.alias("draw")), listed)
+    passed = (f"int(coalesce(_draw > _limits[{n}], _limits IS NOT NULL))" for n in range(len(names)))
+    joined = join_lookup(flows.withColumn("_draw", draw), limits, "label", "left")
+    return joined.selectExpr(*map(sql_name, flows.columns), f"{' + '.join(passed)} AS part_no")
 
 
 def _last_draws_before_cuts(draws: DataFrame, cuts: DataFrame) -> DataFrame:

@@ -47,10 +47,8 @@ def with_running_total(
         .agg(F.sum(amount).alias("_amount"))
         .select(*range_key, (through_range - F.col("_amount")).alias("_offset"))
     )
-    return (
-        ranges.join(offsets.hint("shuffle_hash"), range_key)
-        .select(*frame.columns, (F.col("_offset") + up_to_here(*range_key)).alias(name))
-    )
+    placed = ranges.join(offsets.hint("shuffle_hash"), range_key)
+    return placed.select(*frame.columns, (F.col("_offset") + up_to_here(*range_key)).alias(name))
 
 
 def with_row_number(

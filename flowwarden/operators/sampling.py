@@ -58,7 +58,7 @@ def class_targets(counts: DataFrame, cap: int | None = None) -> DataFrame:
 def sample_to_targets(flows: DataFrame, targets: DataFrame, draw: Column) -> DataFrame:
     """Keep exactly ``target_rows`` of each class of :func:`class_targets`; drop unlabelled rows."""
     cuts = targets.where(F.col("target_rows") < F.col("raw_rows")).select(
-        "label", F.col("raw_rows").alias("n_rows"), F.array("target_rows").alias("cuts")
+        "label", F.col("raw_rows").alias("n_rows"), "target_rows"
     )
     parts = with_part_number(flows.where(F.col("label").isNotNull()), cuts, draw)
     return parts.where(F.col("part_no") == 0).drop("part_no")
@@ -214,7 +214,7 @@ def _cut_classes(
 ) -> DataFrame:
     table = small_table(
         flows.sparkSession,
-        ((label, size, [cut[label] for cut in cuts]) for label, size in sizes.items()),
-        "label string, n_rows bigint, cuts array<bigint>",
+        ((label, size, *(cut[label] for cut in cuts)) for label, size in sizes.items()),
+        "label string, n_rows bigint" + "".join(f", cut_{n} bigint" for n in range(len(cuts))),
     )
     return with_part_number(flows.where(F.col("label").isNotNull()), table, draw)

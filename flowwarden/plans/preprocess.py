@@ -100,18 +100,18 @@ def preprocess(
     ``inputs`` describes where the sample came from and is recorded in the splits' manifest.
     """
     require_columns(sample, SAMPLE_COLUMNS)
-    content = sample.select(*SAMPLE_COLUMNS)
-    quality, audit, flows = run_together(
+    quality, cleaned = run_together(
         sample.sparkSession,
         [
-            lambda: summarize_quality(content, taxonomy).first().asDict(),
-            lambda: audit_cleaning(content, taxonomy.labels).first().asDict(),
-            lambda: split_exactly(training_rows(sample, taxonomy), shares, seed=seed),
+            lambda: summarize_quality(sample, taxonomy).first().asDict(),
+            lambda: training_rows(sample, taxonomy),
         ],
     )
+    audit = audit_cleaning(sample, cleaned, taxonomy.labels).first().asDict()
     logger.info("Data quality before cleaning: %s", quality)
     logger.info("Rows removed by cleaning: %s", audit)
 
+    flows = split_exactly(cleaned, shares, seed=seed)
     train = flows.where(F.col("split") == "train")
     sizes = class_sizes(train)
     if len(sizes) < audit["n_classes"]:

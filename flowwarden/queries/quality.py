@@ -27,7 +27,8 @@ def clean_known_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows cleaning removes, and for which reasons."""
-    return cleaning.audit_cleaning(read_sample(spark, data_dir), read_taxonomy(spark, data_dir).labels)
+    raw, known = read_sample(spark, data_dir), read_taxonomy(spark, data_dir).labels
+    return cleaning.audit_cleaning(raw, cleaning.clean(raw, known), known)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from flowwarden.functions.literals import sql_name, string_array
 from flowwarden.functions.numeric import is_finite, nan_as_null_sql
 from flowwarden.functions.text import BYTE_ORDER_MARK, normalize_name, parse_number_sql
 from flowwarden.operators.lookup import join_lookup
-from flowwarden.operators.reshape import computed_once, every_position, feature_name, replace_columns
+from flowwarden.operators.reshape import computed_once, every_position, feature_name
 from flowwarden.schema import FEATURES
-from flowwarden.session import checkpointed, spread
+from flowwarden.session import allow_wide_expressions, checkpointed, spread
 from flowwarden.storage import Location, literal_path
 
 logger = logging.getLogger(__name__)
@@ -86,15 +86,15 @@ class Captures:
         number are null. Fails, naming the file, if a header has no label.
         """
         self._check_headers(features)
-        bound = self._with_positions([*features, "label"]).selectExpr(
-            "file_path",
-            *(
-                f"IF(positions[{index}] < 0, '0', get(cells, positions[{index}])) AS {sql_name(name)}"
-                for index, name in enumerate([*features, "label"])
-            ),
+        feature_positions = f"slice(positions, 2, {len(features)})"
+        texts = f"transform({feature_positions}, cell_no -> IF(cell_no < 0, '0', get(cells, cell_no)))"
+        numbers = f"transform({texts}, text -> {nan_as_null_sql(parse_number_sql('text'))})"
+        values = (f"numbers[{index}] AS {sql_name(name)}" for index, name in enumerate(features))
+        return (
+            self._with_positions(["label", *features])
+            .selectExpr("file_path", f"{numbers} AS numbers", "get(cells, positions[0]) AS label")
+            .selectExpr("file_path", *values, "label")
         )
-        numbers = {name: nan_as_null_sql(parse_number_sql(sql_name(name))) for name in features}
-        return replace_columns(bound, numbers)
 
     def cell_quality(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """Per feature, how many cells are absent, empty, not numeric, infinite and finite."""
@@ -128,6 +128,7 @@ class Captures:
         positions = F.transform(
             string_array(columns), lambda name: (F.array_position("names", name) - 1).cast("int")
         )
+        allow_wide_expressions(self.cells.sparkSession)
         layouts = self.headers.select("file_key", "file_path", positions.alias("positions"))
         return join_lookup(self.cells, layouts, "file_key")
 

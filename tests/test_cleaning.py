@@ -52,8 +52,9 @@ def test_an_empty_allow_list_keeps_nothing(dirty):
 
 
 def test_the_audit_counts_each_removed_row_once(dirty):
-    assert_rows(cleaning.audit_cleaning(dirty, TAXONOMY.labels, TWO), [(10, 1, 2, 1, 2, 6, 4, 2)])
-    assert_rows(cleaning.audit_cleaning(dirty.limit(0), TAXONOMY.labels, TWO), [(0,) * 8])
+    cleaned = cleaning.clean(dirty, TAXONOMY.labels, TWO)
+    assert_rows(cleaning.audit_cleaning(dirty, cleaned, TAXONOMY.labels), [(10, 1, 2, 1, 2, 6, 4, 2)])
+    assert_rows(cleaning.audit_cleaning(dirty.limit(0), dirty.limit(0)), [(0,) * 8])
 
 
 def test_text_that_is_no_number_is_coerced_to_null(spark):

@@ -34,13 +34,11 @@ def test_places_go_to_the_largest_remainders(sizes, share):
 
 def test_cuts_agree_with_a_full_sort_of_a_dominant_class(spark):
     flows = spark.range(60_000).selectExpr("id AS flow_id", "IF(id < 50, 'rare', 'hot') AS label")
-    cuts = {"hot": (59_950, [0, 17, 30_000, 59_950]), "rare": (50, [20, 20])}
-    table = small_table(
-        spark, [(k, *v) for k, v in cuts.items()], "label string, n_rows long, cuts array<long>"
-    )
+    cuts = [("hot", 59_950, 0, 17, 30_000, 59_950), ("rare", 50, 1, 20, 20, 49)]
+    table = small_table(spark, cuts, "label string, n_rows long, a long, b long, c long, d long")
     draw = random_draw(F.col("flow_id"), "test", 1)
     parts = with_part_number(flows, table, draw).select("label", draw, "part_no").collect()
-    for label, (size, limits) in cuts.items():
+    for label, size, *limits in cuts:
         in_order = [part for name, _, part in sorted(parts) if name == label]
         assert in_order == [sum(place >= cut for cut in limits) for place in range(size)]
 

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowwarden.models import trees
-from flowwarden.models.trees import VOTES_PER_TREE, SplitRules, Tree
+from flowwarden.models import gini, trees
+from flowwarden.models.gini import SplitRules
+from flowwarden.models.trees import VOTES_PER_TREE, Tree
 
 
 def random_rows(seed, n_rows, n_features=4, n_classes=3):
@@ -76,6 +77,14 @@ def test_a_threshold_lies_midway_in_value_not_in_bin_number():
     assert trees.grow_branch(rules, 0, bins, classes, np.ones(2, np.uint8)).snapshot().threshold[0] == 1
 
 
+def test_cells_of_very_many_open_nodes_do_not_overflow():
+    bins, classes, draws = random_rows(0, 50)
+    rules, slot = SplitRules(np.ones(3), even_centres(4), 4, 1), 3_000_000
+    first, far = (gini.count_cells(rules, bins.T, np.full(50, s), classes, draws) for s in (0, slot))
+    assert np.array_equal(far.cell, first.cell + ((4 * slot) << rules.segment_shift))
+    assert np.array_equal(far.n_draws, first.n_draws) and far.n_draws.sum() == 4 * draws.sum()
+
+
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
     first, second = (trees.bootstrap_draws(np.arange(200_000), key) for key in (2**63 + 5, 2**40))
     assert (first.mean(), first.var()) == pytest.approx((1, 1), abs=0.02)
