@@ -23,6 +23,7 @@ from flowwarden.operators.cleaning import require_columns
 from flowwarden.operators.ranking import ROWS_PER_SORT_TASK, with_running_total
 from flowwarden.operators.reshape import melt
 from flowwarden.schema import FEATURES
+from flowwarden.session import input_file_count
 
 _CELLS_PER_LOG_UNIT = 1024
 
@@ -242,7 +243,7 @@ def feature_distributions(
         .agg(F.count("*").alias("n_rows"))
     )
     # Spark does not merge the small partitions of a cached result, and every pass would pay for them.
-    n_tasks = max(flows.sparkSession.sparkContext.defaultParallelism, len(flows.inputFiles()))
+    n_tasks = max(flows.sparkSession.sparkContext.defaultParallelism, input_file_count(flows))
     table = counts.coalesce(n_tasks).persist()
     try:
         yield Distributions(table, features)

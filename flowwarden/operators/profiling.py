@@ -20,6 +20,9 @@ from flowwarden.taxonomy import Taxonomy
 
 _FINITE = finite_or_null_sql("{0}")
 
+# Further decimals of a skewness depend on the order of summation and would break ties at random.
+_RANKED_DECIMALS = 9
+
 # Sketch sizes that stay well inside the documented error bounds.
 _MEDIAN_ACCURACY = 2500
 _VALUE_SKETCH_BITS = 14
@@ -42,7 +45,7 @@ class SkewGates:
     def select(self, raw: Distributions) -> list[str]:
         """The features that pass, most skewed first and in feature order on a tie."""
         passed = {
-            name: abs(moments.skewness)
+            name: round(abs(moments.skewness), _RANKED_DECIMALS)
             for name, summary, moments in zip(raw.features, raw.summaries, raw.moments)
             if name not in self.excluded
             and moments.skewness is not None

@@ -58,17 +58,12 @@ def aggregate_features(
 def replace_columns(frame: DataFrame, sql_by_name: Mapping[str, str]) -> DataFrame:
     """Replace existing columns by SQL expressions in one projection, keeping the column order."""
     allow_wide_expressions(frame.sparkSession)
-    return frame.selectExpr(
-        *(f"{sql_by_name.get(name, sql_name(name))} AS {sql_name(name)}" for name in frame.columns)
-    )
+    replaced = {name: f"{sql} AS {sql_name(name)}" for name, sql in sql_by_name.items()}
+    return frame.selectExpr(*(replaced.get(name, sql_name(name)) for name in frame.columns))
 
 
 def computed_once(value: Column) -> Column:
-    """Select a costly value so that later filters read it instead of repeating its expression.
-
-    Besides the wasted work, a pushed-down filter that mentions every feature makes the optimiser's
-    constraint inference take time exponential in their number.
-    """
+    """Select a costly value so that later filters read it instead of repeating its expression."""
     return F.explode(F.array(value))
 
 

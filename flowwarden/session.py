@@ -16,7 +16,6 @@ from flowwarden.storage import Location, NewFolder, write_and_read
 
 T = TypeVar("T")
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _MAX_STEPS_AT_ONCE = 6
 _SMALL_FILE_BYTES = 64 * 2**20
 _LEAST_BYTES_PER_TASK = 32 * 2**10
@@ -32,6 +31,14 @@ SESSION_SETTINGS = {
     ),
 }
 
+# Settings without which plans that hold an expression for every feature go badly wrong.
+WIDE_PLAN_SETTINGS = {
+    # The JVM does not compile longer methods, and a wide projection then runs eight times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Inferring constraints from a filter over n computed columns takes 2^n steps.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 _scratch_folders: list[NewFolder] = []
 
 
@@ -41,13 +48,10 @@ def session_builder(app_name: str = "flowwarden") -> SparkSession.Builder:
 
 
 def allow_wide_expressions(spark: SparkSession) -> None:
-    """Keep Spark's generated methods small enough for the JVM to compile, unless the user chose.
-
-    HotSpot only interprets methods above 8000 bytes, and an expression per feature soon exceeds
-    that. Such a projection runs about eight times slower under Spark's default limit.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, "8000")
+    """Apply those of ``WIDE_PLAN_SETTINGS`` that the user has not set to a value of their own."""
+    for name, value in WIDE_PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
@@ -100,6 +104,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def input_file_count(frame: DataFrame) -> int:
+    """How many files ``frame`` reads. ``inputFiles()`` would fetch their names one call at a time."""
+    return len(frame._jdf.inputFiles())
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share a scan of a few small files among the cores, ahead of CPU-heavy work.
 
@@ -110,11 +119,10 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if frame.isStreaming:
         return frame.repartition(min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    files = frame.inputFiles()
-    if not 0 < len(files) < cores:
+    if not 0 < input_file_count(frame) < cores:
         return frame
-    sizes = [Location(spark, unquote(uri)).size() for uri in files]
+    sizes = [Location(spark, unquote(uri)).size() for uri in frame.inputFiles()]
     n_tasks = min(cores, sum(sizes) // _LEAST_BYTES_PER_TASK)
-    if n_tasks <= len(files) or max(sizes) > _SMALL_FILE_BYTES:
+    if n_tasks <= len(sizes) or max(sizes) > _SMALL_FILE_BYTES:
         return frame
     return frame.repartition(n_tasks)

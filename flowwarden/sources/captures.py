@@ -152,9 +152,10 @@ def find_capture_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(unquote(urlsplit(uri).path).removeprefix(prefix) for uri in found)
 
 
-def folder_fingerprint(spark: SparkSession, folder: str) -> int:
+def folder_fingerprint(spark: SparkSession, folder: str) -> int | None:
     """A hash of the capture files' names, sizes and times, taken without opening them."""
-    find_capture_files(spark, folder)
+    if not Location(spark, folder).is_folder():
+        return None
     listing = spark.read.format("binaryFile").options(**FILE_SEARCH).load(literal_path(folder))
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 

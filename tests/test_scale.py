@@ -5,9 +5,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from flowwarden.operators.cleaning import clean
+from flowwarden.operators.labels import class_counts
 from flowwarden.operators.lookup import join_lookup
 from flowwarden.operators.ranking import with_row_number, with_running_total
+from flowwarden.operators.sampling import split_by_hash
 from flowwarden.queries import decisions, quality, sampling
+from flowwarden.sources.tables import read_sample
 from tests.support import assert_rows, physical_plan, rows_of
 
 
@@ -53,6 +57,12 @@ def test_row_wise_rules_neither_shuffle_nor_leave_the_jvm(spark, small_dir, quer
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_filter_over_every_cleaned_feature_can_be_planned(spark, small_dir):
+    flows = clean(read_sample(spark, small_dir).drop("flow_id"))
+    train = split_by_hash(flows).where(F.col("split") == "train")
+    assert 0.6 < train.join(class_counts(flows), "label").count() / flows.count() < 0.8
+
+
 def test_exact_sampling_reads_two_columns_and_leaves_the_rows_in_place(spark, small_dir):
     plan = physical_plan(sampling.downsample_classes(spark, small_dir))
     assert "ReadSchema: struct<flow_id:bigint,label:string>" in plan
