@@ -33,6 +33,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def stable_sum(value: Column) -> Column:
+    """The sum to 18 decimals. Unlike a sum of doubles, it is the same in any row order."""
+    return F.sum(value.cast("decimal(38, 18)")).cast("double")
+
+
 def sample_skewness(population_skewness: Column, n_values: Column, varies: Column) -> Column:
     """Bias-corrected skewness: null below three values, 0 when all values are equal."""
     n = n_values.cast("double")

@@ -14,7 +14,6 @@ WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
     "\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-BYTE_ORDER_MARK = "\ufeff"
 
 # A decimal number, an infinity or NaN. Spark's cast alone would also take "1d", "2f" and "0x1p3".
 _NUMBER_PATTERN = (
@@ -29,9 +28,14 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """``text`` without the mark that some exporters put at the start of a UTF-8 file."""
+    return F.regexp_replace(text, r"\A\uFEFF", "")
+
+
 def normalize_name(name: Column) -> Column:
     """A header cell in canonical spelling: ``" Tot sum "`` becomes ``tot_sum``."""
-    return F.translate(F.lower(strip(name)), " -", "__")
+    return F.translate(F.lower(strip(without_byte_order_mark(name))), " -", "__")
 
 
 def parse_number_sql(text: str) -> str:

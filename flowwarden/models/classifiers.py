@@ -150,7 +150,8 @@ class FlatClassifier(Classifier):
 
     def validation_reports(self, predicted: DataFrame) -> dict[str, DataFrame]:
         """What a benign margin would change. The margin is reported, never applied."""
-        return {"margin_sweep": diagnostics.sweep_margins(predicted)}
+        sweep = diagnostics.sweep_margins(predicted)
+        return {"margin_sweep": sweep, "best_margin": diagnostics.best_margins(sweep).dropna()}
 
     def _class_probabilities(self) -> Column:
         return self.stages.probabilities(FLAT_STAGE)

@@ -72,7 +72,8 @@ def tally_open_nodes(
             stage = rules[plans[tree_no].stage_no]
             rows, classes, draws = chunk.bootstrap(plans[tree_no])
             slots = slot_of_node[Tree.from_bytes(crown).end_nodes(chunk.bins, rows)]
-            rows, classes, draws, slots = (a[slots >= 0] for a in (rows, classes, draws, slots))
+            at_open = np.flatnonzero(slots >= 0)
+            rows, classes, draws, slots = (array.take(at_open) for array in (rows, classes, draws, slots))
             if len(rows):
                 values = candidate_bins(chunk.bins, rows, slots, candidates)
                 cells, *tallies = count_cells(stage, values, slots, classes, draws)
@@ -187,10 +188,12 @@ class _TrainingChunk(NamedTuple):
 
     def bootstrap(self, plan: TreePlan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows that a tree learns from, with their classes and how often each was drawn."""
-        in_stage = np.flatnonzero(self.codes[plan.stage_no] >= 0)
-        draws = bootstrap_draws(self.row_keys[in_stage], plan.key)
-        drawn = np.flatnonzero(draws)
-        return in_stage[drawn], self.codes[plan.stage_no, in_stage[drawn]], draws[drawn]
+        codes = self.codes[plan.stage_no]
+        in_stage = np.flatnonzero(codes >= 0)
+        draws = bootstrap_draws(self.row_keys.take(in_stage), plan.key)
+        drawn = np.flatnonzero(draws > 0)
+        rows = in_stage.take(drawn)
+        return rows, codes.take(rows), draws.take(drawn)
 
 
 def _training_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[_TrainingChunk]:

@@ -47,7 +47,7 @@ from flowwarden.models.learners import Target, require_training_rows
 from flowwarden.models.trees import GrowingTree
 from flowwarden.operators.distributions import Bins, feature_distributions
 from flowwarden.operators.reshape import small_table
-from flowwarden.session import scratch_folder, spread
+from flowwarden.session import cached, scratch_folder, spread
 
 # Trees are grown in waves, which bounds the crowns held in memory and the size of each shuffle.
 _BRANCHES_PER_WAVE = 200_000
@@ -87,16 +87,14 @@ class RandomForest:
         layout = ForestLayout(list(features), edges, classes, self.n_trees, self.seed)
 
         codes = F.array(*(F.coalesce(target.code, F.lit(-1)) for target in targets.values()))
-        rows = spread(train).select(layout.row_key(train), layout.bins(), codes.alias("codes"))
+        binned = spread(train).select(layout.row_key(train), layout.bins(), codes.alias("codes"))
         path = scratch_folder(spark, "forest")
         rules = self._split_rules(bins, targets.values())
         sizes = [target.n_rows for target in targets.values()]
-        job = _GrowthJob(rows.persist(), layout.tree_plans(), rules, sizes, self.branch_rows)
-        try:
+        with cached(binned) as rows:
+            job = _GrowthJob(rows, layout.tree_plans(), rules, sizes, self.branch_rows)
             for wave in job.waves():
                 job.grow(wave).write.mode("append").parquet(path)
-        finally:
-            rows.unpersist()
         return Forests(layout, spark.read.schema(PART_SCHEMA).parquet(path))
 
     def _split_rules(self, bins: Sequence[Bins], targets: Iterable[Target]) -> list[SplitRules]:

@@ -75,8 +75,7 @@ def permutation_importances(
         unshuffled = F.when(F.col("position") == _UNSHUFFLED, F.col(metric))
         return F.max(unshuffled).over(Window.partitionBy("repeat_no"))
 
-    # Rounding removes the noise of summation order, so that features without effect tie at 0.
-    macro_f1_drop = F.round(F.col("baseline_macro_f1") - F.col("macro_f1"), 12)
+    macro_f1_drop = F.col("baseline_macro_f1") - F.col("macro_f1")
     ranking = Window.orderBy(F.desc("macro_f1_drop"), "position")
     return (
         evaluation.overall_metrics(counts, trial)

@@ -23,7 +23,7 @@ from flowwarden.operators.cleaning import require_columns
 from flowwarden.operators.ranking import ROWS_PER_SORT_TASK, with_running_total
 from flowwarden.operators.reshape import melt
 from flowwarden.schema import FEATURES
-from flowwarden.session import input_file_count
+from flowwarden.session import cached, input_file_count
 
 _CELLS_PER_LOG_UNIT = 1024
 
@@ -244,8 +244,5 @@ def feature_distributions(
     )
     # Spark does not merge the small partitions of a cached result, and every pass would pay for them.
     n_tasks = max(flows.sparkSession.sparkContext.defaultParallelism, input_file_count(flows))
-    table = counts.coalesce(n_tasks).persist()
-    try:
+    with cached(counts.coalesce(n_tasks)) as table:
         yield Distributions(table, features)
-    finally:
-        table.unpersist()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.literals import string_array
-from flowwarden.functions.numeric import ratio
+from flowwarden.functions.numeric import ratio, stable_sum
 from flowwarden.schema import BENIGN
 from flowwarden.session import checkpointed
 
@@ -57,8 +57,8 @@ def overall_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             F.coalesce(F.sum("support"), F.lit(0)).alias("n_rows"),
             (F.sum("hits") / F.sum("support")).alias("accuracy"),
-            F.avg("f1").alias("macro_f1"),
-            (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"),
+            (stable_sum(F.col("f1")) / F.count("*")).alias("macro_f1"),
+            (stable_sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"),
             of_benign(F.col("f1")).alias("benign_f1"),
             of_benign(F.col("predicted") - F.col("hits")).alias("missed_attacks"),
             of_benign(F.col("support") - F.col("hits")).alias("false_alerts"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.functions.hashing import content_hash
 from flowwarden.operators import sampling
 from flowwarden.operators.labels import class_counts
 from flowwarden.plans.pool import load_or_build_pool
@@ -36,8 +37,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned flows split about 70/15/15 in a way that new data never changes."""
-    return sampling.split_by_hash(clean_known_flows(spark, data_dir).select("flow_id", "label"))
+    """The cleaned flows split about 70/15/15 in a way that new data never changes.
+
+    The split follows a flow's features, so it holds even if a copy with a smaller id turns up.
+    """
+    flows = sampling.split_by_hash(clean_known_flows(spark, data_dir), identity=content_hash())
+    return flows.select("flow_id", "label", "split")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.errors import InvalidInputError
 from flowwarden.storage import Location, NewFolder, write_and_read
@@ -23,7 +26,7 @@ _LEAST_BYTES_PER_TASK = 32 * 2**10
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording where each column expression was built triples the time it takes to build a plan.
+    # Recording where each column expression was built makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,6 +43,7 @@ WIDE_PLAN_SETTINGS = {
 }
 
 _scratch_folders: list[NewFolder] = []
+_cache_tags = itertools.count()
 
 
 def session_builder(app_name: str = "flowwarden") -> SparkSession.Builder:
@@ -104,6 +108,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the ``with`` block. Its lineage stays, so lost blocks are recomputed."""
+    # Spark shares a cache between equal plans. The tag keeps a concurrent step from releasing ours.
+    tagged = frame.withColumn("_cache_tag", F.lit(next(_cache_tags))).persist()
+    try:
+        yield tagged.drop("_cache_tag")
+    finally:
+        tagged.unpersist()
+
+
 def input_file_count(frame: DataFrame) -> int:
     """How many files ``frame`` reads. ``inputFiles()`` would fetch their names one call at a time."""
     return len(frame._jdf.inputFiles())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowwarden.errors import InvalidInputError, MissingInputError
 from flowwarden.functions.literals import sql_name, string_array
 from flowwarden.functions.numeric import is_finite, nan_as_null_sql
-from flowwarden.functions.text import BYTE_ORDER_MARK, normalize_name, parse_number_sql
+from flowwarden.functions.text import normalize_name, parse_number_sql, without_byte_order_mark
 from flowwarden.operators.lookup import join_lookup
 from flowwarden.operators.reshape import computed_once, every_position, feature_name
 from flowwarden.schema import FEATURES
@@ -182,7 +182,7 @@ def _describe_headers(headers: DataFrame, features: Sequence[str]) -> DataFrame:
 def _read_headers(lines: DataFrame, file_path: Column) -> tuple[DataFrame, int]:
     """Each file's first non-blank line as normalised names, and the most names any file has."""
     text_line_no = F.when(_has_text(), F.col("line_no"))
-    header = F.regexp_replace(F.min_by("line_text", text_line_no), rf"\A{BYTE_ORDER_MARK}", "")
+    header = without_byte_order_mark(F.min_by("line_text", text_line_no))
     n_names = F.regexp_count(F.regexp_replace("header", '"[^"]*"', ""), F.lit(",")) + 1
     first_lines = checkpointed(
         lines.groupBy("file_key")

@@ -148,7 +148,7 @@ def accuracy_and_macro_f1(pairs: Sequence[tuple]) -> tuple[float, float]:
 
 
 def softmax_objective(weights: np.ndarray, design: np.ndarray, codes: np.ndarray) -> tuple:
-    """The balanced ridge objective, its gradient and the probabilities. The intercept comes first."""
+    """The balanced ridge objective, its gradient, the probabilities and the row weights."""
     sizes = np.bincount(codes)
     row_weights = 2 * len(codes) / (len(sizes) * sizes[codes])
     scores = design @ weights

@@ -96,6 +96,11 @@ def test_macro_f1_covers_only_the_classes_that_occur(spark):
     )
 
 
+def test_an_evaluation_without_rows_has_no_scores(spark):
+    overall = evaluation.overall_metrics(counts_of(spark, [], []))
+    assert_rows(overall.select(*evaluation.HEADLINE_METRICS), [(0, None, None, None)])
+
+
 def test_integer_codes_can_be_evaluated(spark):
     pairs = small_table(spark, [(0, 0), (1, 0)], "label int, prediction int")
     overall = evaluation.overall_metrics(evaluation.confusion_counts(pairs))

@@ -74,7 +74,8 @@ def test_a_quick_forest_is_trained_from_the_command_line(preprocessed, capsys):
     assert "quick" in capsys.readouterr().out
     version = preprocessed.models.load("quick").version
     assert version.manifest["train_rows"] == TrainingData.open(preprocessed).splits.sizes["train"] // 2
-    assert version.table("margin_sweep").count() == 13
+    sweep = [step.macro_f1 for step in version.table("margin_sweep").collect()]
+    assert len(sweep) == 13 and version.table("best_margin").first().macro_f1 == max(sweep)
     assert version.table("feature_importances").count() == len(FEATURES)
 
 

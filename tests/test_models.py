@@ -65,7 +65,10 @@ def flat(train):
 
 @pytest.fixture(scope="module")
 def branched(train):
-    return FlatClassifier.fit(train.repartition(3), replace(FOREST, branch_rows=150), NAMES)
+    """The forest of ``flat``, grown as if the data were huge: in two waves, from many branches."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("flowwarden.models.forest_training._BRANCHES_PER_WAVE", 42)
+        return FlatClassifier.fit(train.repartition(3), replace(FOREST, branch_rows=150), NAMES)
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +94,8 @@ def test_a_forest_does_not_depend_on_how_the_work_is_divided(flat, branched, fre
     assert_rows(branched.stages.models.feature_importances(), importances)
 
 
-def test_a_forest_too_large_to_broadcast_scores_the_same(spark, branched, train):
+def test_a_forest_too_large_to_broadcast_scores_the_same(spark, branched, train, monkeypatch):
+    monkeypatch.setattr("flowwarden.models.forests._SCORED_ROWS_PER_GROUP", 50)
     forests = branched.stages.models
     ways = (forests.with_probabilities, forests.with_out_of_bag_probabilities)
     in_place = [rows_of(score(train)) for score in ways]

@@ -7,6 +7,7 @@ import pytest
 from flowwarden import session
 from flowwarden.errors import InvalidInputError
 from flowwarden.storage import Location
+from tests.support import physical_plan
 
 
 def cluster_session(settings):
@@ -46,3 +47,11 @@ def test_a_failing_step_does_not_cut_the_others_short(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_releasing_a_cache_spares_that_of_an_equal_plan(spark):
+    with session.cached(spark.range(3)) as outer:
+        with session.cached(spark.range(3)) as inner:
+            assert inner.columns == ["id"]
+        assert "InMemoryTableScan" in physical_plan(outer.where("id > 0"))
+    assert "InMemoryTableScan" not in physical_plan(outer.where("id > 0"))
