@@ -50,7 +50,8 @@ def _salted_join(
         keyed = frame.withColumn("_key", F.xxhash64(on))
         return keyed.join(F.broadcast(hot_keys), "_key", "left").fillna({"_salts": 1})
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))
+    # The partition splits identical rows. Unlike a random salt, it is the same when a task is run again.
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted_rows = with_salt_count(rows).select(*rows.columns, one_salt.alias("_salt"))
     salted_table = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import atexit
+import io
 import itertools
 import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import unquote
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +50,8 @@ WIDE_PLAN_SETTINGS = {
 
 _scratch_folders: list[NewFolder] = []
 _cache_tags = itertools.count()
+_contexts_with_package: WeakSet[SparkContext] = WeakSet()
+_setup_lock = threading.RLock()
 
 
 def session_builder(app_name: str = "flowwarden") -> SparkSession.Builder:
@@ -71,19 +79,42 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session falls back on a temporary folder when the setting is absent.
+    Only a single-machine session falls back on a temporary folder when the setting is absent. That
+    folder is removed when the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise InvalidInputError("Set spark.checkpoint.dir to a folder the cluster shares")
-            folder = tempfile.mkdtemp(prefix="flowwarden-")
-        context.setCheckpointDir(folder)
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context))
     return context.getCheckpointDir()
 
 
+def _local_folder(context: SparkContext) -> str:
+    if context.master.partition("[")[0] != "local":
+        raise InvalidInputError("Set spark.checkpoint.dir to a folder the cluster shares")
+    folder = tempfile.TemporaryDirectory(prefix="flowwarden-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed on them."""
+    context = spark.sparkContext
+    with _setup_lock:
+        if context in _contexts_with_package:
+            return
+        package = Path(__file__).parent
+        if package.is_dir():
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+                for module in sorted(package.rglob("*.py")):
+                    archive.write(module, module.relative_to(package.parent))
+            path = f"{shared_folder(spark)}/{package.name}.zip"
+            Location(spark, path).write_bytes(content.getvalue())
+            context.addPyFile(path)
+        _contexts_with_package.add(context)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared folder. It stays until :func:`release_scratch` is called."""
     folder = NewFolder(spark, shared_folder(spark), purpose)
@@ -102,6 +133,17 @@ def materialized(frame: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialized` whose tables are removed when the ``with`` block ends."""
+    folder = NewFolder(spark, shared_folder(spark), purpose)
+    numbers = itertools.count()
+    try:
+        yield lambda frame: write_and_read(frame, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.discard()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, safe from lost executors."""
     shared_folder(frame.sparkSession)

@@ -38,6 +38,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -47,11 +51,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Write a small file in one step, so that readers see the old or the new text in full."""
+        """Write a small UTF-8 file in one step."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file in one step, so that readers see the old or the new content in full."""
         draft = self._hadoop.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists() and self._files.rename(draft, self._path):

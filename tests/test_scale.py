@@ -24,6 +24,16 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, how):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_salted_lookup_also_splits_identical_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(4000, numPartitions=40).selectExpr("0L AS key")
+    table = session.range(9).selectExpr("id AS key")
+    joined = join_lookup(rows, table, "key", max_broadcast_bytes=10, hot_key_rows=100)
+    per_task = [n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) <= 2000
+
+
 def test_running_totals_over_ranges_equal_plain_ones(spark):
     frame = spark.range(900).selectExpr("id", "IF(id % 10 = 0, 'small', 'hot') AS part")
     totals = with_running_total(

@@ -35,6 +35,14 @@ def test_releasing_scratch_removes_only_the_folders_made_for_it(spark, monkeypat
     assert foreign.exists() and not own.exists()
 
 
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with session.temporary_tables(spark, "test") as stored:
+        table = stored(spark.range(3))
+        file = Location(spark, table.inputFiles()[0])
+        assert table.count() == 3 and file.exists()
+    assert not file.exists()
+
+
 def test_settings_of_the_user_are_left_alone(spark):
     other = spark.newSession()
     other.conf.set("spark.sql.codegen.hugeMethodLimit", "12345")
