@@ -129,7 +129,9 @@ def scan_licenses(
     return (
         join_lookup(candidates, digests, "digest", "left")
         .where(is_entire | F.col("license_id").isNotNull())
-        .groupBy("id", "canonical_sha256")
+        # Repeated rows are counted and then repeated again. The partition keeps such a group bounded.
+        .withColumn("partition", F.spark_partition_id())
+        .groupBy("partition", "id", "canonical_sha256")
         .agg(
             F.min(F.when(is_entire, F.col("license_id"))).alias("license_id"),
             F.sort_array(F.collect_set("license_id")).alias("licenses_found"),
