@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import math
-from array import array
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -30,7 +29,7 @@ _ROWS_PER_DECODING = 512
 class ByteBpe:
     """Column functions for the vocabulary in a ``.tiktoken`` file, which is broadcast.
 
-    There are no special tokens. Both functions work row by row, without a shuffle.
+    There are no special tokens. All functions work row by row, without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
@@ -48,6 +47,15 @@ class ByteBpe:
         """The bytes that the ids stand for. Null gives no bytes; an unknown or null id is an error."""
         return map_batches(lambda lists: self._codec().decode_lists(lists), "binary", ids)
 
+    def round_trip(self, texts: Column | str) -> Column:
+        """A struct of the ``ids`` and what they are ``decoded`` to, from one visit to a Python worker."""
+
+        def there_and_back(block: pa.LargeBinaryArray) -> pa.StructArray:
+            ids = self._codec().encode_texts(block)
+            return pa.StructArray.from_arrays([ids, self._codec().decode_lists(ids)], ["ids", "decoded"])
+
+        return map_texts(there_and_back, texts, "struct<ids: array<int>, decoded: binary>")
+
     def _codec(self) -> BacktrackingCodec:
         return _worker_codec(self._content.value, self._pattern)
 
@@ -73,13 +81,13 @@ class BacktrackingCodec:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._pattern = regex.compile(pattern)
         self._compatible = lru_cache(_MAX_REMEMBERED_PAIRS)(self._survive_merging)
-        self._words = WordCache(lambda words: (array("i", self.encode(word)).tobytes() for word in words))
+        self._words = WordCache(self._encode_each)
 
     def encode_texts(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of each text. Only the usual pattern has word boundaries known in advance."""
         if self._pattern.pattern == SPLIT_PATTERN:
             return self._words.encode(texts)
-        return pa.array([self.encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return self._encode_each(texts.to_pylist())
 
     def encode(self, text: bytes) -> list[int]:
         """The ids of a UTF-8 text. A match that is itself a token is not split."""
@@ -101,6 +109,9 @@ class BacktrackingCodec:
             decoded.append(binary_array(data, token_offsets[offsets]).cast(pa.binary()))
         return pa.concat_arrays(decoded)
 
+    def _encode_each(self, texts: list[bytes]) -> pa.ListArray:
+        return pa.array(list(map(self.encode, texts)), pa.list_(pa.int32()))
+
     def _split(self, piece: str) -> list[str]:
         # Matches come in order of their ends, so the last one to start at a position is the longest.
         longest = [""] * len(piece)

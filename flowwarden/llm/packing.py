@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.errors import InvalidInputError
-from flowwarden.llm.batches import flat_lists, list_array, map_batches, offsets_of, owners, text_blocks
+from flowwarden.llm.batches import list_array, offsets_of, owners, text_blocks
 from flowwarden.llm.tokenizing import SharedTokenizer, checksums
 
 WINDOW_BYTES = 4 * 2**20
 _BYTES_PER_DOCUMENT = 32
 _SEQUENCE_SCHEMA = (
-    "sequence_id bigint, input_ids array<int>, cost double, "
-    "pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
+    "sequence_id bigint, input_ids array<int>, cost double, pieces array<struct<"
+    "doc_id: bigint, start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint, offset: bigint>>"
 )
 
 
@@ -121,7 +121,7 @@ def pack_documents(
 
     Returns a row per sequence: ``sequence_id`` (unique, with gaps), the unpadded ``input_ids``, their
     ``cost``, and the ``pieces`` in order. A piece has its ``doc_id``, its ``start`` in the document,
-    its ``length``, the document's length ``doc_tokens`` and its ``offset`` in the sequence.
+    its ``length`` and ``ids_crc32``, the document's ``doc_tokens`` and its ``offset`` in the sequence.
 
     A null text is empty and leaves just the end id. Every row is packed, also one with a null or
     repeated id. An empty table gives no sequence. Other columns are ignored.
@@ -141,29 +141,6 @@ def pack_documents(
     )
 
 
-def list_pieces(sequences: DataFrame) -> DataFrame:
-    """A row per piece of :func:`pack_documents`, with the CRC-32 of its ids as found in the sequence."""
-
-    def piece_checksums(input_ids: pa.ListArray, lengths: pa.ListArray) -> pa.ListArray:
-        lengths, offsets = flat_lists(lengths)
-        return list_array(checksums(flat_lists(input_ids)[0], offsets_of(lengths)), offsets)
-
-    crcs = map_batches(piece_checksums, "array<bigint>", "input_ids", "pieces.length")
-    return (
-        sequences.select("sequence_id", "pieces", crcs.alias("ids_crc32"))
-        .select("sequence_id", F.inline(F.arrays_zip("pieces", "ids_crc32")))
-        .select(
-            "pieces.doc_id",
-            "pieces.start",
-            "pieces.length",
-            "ids_crc32",
-            "pieces.doc_tokens",
-            "sequence_id",
-            "pieces.offset",
-        )
-    )
-
-
 def _pack_windows(
     tokenizer: SharedTokenizer,
     end_id: int,
@@ -214,6 +191,7 @@ def _assemble(
         "doc_id": pa.array(doc_ids, pa.int64()).take(document),
         "start": start,
         "length": length,
+        "ids_crc32": checksums(tokens, piece_position),
         "doc_tokens": doc_tokens[document],
         "offset": piece_position[:-1] - sequence_position[owners(first_piece)],
     }

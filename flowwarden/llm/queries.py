@@ -24,12 +24,11 @@ from flowwarden.llm.licenses import scan_licenses
 from flowwarden.llm.minhash import MinHasher
 from flowwarden.llm.near_duplicates import find_near_duplicates
 from flowwarden.llm.neighbours import NeighbourSearch
-from flowwarden.llm.packing import list_pieces, pack_documents
+from flowwarden.llm.packing import pack_documents
 from flowwarden.llm.site_templates import extract_main_text
 from flowwarden.llm.token_files import write_token_files
-from flowwarden.llm.tokenizing import ids_crc32, vocabulary_path
+from flowwarden.llm.tokenizing import vocabulary_path
 from flowwarden.llm.toxicity import THRESHOLD, ToxicityLearner
-from flowwarden.operators.reshape import computed_once
 from flowwarden.session import scratch_folder, spread
 from flowwarden.sources.tables import read_table
 
@@ -47,9 +46,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as Arrow token files, and list where each document lies in them with a checksum."""
     documents = read_table(spark, data_dir, "documents")
     files = write_token_files(documents, scratch_folder(spark, "tokens"), vocabulary_path(TOKENIZER_FILE), end_id=2)
-    return files.documents().select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
-    )
+    return files.documents().selectExpr("doc_id", "start", "bigint(size(ids)) AS n_tokens", "ids_crc32")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +57,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
     bpe = ByteBpe(spark, vocabulary_path(RANKS_FILE))
-    encoded = _documents(spark, data_dir).select("doc_id", computed_once(bpe.encode("text")).alias("ids"))
-    return encoded.select(
+    coded = _documents(spark, data_dir).select("doc_id", bpe.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -102,7 +99,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and list where each piece of a document went."""
     documents = read_table(spark, data_dir, "documents")
-    return list_pieces(pack_documents(documents, vocabulary_path(TOKENIZER_FILE), end_id=0))
+    sequences = pack_documents(documents, vocabulary_path(TOKENIZER_FILE), end_id=0)
+    pieces = sequences.select("sequence_id", F.inline("pieces"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

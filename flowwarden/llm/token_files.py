@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 
 from flowwarden.errors import InvalidInputError
 from flowwarden.llm.batches import flat_lists, list_array, owners, text_blocks
-from flowwarden.llm.tokenizing import SharedTokenizer
+from flowwarden.llm.tokenizing import SharedTokenizer, checksums
 from flowwarden.session import ship_package
 from flowwarden.storage import Location, literal_path
 
+_DOCUMENT_SCHEMA = "doc_id bigint, start bigint, ids array<int>, ids_crc32 bigint"
 _MAX_READ_TASKS = 100_000
 
 
@@ -105,12 +106,12 @@ class TokenFiles:
         return Shard(f"{Location(self.spark, self.folder).uri()}/{file}")
 
     def documents(self) -> DataFrame:
-        """Each document's ``doc_id``, ``start`` (the tokens of all documents before it) and ``ids``."""
+        """Each document's ``doc_id``, ``start`` (the tokens before it), ``ids`` and their ``ids_crc32``."""
         ship_package(self.spark)
         shards = self.manifest().select("file", "first_token")
         n_tasks = min(max(shards.count(), 1), _MAX_READ_TASKS)
         read = partial(_read_documents, Location(self.spark, self.folder).uri())
-        return shards.repartition(n_tasks).mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+        return shards.repartition(n_tasks).mapInArrow(read, _DOCUMENT_SCHEMA)
 
 
 class Shard:
@@ -230,8 +231,14 @@ def _read_documents(folder_uri: str, shards: Iterable[pa.RecordBatch]) -> Iterat
                 if len(pending.ends):
                     whole, pending = pending.cut(pending.ends[-1])
                     offsets = np.concatenate([[0], whole.ends])
-                    ids = list_array(whole.ids.astype(np.int32), offsets)
-                    yield pa.record_batch({"doc_id": whole.doc_ids, "start": start + offsets[:-1], "ids": ids})
+                    yield pa.record_batch(
+                        {
+                            "doc_id": whole.doc_ids,
+                            "start": start + offsets[:-1],
+                            "ids": list_array(whole.ids.astype(np.int32), offsets),
+                            "ids_crc32": checksums(whole.ids, offsets),
+                        }
+                    )
                     start += len(whole.ids)
 
 

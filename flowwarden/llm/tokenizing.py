@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from flowwarden.errors import MissingInputError
-from flowwarden.llm.batches import flat_lists, map_batches
+from flowwarden.llm.batches import flat_lists, list_array, offsets_of
 from flowwarden.llm.word_cache import WordCache
 from flowwarden.session import ship_package
 
-_WORDS_PER_CALL = 2048
+_TEXTS_PER_CALL = 512
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -59,15 +58,18 @@ def _encoder(definition: str) -> Callable[[pa.LargeBinaryArray], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_each(texts: list[bytes]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            strings = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
-            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                yield encoding.ids
+    def encode_some(texts: list[bytes]) -> pa.ListArray:
+        strings = [text.decode(errors="replace") for text in texts]
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+
+    def encode_each(texts: list[bytes]) -> pa.ListArray:
+        starts = range(0, len(texts), _TEXTS_PER_CALL)
+        return pa.concat_arrays([encode_some(texts[start : start + _TEXTS_PER_CALL]) for start in starts])
 
     if _encodes_words_separately(tokenizer):
-        return WordCache(lambda words: (array("i", ids).tobytes() for ids in encode_each(words))).encode
-    return lambda texts: pa.array(list(encode_each(texts.to_pylist())), pa.list_(pa.int32()))
+        return WordCache(encode_each).encode
+    return lambda texts: encode_each(texts.to_pylist())
 
 
 def _encodes_words_separately(tokenizer: Tokenizer) -> bool:
@@ -85,8 +87,3 @@ def checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The CRC-32 of each stretch of ids, taken as little-endian unsigned 32-bit integers."""
     ids = ids.astype("<u4")
     return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets.tolist())], pa.int64())
-
-
-def ids_crc32(ids: Column | str) -> Column:
-    """:func:`checksums` of a column of id arrays."""
-    return map_batches(lambda lists: checksums(*flat_lists(lists)), "bigint", ids)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from flowwarden.llm.batches import binary_array, flat_bytes, list_array
+from flowwarden.llm.batches import binary_array, flat_bytes, flat_lists, hash_values, list_array
 
 # Contractions, letters, digits, other signs and white space; merges never cross these matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_CACHE_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 130
+MAX_CACHE_BYTES = 80 * 2**20
 
 _ALPHANUMERIC, _SIGN, _SPACE, _OTHER_BLANK, _MAYBE_BLANK, _NOT_ASCII = range(6)
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -49,33 +49,48 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordCache:
     """Encodes texts word by word, and remembers the ids of as many words as fit ``max_bytes``.
 
-    ``encode_words`` turns each word into its ids, packed as 32-bit integers.
+    ``encode_words`` gives the ids of each of the words that are new. Words and ids are held in flat
+    arrays behind a sorted index of hashes, which takes a third of the memory of a dictionary.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = MAX_CACHE_BYTES
+        self, encode_words: Callable[[list[bytes]], pa.ListArray], max_bytes: int = MAX_CACHE_BYTES
     ) -> None:
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of each text."""
+        if sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._slots)) > self._max_bytes:
+            self._forget()
         data, offsets = flat_bytes(texts)
         starts = word_starts(data, offsets)
         words = binary_array(data, starts).dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        slots = self._slots_of(words.dictionary)
+        ids, id_offsets = flat_bytes(self._ids.take(slots).take(words.indices))
         return list_array(ids.view(np.int32), id_offsets[np.searchsorted(starts, offsets)] // 4)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        new = [word for word, ids in zip(words, found) if ids is None]
-        packed = list(self._encode_words(new))
-        self._known.update(zip(new, packed))
-        self._n_bytes += sum(map(len, new)) + sum(map(len, packed)) + _BYTES_PER_ENTRY * len(new)
-        fresh = iter(packed)
-        return [next(fresh) if ids is None else ids for ids in found]
+    def _forget(self) -> None:
+        """Leave only the empty word, under the greatest hash, so that every search ends at an entry."""
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _slots_of(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """Where each of these distinct words is held, once the new ones are added."""
+        hashes = hash_values(words)
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        slots = np.empty(len(words), np.int32)
+        slots[by_hash] = self._slots[places]
+        is_new = pc.not_equal(self._words.take(slots), words).to_numpy(zero_copy_only=False)[by_hash]
+        if is_new.any():
+            new = by_hash[is_new]
+            new_words = words.take(new)
+            ids, offsets = flat_lists(self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist()))
+            slots[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, binary_array(ids.astype(np.int32), offsets)])
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._slots = np.insert(self._slots, places[is_new], slots[new])
+        return slots

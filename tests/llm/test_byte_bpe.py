@@ -75,7 +75,7 @@ def test_the_work_on_one_huge_word_is_linear(ranks, merge):
 
 
 def test_a_full_word_cache_changes_no_id():
-    cache = WordCache(lambda words: [len(word).to_bytes(4, sys.byteorder) for word in words], max_bytes=1)
+    cache = WordCache(lambda words: pa.array([[len(word)] for word in words]), max_bytes=1)
     for _ in range(2):
         assert cache.encode(as_block(["a bb, a", "", "ccc"])).to_pylist() == [[1, 3, 1, 2], [], [3]]
 

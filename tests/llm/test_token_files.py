@@ -22,7 +22,8 @@ def write(spark, folder, rows, end_id=2, name=queries.TOKENIZER_FILE):
 
 def laid_end_to_end(rows, end_id=2, name=queries.TOKENIZER_FILE):
     ids = [plain_ids(text, end_id, name) for _, text in rows]
-    return list(zip((doc_id for doc_id, _ in rows), accumulate(map(len, ids), initial=0), ids))
+    starts = accumulate(map(len, ids), initial=0)
+    return list(zip((doc_id for doc_id, _ in rows), starts, ids, map(crc32, ids)))
 
 
 def test_odd_rows_are_read_back_in_order(spark, tmp_path):
@@ -70,5 +71,5 @@ def test_an_empty_table_gives_no_shard(spark, tmp_path):
 def test_the_index_locates_every_document(spark, medium_dir):
     table = read_arrow(medium_dir, "documents").sort_by("doc_id")
     placed = laid_end_to_end([(row["doc_id"], row["text"]) for row in table.to_pylist()])
-    expected = [(doc_id, start, len(ids), crc32(ids)) for doc_id, start, ids in placed]
+    expected = [(doc_id, start, len(ids), checksum) for doc_id, start, ids, checksum in placed]
     assert_rows(queries.token_file_index(spark, medium_dir), expected)
