@@ -115,13 +115,12 @@ class ToxicityLearner:
             if not n_clean or not n_toxic:
                 return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
             stems, scales = self._telling_stems(examples, n_clean, n_toxic)
-            features_of = partial(map_texts, partial(_features, stems), returns="array<int>")
-            rows = examples.groupBy("label", features_of("text").alias("features")).count()
-            rows = rows.orderBy("label", "features").toArrow()
-            pairs = self._pairs(examples, features_of)
+            features = map_texts(partial(_features, stems), "text", "array<int>").alias("features")
+            rows = examples.groupBy("label", features).count().orderBy("label", "features").toArrow()
+            pairs = self._pairs(examples, stems)
 
-        def matrix(features: pa.ChunkedArray) -> SparseRows:
-            return SparseRows.of_indicators(*flat_lists(features.combine_chunks()), scales)
+        def matrix(lists: pa.ChunkedArray) -> SparseRows:
+            return SparseRows.of_indicators(*flat_lists(lists.combine_chunks()), scales)
 
         labels = rows["label"].to_numpy()
         weights, intercept = fit_paired_logistic(
@@ -171,26 +170,25 @@ class ToxicityLearner:
         )
         return chosen["stem"].to_numpy(), np.column_stack([chosen["present"], chosen["dense"]]).ravel()
 
-    def _pairs(self, examples: DataFrame, features_of: partial[Column]) -> pa.Table:
+    def _pairs(self, examples: DataFrame, stems: np.ndarray) -> pa.Table:
         """The features that sentences have ``lost`` and ``gained`` by a swap, and how often."""
         return (
-            examples.mapInArrow(self._swap_in_batches, "sentence string, swapped string")
-            .select(features_of("sentence").alias("before"), features_of("swapped").alias("after"))
-            .groupBy(
-                F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
-            )
+            examples.mapInArrow(partial(self._paired_features, stems), "before array<int>, after array<int>")
+            .selectExpr("array_except(before, after) AS lost", "array_except(after, before) AS gained")
+            .groupBy("lost", "gained")
             .count()
             .orderBy(F.desc("count"), "lost", "gained")
             .limit(self.max_pairs)
             .toArrow()
         )
 
-    def _swap_in_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _paired_features(self, stems: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in text_blocks(batch["text"]):
                 texts = (text.decode(errors="replace") for text in block.to_pylist())
                 if pairs := list(counterfactuals(texts, self.identity_groups, self.swaps_per_sentence)):
-                    yield pa.record_batch(list(map(pa.array, zip(*pairs))), ["sentence", "swapped"])
+                    sides = [_features(stems, pa.array(side, pa.large_binary())) for side in zip(*pairs)]
+                    yield pa.record_batch(sides, ["before", "after"])
 
 
 def counterfactuals(
