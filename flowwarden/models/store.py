@@ -11,21 +11,32 @@ the data is preprocessed again. The folder layout is::
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.errors import InvalidInputError
 from flowwarden.models.classifiers import Classifier, FlatClassifier, StagedClassifier, Stages
 from flowwarden.models.forests import Forests
 from flowwarden.models.mllib import MllibModels
 from flowwarden.operators.preprocessing import Preprocessor
-from flowwarden.sources.metric_files import require_model_name, write_metric_file
+from flowwarden.sources.metric_files import write_metric_files
 from flowwarden.storage import Draft, Output, Version, write_json
 
 _CLASSIFIERS = {kind.kind: kind for kind in (FlatClassifier, StagedClassifier)}
 _STAGE_MODELS = {kind.kind: kind for kind in (Forests, MllibModels)}
 
 
+def require_model_name(name: str) -> str:
+    """Return ``name`` if it can serve as the name of a folder that Spark reads; fail otherwise."""
+    if not re.fullmatch(r"[^._/\\:][^/\\:]*", name):
+        raise InvalidInputError(
+            f"A model name must not start with '.' or '_' or hold '/', '\\' or ':', got {name!r}"
+        )
+    return name
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """A classifier with its preprocessor, as stored in ``version``."""
@@ -89,9 +100,15 @@ class ModelStore:
             "preprocessor": preprocessor.to_dict(),
             "models": stages.models and {"kind": stages.models.kind, "saved": stages.models.save(draft)},
         }
-        write_json(self.spark, f"{self.metrics_folder}/{name}_params.json", settings)
-        write_metric_file(self.spark, self.metrics_folder, name, metrics or [])
-        return SavedModel(preprocessor, classifier, draft.publish(manifest))
+        version = draft.publish(manifest)
+        self.export_metrics(version)
+        return SavedModel(preprocessor, classifier, version)
+
+    def export_metrics(self, version: Version) -> None:
+        """Copy a published model's settings and metrics to the metrics folder, which so never runs ahead."""
+        name = version.manifest["name"]
+        write_json(self.spark, f"{self.metrics_folder}/{name}_params.json", version.manifest["settings"])
+        write_metric_files(self.spark, self.metrics_folder, {name: version.manifest["metrics"]})
 
     def load(self, name: str) -> SavedModel:
         """The model last saved under ``name``; fails, naming it, if there is none."""

@@ -14,6 +14,7 @@ from flowwarden.plans.sample import FLOWS_TABLE, build_sample, sample_inputs
 from flowwarden.plans.training import RECIPES, Recipe, model_inputs, train_model
 from flowwarden.plans.workspace import Workspace
 from flowwarden.session import run_together
+from flowwarden.sources.captures import find_capture_files
 from flowwarden.sources.metric_files import read_metric_folder, saved_metrics
 from flowwarden.storage import Output, Version
 from flowwarden.taxonomy import DEFAULT_TAXONOMY, Taxonomy
@@ -40,7 +41,7 @@ def retrain(
     spark = workspace.spark
     sample = _bring_up_to_date(
         workspace.sample,
-        sample_inputs(spark, captures_folder, cap, seed),
+        sample_inputs(find_capture_files(spark, captures_folder), cap, seed),
         lambda: build_sample(captures_folder, workspace.sample, taxonomy, cap, seed),
     )
     inputs = {"sample": sample.name, "labels": taxonomy.labels, "seed": seed}
@@ -50,12 +51,13 @@ def retrain(
         lambda: preprocess(sample.table(FLOWS_TABLE), workspace, taxonomy, seed=seed, inputs=inputs),
     )
 
-    def bring_model_up_to_date(name: str) -> Version:
-        return _bring_up_to_date(
+    def bring_model_up_to_date(name: str) -> None:
+        version = _bring_up_to_date(
             workspace.models.output(name),
             model_inputs(splits.name, recipes[name], taxonomy),
             lambda: train_model(workspace, name, recipes[name], taxonomy),
         )
+        workspace.models.export_metrics(version)
 
     run_together(spark, (partial(bring_model_up_to_date, name) for name in recipes))
     return saved_metrics(read_metric_folder(spark, workspace.models.metrics_folder), recipes)

@@ -52,12 +52,10 @@ def refresh_metrics(
     spark = score_log.sparkSession
     held_out = score_log.where(F.col("split").isin(*HELD_OUT_SPLITS))
     counts = confusion_counts(with_top_class(held_out), ["model_name", "split"])
-    names = []
-    for name, entries in metric_files.metric_entries(counts, taxonomy.labels):
-        metric_files.write_metric_file(spark, metrics_folder, name, entries)
-        names.append(name)
+    entries = dict(metric_files.metric_entries(counts, taxonomy.labels))
+    metric_files.write_metric_files(spark, metrics_folder, entries)
     saved = metric_files.saved_metrics(metric_files.read_metric_folder(spark, metrics_folder))
-    return saved.withColumn("refreshed", F.col("model_name").isin(names))
+    return saved.withColumn("refreshed", F.col("model_name").isin(list(entries)))
 
 
 def _provenance(model: SavedModel) -> dict:

@@ -1,8 +1,8 @@
 """Raw CSV exports, whose headers differ from file to file.
 
 Spark's CSV reader binds the columns of all files by position, which silently swaps reordered
-columns. Here one scan finds each file's header, and a second reads all files as plain cells and
-binds them through that file's own column positions. The plan is the same for any number of layouts.
+columns. Here each file's header is read first. One scan then reads all files as plain cells and binds
+them through that file's own column positions. The plan is the same for any number of layouts.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +22,11 @@ from flowwarden.operators.lookup import join_lookup
 from flowwarden.operators.reshape import computed_once, every_position, feature_name
 from flowwarden.schema import FEATURES
 from flowwarden.session import allow_wide_expressions, checkpointed, spread
-from flowwarden.storage import Location, literal_path
+from flowwarden.sources.files import RANGE_BYTES, FileSet
 
 logger = logging.getLogger(__name__)
 
 CAPTURE_SUFFIX = ".csv"
-FILE_SEARCH = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CAPTURE_SUFFIX}"}
 _CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 
@@ -36,48 +34,31 @@ _CSV_DIALECT = {"quote": '"', "escape": '"'}
 class Captures:
     """A set of capture files, split into headers and data lines.
 
-    ``headers`` holds ``(file_key, file_path, names, data_rows)`` and ``cells`` holds
-    ``(file_key, cells)`` for every non-blank line after a header.
+    ``headers`` holds ``(file_path, header_no, names)`` and ``lines`` holds ``(file_path, line_no,
+    line_text)``. No header has more than ``width`` names.
     """
 
     headers: DataFrame
-    cells: DataFrame
+    lines: DataFrame
+    width: int
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Captures:
-        """Every ``*.csv`` file in a folder and its subfolders; fails if there is none.
-
-        As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-        """
-        find_capture_files(spark, folder)
-        return cls.from_paths(spark, [folder], folder)
+        """Every ``*.csv`` file in a folder and its subfolders, whatever its name; fails if there is none."""
+        return cls.from_files(find_capture_files(spark, folder))
 
     @classmethod
-    def from_paths(cls, spark: SparkSession, paths: Sequence[str], root: str) -> Captures:
-        """The capture files at or below ``paths``, named relative to the folder ``root``."""
-        paths = [literal_path(path) for path in paths]
-        file_key = F.col("_metadata.file_path").alias("file_key")
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        text = spark.read.options(**FILE_SEARCH).text(paths)
-        lines = text.select(file_key, place.alias("line_no"), F.col("value").alias("line_text"))
-
-        # File keys are URIs, in which a plus sign stands for itself.
-        encoded = F.replace(F.parse_url("file_key", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
-        relative = F.substr(F.url_decode(encoded), F.lit(len(_folder_prefix(spark, root)) + 1))
-        headers, width = _read_headers(lines, relative)
-
-        reader = spark.read.options(**FILE_SEARCH, **_CSV_DIALECT, header="true")
-        rows = reader.schema(_cell_schema(width)).csv(paths)
-        return cls(headers, rows.select(file_key, F.expr("array(*) AS cells")))
+    def from_files(cls, files: FileSet, range_bytes: int = RANGE_BYTES) -> Captures:
+        """The given files, of which a task reads ``range_bytes`` at a time."""
+        headers, width = _parse_headers(files.first_lines().toDF("file_path", "header_no", "header"))
+        return cls(headers, files.lines(range_bytes).withColumnRenamed("offset", "line_no"), width)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Captures:
         """The ``*.csv`` files of a table of ``(file_path, line_no, line_text)``."""
-        lines = lines.where(_is_capture_file()).withColumnRenamed("file_path", "file_key")
-        headers, width = _read_headers(lines, F.col("file_key"))
-        numbered = join_lookup(spread(lines), headers.select("file_key", "header_no"), "file_key")
-        data_lines = numbered.where(_has_text() & (F.col("line_no") > F.col("header_no")))
-        return cls(headers, _with_cells(data_lines, "line_text", width).select("file_key", "cells"))
+        lines = lines.where(_is_capture_file())
+        headers, width = _parse_headers(_first_lines(lines))
+        return cls(headers, spread(lines), width)
 
     def flows(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """``(file_path, *features, label)`` for every data line.
@@ -128,9 +109,11 @@ class Captures:
         positions = F.transform(
             string_array(columns), lambda name: (F.array_position("names", name) - 1).cast("int")
         )
-        allow_wide_expressions(self.cells.sparkSession)
-        layouts = self.headers.select("file_key", "file_path", positions.alias("positions"))
-        return join_lookup(self.cells, layouts, "file_key")
+        allow_wide_expressions(self.lines.sparkSession)
+        layouts = self.headers.select("file_path", "header_no", positions.alias("positions"))
+        lines = join_lookup(self.lines, layouts, "file_path")
+        data_lines = lines.where(_has_text() & (F.col("line_no") > F.col("header_no")))
+        return _with_cells(data_lines, "line_text", self.width)
 
     def _check_headers(self, features: Sequence[str]) -> None:
         report = _describe_headers(self.headers.where(F.size("names") > 0), features)
@@ -141,32 +124,21 @@ class Captures:
             logger.warning("%s lacks %s; filled with 0", file.file_path, file.missing_features)
 
 
-def find_capture_files(spark: SparkSession, folder: str) -> list[str]:
-    """The relative paths of the capture files below ``folder``; fails if there is none."""
-    found = []
-    if Location(spark, folder).is_folder():
-        found = spark.read.options(**FILE_SEARCH).text(literal_path(folder)).inputFiles()
-    if not found:
+def find_capture_files(spark: SparkSession, folder: str) -> FileSet:
+    """The capture files below ``folder``; fails if there is none."""
+    files = FileSet.find(spark, folder, CAPTURE_SUFFIX)
+    if files.listing.isEmpty():
         raise MissingInputError(f"No {CAPTURE_SUFFIX} file in {folder}")
-    prefix = _folder_prefix(spark, folder)
-    return sorted(unquote(urlsplit(uri).path).removeprefix(prefix) for uri in found)
-
-
-def folder_fingerprint(spark: SparkSession, folder: str) -> int | None:
-    """A hash of the capture files' names, sizes and times, taken without opening them."""
-    if not Location(spark, folder).is_folder():
-        return None
-    listing = spark.read.format("binaryFile").options(**FILE_SEARCH).load(literal_path(folder))
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return files
 
 
 def header_report(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """For every file of a line table: whether it is read and how its header departs from the schema."""
-    headers, _ = _read_headers(lines.withColumnRenamed("file_path", "file_key"), F.col("file_key"))
-    return _describe_headers(headers, features)
+    headers, _ = _parse_headers(_first_lines(lines))
+    return _describe_headers(headers, features, "data_rows")
 
 
-def _describe_headers(headers: DataFrame, features: Sequence[str]) -> DataFrame:
+def _describe_headers(headers: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     expected = string_array([*features, "label"])
     extras = F.filter("names", lambda name: ~F.array_contains(expected, name))
     return headers.select(
@@ -175,36 +147,31 @@ def _describe_headers(headers: DataFrame, features: Sequence[str]) -> DataFrame:
         F.array_contains("names", "label").alias("has_label"),
         F.array_join(F.array_except(string_array(features), "names"), ",").alias("missing_features"),
         F.array_join(extras, ",").alias("extra_columns"),
-        "data_rows",
+        *keep,
     )
 
 
-def _read_headers(lines: DataFrame, file_path: Column) -> tuple[DataFrame, int]:
-    """Each file's first non-blank line as normalised names, and the most names any file has."""
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first non-blank line as ``header``, its ``header_no`` and the ``data_rows`` after it."""
     text_line_no = F.when(_has_text(), F.col("line_no"))
-    header = without_byte_order_mark(F.min_by("line_text", text_line_no))
-    n_names = F.regexp_count(F.regexp_replace("header", '"[^"]*"', ""), F.lit(",")) + 1
-    first_lines = checkpointed(
-        lines.groupBy("file_key")
-        .agg(
-            header.alias("header"),
-            F.min(text_line_no).alias("header_no"),
-            F.greatest(F.count(text_line_no) - 1, F.lit(0)).alias("data_rows"),
-        )
+    return lines.groupBy("file_path").agg(
+        F.min(text_line_no).alias("header_no"),
+        F.min_by("line_text", text_line_no).alias("header"),
+        F.greatest(F.count(text_line_no) - 1, F.lit(0)).alias("data_rows"),
     )
+
+
+def _parse_headers(first_lines: DataFrame) -> tuple[DataFrame, int]:
+    """Add each ``header`` as normalised ``names``; also give the most names that any file has."""
+    first_lines = checkpointed(first_lines.withColumn("header", without_byte_order_mark(F.col("header"))))
+    n_names = F.regexp_count(F.regexp_replace("header", '"[^"]*"', ""), F.lit(",")) + 1
     width = first_lines.agg(F.max(n_names)).first()[0] or 1
     names = F.transform(
         F.slice("cells", 1, F.coalesce(n_names, F.lit(0))),
         lambda cell: normalize_name(F.coalesce(cell, F.lit(""))),
     )
-    headers = _with_cells(first_lines, "header", width).select(
-        "file_key",
-        file_path.alias("file_path"),
-        "header_no",
-        computed_once(names).alias("names"),
-        "data_rows",
-    )
-    return headers, width
+    headers = _with_cells(first_lines, "header", width).withColumn("names", computed_once(names))
+    return headers.drop("header", "cells"), width
 
 
 def _with_cells(lines: DataFrame, text_column: str, width: int) -> DataFrame:
@@ -223,7 +190,3 @@ def _has_text() -> Column:
 
 def _is_capture_file() -> Column:
     return F.col("file_path").endswith(CAPTURE_SUFFIX)
-
-
-def _folder_prefix(spark: SparkSession, folder: str) -> str:
-    return Location(spark, folder).absolute_path().rstrip("/") + "/"

@@ -7,8 +7,8 @@ A file holds one entry or a list of entries, each with ``split``, ``n_rows``, ``
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterator, Sequence
+import json
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,30 +17,17 @@ from flowwarden.errors import InvalidInputError
 from flowwarden.functions.text import json_objects, variant_fields
 from flowwarden.operators import evaluation
 from flowwarden.operators.evaluation import HEADLINE_METRICS
-from flowwarden.operators.reshape import small_table
 from flowwarden.schema import HELD_OUT_SPLITS
 from flowwarden.session import checkpointed
-from flowwarden.storage import Location, literal_path, write_json
+from flowwarden.sources.files import FileSet, Folder
 
 METRICS_SUFFIX = "_metrics.json"
-
-
-def require_model_name(name: str) -> str:
-    """Return ``name`` if it can serve as a visible file name inside a folder; fail otherwise."""
-    if not re.fullmatch(r"[^._/\\:][^/\\:]*", name):
-        raise InvalidInputError(
-            f"A model name must not start with '.' or '_' or hold '/', '\\' or ':', got {name!r}"
-        )
-    return name
+_MAX_FILE_NAME_BYTES = 255
 
 
 def read_metric_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, content)`` of the metrics files in ``folder``; empty if it does not exist."""
-    if not Location(spark, folder).exists():
-        return small_table(spark, [], "file_name string, content string")
-    files = spark.read.text(literal_path(folder), wholetext=True, pathGlobFilter=f"*{METRICS_SUFFIX}")
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return files.select(F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("content"))
+    return FileSet.find(spark, folder, METRICS_SUFFIX, recursive=False).contents().toDF("file_name", "content")
 
 
 def saved_metrics(files: DataFrame, model_names: Collection[str] | None = None) -> DataFrame:
@@ -114,9 +101,18 @@ def metric_entries(counts: DataFrame, classes: Sequence[str]) -> Iterator[tuple[
         yield name, [_entry(row) for split in HELD_OUT_SPLITS for row in rows if row.split == split]
 
 
-def write_metric_file(spark: SparkSession, folder: str, model_name: str, entries: list[dict]) -> None:
-    """Write a model's metrics file in place of an earlier one. Other files stay as they are."""
-    write_json(spark, f"{folder}/{require_model_name(model_name)}{METRICS_SUFFIX}", entries)
+def write_metric_files(spark: SparkSession, folder: str, entries_by_model: Mapping[str, list[dict]]) -> None:
+    """Write each model's metrics file in place of an earlier one. Other files stay as they are.
+
+    If one of the names cannot be that of a file in the folder, nothing is written.
+    """
+    contents = {name + METRICS_SUFFIX: entries for name, entries in entries_by_model.items()}
+    for name in contents:
+        if "/" in name or "\0" in name or len(name.encode()) > _MAX_FILE_NAME_BYTES:
+            raise InvalidInputError(f"No metrics were written, because {name!r} cannot be a file name")
+    target = Folder.at(spark, folder)
+    for name, entries in contents.items():
+        target.write(name, [json.dumps(entries, indent=2).encode(), b"\n"])
 
 
 def _entry(row: Row) -> dict:

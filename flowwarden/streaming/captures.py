@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,33 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 from flowwarden.operators.labels import class_counts
 from flowwarden.operators.sampling import class_targets
 from flowwarden.session import checkpointed
-from flowwarden.sources.captures import FILE_SEARCH, Captures
-from flowwarden.storage import literal_path
-from flowwarden.streaming.runtime import ANY_FILE_AGE, StreamJob
+from flowwarden.sources.captures import CAPTURE_SUFFIX, Captures
+from flowwarden.sources.files import FileSet
+from flowwarden.storage import Version
+from flowwarden.streaming.runtime import SNAPSHOT_TABLE, StreamJob
 
 TARGETS_TABLE = "targets"
+COUNTED_FILES_TABLE = "files"
 _TARGETS_SCHEMA = "label string, raw_rows bigint, cap bigint, target_rows bigint, keep_fraction double"
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def track_capture_targets(
-    folder: str, job: StreamJob, cap: int | None = None, max_files_per_batch: int = 10_000
-) -> StreamingQuery:
+def track_capture_targets(folder: str, job: StreamJob, cap: int | None = None) -> StreamingQuery:
     """Keep each label's row count and sampling target in ``targets``, reading every file once.
 
-    Files must appear whole, for example by being renamed into place. The stream carries only their
-    names, so that each can be read by its own header and a large one by many tasks.
+    Files must appear whole, for example by being renamed into place. Spark's file stream would skip
+    some names, so each batch lists the folder itself. The files counted so far are published in one
+    step with the targets, which makes a replayed batch harmless.
     """
-    spark = job.spark
-    listing = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    listing = listing.options(**FILE_SEARCH, **ANY_FILE_AGE, maxFilesPerTrigger=max_files_per_batch)
-
-    def add_files(new_files: DataFrame, targets: DataFrame) -> DataFrame:
-        paths = [file.path for file in new_files.collect()]
-        arrived = class_counts(Captures.from_paths(spark, paths, folder).flows(features=()))
-        counts = arrived.union(targets.select("label", "raw_rows"))
-        totals = counts.groupBy("label").agg(F.sum("n_rows").alias("n_rows"))
-        return class_targets(checkpointed(totals), cap)
-
-    new_files = listing.load(literal_path(folder)).select("path")
-    return job.fold(TARGETS_TABLE, _TARGETS_SCHEMA, new_files, add_files)
+
+    def add_new_files(last: Version | None) -> dict[str, DataFrame]:
+        files = FileSet.find(job.spark, folder, CAPTURE_SUFFIX)
+        counted = last.table(COUNTED_FILES_TABLE) if last else files.listing.limit(0)
+        new_files = files.listing.join(counted, "file_path", "left_anti")
+        if new_files.isEmpty():
+            return {}
+        captures = Captures.from_files(replace(files, listing=checkpointed(new_files)))
+        earlier = job.current(TARGETS_TABLE).select("label", "raw_rows")
+        counts = class_counts(captures.flows(features=())).union(earlier)
+        totals = checkpointed(counts.groupBy("label").agg(F.sum("n_rows").alias("n_rows")))
+        return {SNAPSHOT_TABLE: class_targets(totals, cap), COUNTED_FILES_TABLE: counted.union(new_files)}
+
+    return job.poll(TARGETS_TABLE, _TARGETS_SCHEMA, add_new_files)

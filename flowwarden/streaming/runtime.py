@@ -6,7 +6,7 @@ A job owns one folder. Each of its tables is a subfolder, with a checkpoint in `
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from flowwarden.errors import MissingInputError
 from flowwarden.operators.reshape import small_table
-from flowwarden.storage import Draft, Location, Output, literal_path, read_json, write_json
+from flowwarden.storage import Draft, Location, Output, Version, literal_path, read_json, write_json
 
 SNAPSHOT_TABLE = "rows"
 # By default Spark ignores a file that is a week older than the newest, as a back-filled one may be.
@@ -82,7 +82,7 @@ class StreamJob:
         self._declare(table, present(self._empty(totals.schema)).schema)
         snapshots = _Snapshots(self.output(table))
         writer = totals.writeStream.outputMode("complete").foreachBatch(
-            lambda state, batch_id: snapshots.publish(present(state), batch_id)
+            lambda state, batch_id: snapshots.publish({SNAPSHOT_TABLE: present(state)}, batch_id)
         )
         # A stream keeps the number of shuffle partitions it first starts with, and commits a state
         # store for each in every batch. State that is published whole needs only a few.
@@ -93,25 +93,23 @@ class StreamJob:
         finally:
             self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
-    def fold(
-        self,
-        table: str,
-        schema: str,
-        arrivals: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    def poll(
+        self, table: str, schema: str, update: Callable[[Version | None], Mapping[str, DataFrame]]
     ) -> StreamingQuery:
-        """After every batch, publish ``merge`` of the new rows and the table as it stands.
+        """At every trigger, publish the tables that ``update`` makes of the last snapshot, if any.
 
-        A batch that is replayed after a stop is recognised by its number and not merged again.
+        ``update`` looks for new input itself, and its snapshot must record what it has taken in.
         """
         self._declare(table, StructType.fromDDL(schema))
-        snapshots = _Snapshots(self.output(table))
+        output = self.output(table)
+        snapshots = _Snapshots(output)
 
-        def merge_once(batch: DataFrame, batch_id: int) -> None:
-            if not snapshots.covers(batch_id):
-                snapshots.publish(merge(batch, self.current(table)), batch_id)
+        def look(_: DataFrame, batch_id: int) -> None:
+            if tables := update(output.latest()):
+                snapshots.publish(tables, batch_id)
 
-        return self._start(table, arrivals.writeStream.foreachBatch(merge_once))
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self._start(table, ticks.writeStream.foreachBatch(look))
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
@@ -163,13 +161,10 @@ class _Snapshots:
         self._output = output
         self._written: deque[Draft] = deque()
 
-    def covers(self, batch_id: int) -> bool:
-        latest = self._output.latest()
-        return latest is not None and latest.manifest["batch_id"] >= batch_id
-
-    def publish(self, rows: DataFrame, batch_id: int) -> None:
+    def publish(self, tables: Mapping[str, DataFrame], batch_id: int) -> None:
         draft = self._output.draft()
-        draft.write_table(SNAPSHOT_TABLE, rows)
+        for name, rows in tables.items():
+            draft.write_table(name, rows)
         draft.publish({"batch_id": batch_id})
         self._written.append(draft)
         if len(self._written) > _SNAPSHOTS_KEPT:

@@ -1,6 +1,7 @@
 """Reading raw CSV exports, and the sample drawn from them."""
 
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -9,10 +10,11 @@ from flowwarden.errors import InvalidInputError, MissingInputError
 from flowwarden.operators.reshape import small_table
 from flowwarden.plans import sample
 from flowwarden.schema import SAMPLE_COLUMNS
-from flowwarden.sources.captures import Captures, header_report
+from flowwarden.session import materialized
+from flowwarden.sources.captures import Captures, find_capture_files, header_report
 from flowwarden.storage import Output
 from tests import plain
-from tests.support import assert_rows, rows_of, write_files
+from tests.support import assert_rows, physical_plan, rows_of, write_files
 
 # Made-up exports, deliberately untidy.
 FILES = {
@@ -51,14 +53,39 @@ def test_each_file_is_read_by_its_own_header(spark, lines, tmp_path, caplog):
     assert_rows(Captures.from_lines(lines).flows(), expected)
 
 
-def test_a_file_split_between_tasks_loses_only_its_header(spark, tmp_path):
-    folder = write_files(tmp_path, {"big.csv": ["label,rate", *(f"XSS,{n}" for n in range(3000))]})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        flows = Captures.from_folder(spark, folder).flows(["rate"])
-        assert_rows(flows, [("big.csv", float(n), "XSS") for n in range(3000)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.mark.parametrize(("line_end", "range_bytes"), [("\n", 4096), ("\r\n", 7), ("\r", 10)])
+def test_a_file_split_between_tasks_loses_only_its_header(spark, tmp_path, line_end, range_bytes):
+    (tmp_path / "big.csv").write_bytes(line_end.join(["label,rate", *(f"XSS,{n}" for n in range(3000))]).encode())
+    (tmp_path / "empty.csv").touch()
+    flows = Captures.from_files(find_capture_files(spark, str(tmp_path)), range_bytes).flows(["rate"])
+    assert_rows(flows, [("big.csv", float(n), "XSS") for n in range(3000)])
+
+
+def test_no_name_hides_a_file(spark, tmp_path):
+    names = ["a.csv", "_b.csv", "_old/c.csv", ".d.csv", "cap 12:30.csv"]
+    flows = Captures.from_folder(spark, write_files(tmp_path, dict.fromkeys(names, ["label", "XSS"]))).flows([])
+    assert_rows(flows, [(name, "XSS") for name in names])
+    rows = [(name, 1, "label") for name in names]
+    report = header_report(small_table(spark, rows, "file_path string, line_no bigint, line_text string"))
+    assert rows_of(report.where("is_read").select("file_path")) == rows_of(flows.select("file_path"))
+
+
+def test_only_chosen_rows_are_stored_in_full_and_the_manifest_has_every_class(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def watched(frame, purpose):
+        table = materialized(frame, purpose)
+        stored.append((len(table.columns), table.count(), physical_plan(frame)))
+        return table
+
+    monkeypatch.setattr(sample, "materialized", watched)
+    lines = ["label,rate", *(f"class {n},1" for n in range(10_000)), *(f"XSS,{n}" for n in range(20_000))]
+    folder = write_files(tmp_path / "raw", {"a.csv": lines})
+    manifest = sample.build_sample(folder, Output(spark, f"{tmp_path}/out"), cap=5).manifest
+    assert len(manifest["class_distribution_raw"]) == len(manifest["class_targets"]) == 10_001
+    assert manifest["class_distribution_final"]["XSS"] == 5
+    assert [(width, n_rows) for width, n_rows, _ in stored] == [(3, 30_000), (4, 10_005), (50, 10_005)]
+    assert not any(re.search(r"hashpartitioning\([^)]*rate", plan) for *_, plan in stored)
 
 
 def test_the_header_report_covers_every_file(lines):

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from flowwarden.errors import InvalidInputError, MissingInputError
+from flowwarden.models.store import require_model_name
 from flowwarden.operators.reshape import small_table
 from flowwarden.plans.scoring import refresh_metrics
 from flowwarden.queries import evaluation
@@ -119,7 +120,21 @@ def test_refreshing_replaces_only_the_files_of_logged_models(spark, tmp_path):
     assert contents == {k: v for k, v in METRIC_FILES.items() if k != "twice_metrics.json"}
 
 
+def test_any_file_name_is_read_and_a_refresh_never_half_finishes(spark, tmp_path):
+    def log(*names):
+        rows = [(name, "val", "a", [("a", 1.0)]) for name in names]
+        schema = "model_name string, split string, label string, probs array<struct<label:string,p:double>>"
+        return small_table(spark, rows, schema)
+
+    folder = write_files(tmp_path, {name: ['{"split": "val"}'] for name in ("_b_metrics.json", ".c_metrics.json")})
+    with pytest.raises(InvalidInputError, match="m/n"):
+        refresh_metrics(log("a", "m/n", "z"), folder)
+    assert len(list(tmp_path.iterdir())) == 2
+    refreshed = refresh_metrics(log("forest:v8", "_b"), folder).select("model_name", "refreshed")
+    assert_rows(refreshed, [("forest:v8", True), ("_b", True), (".c", False)])
+
+
 @pytest.mark.parametrize("name", ["", "../up", "a/b", "_hidden", "c:d"])
 def test_a_model_name_cannot_leave_its_folder_or_hide(name):
     with pytest.raises(InvalidInputError):
-        metric_files.require_model_name(name)
+        require_model_name(name)
