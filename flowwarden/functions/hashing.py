@@ -18,7 +18,7 @@ DEFAULT_SEED = 42
 
 
 def content_hash(features: Sequence[str] = FEATURES) -> Column:
-    """A 64-bit hash of the feature values, in which null equals NaN and 0 equals -0."""
+    """A 64-bit hash of the feature values in this order, in which null equals NaN and 0 equals -0."""
     # The hash function skips nulls, which would make (null, 1) and (1, null) collide.
     values = ", ".join(f"coalesce({sql_name(name)}, double('nan'))" for name in features)
     return F.expr(f"xxhash64({values})")

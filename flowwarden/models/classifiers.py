@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowwarden.errors import InvalidInputError
 from flowwarden.functions.literals import double_array, string_array
 from flowwarden.functions.scores import first_largest_index
-from flowwarden.models.learners import STAGE_PROBABILITIES, Learner, StageModels, measure_targets
+from flowwarden.models.learners import STAGE_PROBABILITIES, Learner, Route, StageModels, measure_targets
 from flowwarden.operators import decisions, diagnostics
 from flowwarden.operators.decisions import GATE_THRESHOLD
 from flowwarden.operators.labels import FAMILY_STAGE, GATE_STAGE, stage_targets
@@ -49,9 +49,9 @@ class Stages:
         models = learner.fit(train, learnable, features) if learnable else None
         return cls({stage: target.classes for stage, target in targets.items()}, models)
 
-    def score(self, flows: DataFrame) -> DataFrame:
-        """Run every stage on every row."""
-        return flows if self.models is None else self.models.with_probabilities(flows)
+    def score(self, flows: DataFrame, route: Route | None = None) -> DataFrame:
+        """Run every stage on every row, except where ``route`` spares it."""
+        return flows if self.models is None else self.models.with_probabilities(flows, route)
 
     def probabilities(self, stage: str) -> Column:
         """The probabilities of the stage's classes, in code-point order."""
@@ -192,7 +192,7 @@ class StagedClassifier(Classifier):
     def classes(self) -> list[str]:
         return [BENIGN, *(label for labels in self.families.values() for label in labels)]
 
-    def with_stage_scores(self, flows: DataFrame) -> DataFrame:
+    def with_stage_scores(self, flows: DataFrame, route: Route | None = None) -> DataFrame:
         """Add ``p_attack`` and ``families``, the input of the hierarchy's decision rules."""
         stages = self.stages
         names = stages.classes[FAMILY_STAGE]
@@ -202,11 +202,16 @@ class StagedClassifier(Classifier):
             "p_attack": stages.probability(GATE_STAGE, ATTACK),
             "families": families.cast(f"array<struct<family: string, p: double, classes: {_ENTRIES}>>"),
         }
-        return stages.score(flows).withColumns(scores).drop(STAGE_PROBABILITIES)
+        return stages.score(flows, route).withColumns(scores).drop(STAGE_PROBABILITIES)
 
     def predict(self, flows: DataFrame) -> DataFrame:
-        """Add the stage scores and the routed ``is_attack``, ``family`` and ``prediction``."""
-        return decisions.with_routed_prediction(self.with_stage_scores(flows), self.threshold)
+        """Add the stage scores and the routed ``is_attack``, ``family`` and ``prediction``.
+
+        Of the families' own stages, only the one that a row reaches is run. The family stage runs for
+        every row, because its report also covers the attacks that the gate has missed.
+        """
+        route = Route(self.stages.classes[FAMILY_STAGE], FAMILY_STAGE, (GATE_STAGE, ATTACK, self.threshold))
+        return decisions.with_routed_prediction(self.with_stage_scores(flows, route), self.threshold)
 
     def validation_reports(self, predicted: DataFrame) -> dict[str, DataFrame]:
         """The quality of the gate and of the family stage, each on its own."""

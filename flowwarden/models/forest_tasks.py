@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+import pyarrow.parquet as pq
+from pyspark import Broadcast
 
 from flowwarden.models.gini import Histogram, Runs, SplitRules, best_splits, count_cells
 from flowwarden.models.trees import Tree, bootstrap_draws, candidate_bins, grow_branch
-
-# This code travels inside the tasks, so executors do not need the package installed.
-for _name in (Runs.__module__, Tree.__module__, __name__):
-    cloudpickle.register_pickle_by_value(sys.modules[_name])
+from flowwarden.sources.files import Folder
 
 # The ``node`` under which a tree's crown is stored. Its branches are stored under their end nodes.
 CROWN = -1
@@ -29,10 +27,10 @@ SPLIT_SCHEMA = (
 TRAINING_BLOCK_SCHEMA = (
     "tree_no bigint, node bigint, node_key bigint, bins binary, classes binary, draws binary"
 )
-SCORING_BLOCK_SCHEMA = "tree_no bigint, node bigint, n_rows bigint, bins binary, row_ids binary"
-VOTE_SCHEMA = "row_id bigint, class_no bigint, votes bigint"
+BUNDLE_BLOCK_SCHEMA = "bundle_no bigint, row_keys binary, bins binary, codes binary"
 
 _CHUNK_ROWS = 250_000
+_PARTS_PER_READ = 16
 
 
 class TreePlan(NamedTuple):
@@ -43,6 +41,31 @@ class TreePlan(NamedTuple):
     key: int
 
 
+class RoutePlan(NamedTuple):
+    """A route in numbers. A row runs the i-th of the alternative ``stages`` if its choice is i.
+
+    The choice is given, or is the best of the ``chooser`` classes. With a ``gate``, the share of
+    ``gate_class`` among those classes must also reach ``threshold``.
+    """
+
+    stages: Sequence[int] = ()
+    chooser: slice | None = None
+    gate: slice | None = None
+    gate_class: int = 0
+    threshold: float = 0.0
+
+    def rows_for(self, stage_no: int, votes: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """The rows that reach a stage, given the votes of the earlier stages."""
+        if stage_no not in self.stages:
+            return np.arange(len(votes))
+        choices = choices if self.chooser is None else votes[:, self.chooser].argmax(axis=1)
+        reaches = choices == self.stages.index(stage_no)
+        if self.gate is not None:
+            gate_votes = votes[:, self.gate]
+            reaches &= gate_votes[:, self.gate_class] / np.maximum(gate_votes.sum(axis=1), 1) >= self.threshold
+        return np.flatnonzero(reaches)
+
+
 def bin_features(values: pa.Array, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """A column of feature arrays as a matrix of bin numbers."""
     matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), len(edges))
@@ -125,20 +148,84 @@ def build_branch(blocks: pa.Table, plans: Sequence[TreePlan], rules: Sequence[Sp
     return pa.table(_batch(PART_SCHEMA, zip(part)))
 
 
-def count_votes(
-    bins: np.ndarray,
-    row_keys: np.ndarray | None,
+def copy_rows_to_bundles(
+    batches: Iterable[pa.RecordBatch], stage_nos: Sequence[int], n_bundles: int
+) -> Iterator[pa.RecordBatch]:
+    """A partition's rows of the given stages, in one block for each bundle of trees."""
+    for chunk in _training_chunks(batches):
+        rows = np.flatnonzero((chunk.codes[stage_nos] >= 0).any(axis=0))
+        content = chunk.row_keys[rows].tobytes(), _pack(chunk.bins, rows), chunk.codes[:, rows].T.tobytes()
+        for bundle_no in range(n_bundles if len(rows) else 0):
+            yield _batch(BUNDLE_BLOCK_SCHEMA, zip((bundle_no, *content)))
+
+
+def build_bundle(
+    batches: Iterable[pa.RecordBatch],
+    bundles: Sequence[Sequence[int]],
+    plans: Sequence[TreePlan],
+    rules: Sequence[SplitRules],
+) -> Iterator[pa.RecordBatch]:
+    """The whole trees of the bundle whose blocks these are. Bootstraps are drawn here, from the row keys."""
+    if not (batches := list(batches)):
+        return
+    blocks = pa.Table.from_batches(batches)
+    row_keys = _joined(blocks["row_keys"], np.int64)
+    codes = _joined(blocks["codes"], np.int16).reshape(len(row_keys), -1).T.copy()
+    chunk = _TrainingChunk(row_keys, _unpack(blocks["bins"], rules[0].n_features), codes)
+    for tree_no in bundles[blocks["bundle_no"][0].as_py()]:
+        plan = plans[tree_no]
+        rows, classes, draws = chunk.bootstrap(plan)
+        if len(rows):
+            tree = grow_branch(rules[plan.stage_no], plan.key, chunk.bins.take(rows, axis=0), classes, draws)
+            yield _batch(PART_SCHEMA, zip((tree_no, 0, tree.snapshot().to_bytes(), tree.gains.tolist())))
+
+
+def read_parts(folder: Folder, names: Sequence[str]) -> Iterator[tuple[int, int, bytes]]:
+    """The ``(tree_no, node, part)`` rows of Parquet files, of which only a few are in memory at a time."""
+    files, root = folder.locate()
+    for name in names:
+        with files.open_input_file(f"{root}/{name}") as source:
+            table = pq.ParquetFile(source, buffer_size=2**20)
+            for batch in table.iter_batches(_PARTS_PER_READ, use_threads=False):
+                yield from zip(*(batch[column].to_pylist() for column in ("tree_no", "node", "part")))
+
+
+def score_rows(
+    batches: Iterable[pa.StructArray],
+    parts: Callable[[], Iterable[tuple[int, int, bytes]]],
+    edges: Sequence[Sequence[float]],
     plans: Sequence[TreePlan],
-    whole_trees: Mapping[int, bytes],
-    n_classes: int,
-) -> np.ndarray:
-    """Every row's votes per class. With ``row_keys``, trees that learned from a row abstain."""
-    totals = np.zeros(len(bins) * n_classes)
-    for tree_no, tree in whole_trees.items():
-        voters = _voting_rows(len(bins), row_keys, plans[tree_no])
-        rows, classes, votes = Tree.from_bytes(tree).cast_votes(bins, voters)
-        np.add.at(totals, rows * n_classes + plans[tree_no].first_class + classes, votes.astype(float))
-    return totals.reshape(len(bins), n_classes)
+    stage_sizes: Sequence[int],
+    route: RoutePlan,
+    chunk_rows: int,
+) -> Iterator[pa.Array]:
+    """Probabilities for rows of ``values`` and ``choice``. With a ``row_key``, a row's own trees abstain.
+
+    A chunk of rows keeps one running array of votes while the parts pass by, each crown before its branches.
+    """
+    for table in _chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_rows):
+        bins = np.concatenate([bin_features(values, edges) for values in table["values"].chunks])
+        row_keys = table["row_key"].to_numpy() if "row_key" in table.column_names else None
+        totals = np.zeros((len(bins), sum(stage_sizes)))
+        for stage_no, stage_parts in groupby(parts(), key=lambda part: plans[part[0]].stage_no):
+            rows = route.rows_for(stage_no, totals, table["choice"].to_numpy())
+            for tree_no, tree_parts in groupby(stage_parts if len(rows) else (), key=lambda part: part[0]):
+                plan = plans[tree_no]
+                voters = rows if row_keys is None else rows[bootstrap_draws(row_keys[rows], plan.key) == 0]
+                for voted, classes, votes in _votes_of_tree(tree_parts, bins, voters):
+                    cells = voted * totals.shape[1] + plan.first_class + classes
+                    np.add.at(totals.ravel(), cells, votes.astype(float))
+        yield vote_shares(totals, stage_sizes)
+
+
+def _votes_of_tree(parts: Iterator[tuple], bins: np.ndarray, rows: np.ndarray) -> Iterator[tuple]:
+    crown = Tree.from_bytes(next(parts)[2])
+    yield crown.cast_votes(bins, rows)
+    arrivals = None
+    for _, node, branch in parts if len(rows) else ():
+        arrivals = arrivals or dict(_group(crown.end_nodes(bins, rows)))
+        if node in arrivals:
+            yield Tree.from_bytes(branch).cast_votes(bins, rows[arrivals[node]])
 
 
 def vote_shares(votes: np.ndarray, stage_sizes: Sequence[int]) -> pa.Array:
@@ -149,38 +236,6 @@ def vote_shares(votes: np.ndarray, stage_sizes: Sequence[int]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, shares.ravel())
 
 
-def route_scored_rows(
-    batches: Iterable[pa.RecordBatch], plans: Sequence[TreePlan], crowns: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """A partition's rows, in one block for each tree part that holds their leaf."""
-    for table in _chunks(batches):
-        bins, row_ids = _bin_matrix(table), table["row_id"].to_numpy()
-        row_keys = table["row_key"].to_numpy() if "row_key" in table.column_names else None
-        for tree_no, crown_bytes in crowns.value.items():
-            crown = Tree.from_bytes(crown_bytes)
-            rows = _voting_rows(len(bins), row_keys, plans[tree_no])
-            ends = crown.end_nodes(bins, rows)
-            blocks = [
-                (tree_no, node, len(at), _pack(bins, rows[at]), row_ids[rows[at]].tobytes())
-                for node, at in _group(np.where(crown.awaits_branch(ends), ends, CROWN))
-            ]
-            if blocks:
-                yield _batch(SCORING_BLOCK_SCHEMA, zip(*blocks))
-
-
-def vote_in_part(blocks: pa.Table, part: pa.Table, plans: Sequence[TreePlan]) -> pa.Table:
-    """The votes of one tree part for the blocks that reached it."""
-    if not len(blocks):
-        return pa.table(_batch(VOTE_SCHEMA, np.zeros((3, 0), np.int64)))
-    row_ids = _joined(blocks["row_ids"], np.int64)
-    n_features = len(blocks["bins"][0].as_buffer()) // blocks["n_rows"][0].as_py()
-    rows, classes, votes = Tree.from_bytes(part["part"][0].as_py()).cast_votes(
-        _unpack(blocks["bins"], n_features), np.arange(len(row_ids))
-    )
-    class_no = classes.astype(np.int64) + plans[part["tree_no"][0].as_py()].first_class
-    return pa.table(_batch(VOTE_SCHEMA, [row_ids[rows], class_no, votes.astype(np.int64)]))
-
-
 class _TrainingChunk(NamedTuple):
     row_keys: np.ndarray
     bins: np.ndarray
@@ -203,25 +258,19 @@ def _training_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[_TrainingChu
         yield _TrainingChunk(table["row_key"].to_numpy(), _bin_matrix(table), by_stage)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Spark's small batches gathered into larger ones, which aggregate better before a shuffle."""
+def _chunks(batches: Iterable[pa.RecordBatch], chunk_rows: int = _CHUNK_ROWS) -> Iterator[pa.Table]:
+    """Spark's small batches gathered into larger ones, over which the work per tree is spread."""
     pending, n_rows = [], 0
     for batch in batches:
         pending.append(batch)
         n_rows += len(batch)
-        if n_rows >= _CHUNK_ROWS:
+        if n_rows >= chunk_rows:
             yield pa.Table.from_batches(pending)
             pending, n_rows = [], 0
     if n_rows:
         yield pa.Table.from_batches(pending)
 
 
-def _voting_rows(n_rows: int, row_keys: np.ndarray | None, plan: TreePlan) -> np.ndarray:
-    if row_keys is None:
-        return np.arange(n_rows)
-    return np.flatnonzero(bootstrap_draws(row_keys, plan.key) == 0)
-
-
 def _group(keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     """Each distinct key with the positions that hold it."""
     order = np.argsort(keys)

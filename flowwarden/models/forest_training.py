@@ -12,6 +12,9 @@ Ensembles with MapReduce" (VLDB 2009), and grows each tree in two parts:
    branch to its leaves. A crown node that cannot be split becomes a leaf, so no task ever gets more
    than ``branch_rows`` rows, however skewed the data.
 
+A stage whose rows all fit one task needs no crown. Its rows are sent once to each *bundle* of trees
+instead of once to each tree, and the task draws the bootstraps itself.
+
 Branches are written straight to a table. Bootstraps and candidate features come from hashes, so a
 retried task repeats its work exactly and row order has no effect on the model.
 """
@@ -19,17 +22,20 @@ retried task repeats its work exactly and row order has no effect on the model.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.errors import InvalidInputError
 from flowwarden.functions.hashing import DEFAULT_SEED
 from flowwarden.models.forest_tasks import (
+    BUNDLE_BLOCK_SCHEMA,
     CELL_SCHEMA,
     CROWN,
     PART_SCHEMA,
@@ -37,7 +43,9 @@ from flowwarden.models.forest_tasks import (
     TRAINING_BLOCK_SCHEMA,
     TreePlan,
     build_branch,
+    build_bundle,
     choose_split,
+    copy_rows_to_bundles,
     route_training_rows,
     tally_open_nodes,
 )
@@ -47,11 +55,15 @@ from flowwarden.models.learners import Target, require_training_rows
 from flowwarden.models.trees import GrowingTree
 from flowwarden.operators.distributions import Bins, feature_distributions
 from flowwarden.operators.reshape import small_table
-from flowwarden.session import cached, scratch_folder, spread
+from flowwarden.session import cached, scratch_folder, ship_package, spread
 
 # Trees are grown in waves, which bounds the crowns held in memory and the size of each shuffle.
 _BRANCHES_PER_WAVE = 200_000
+_SHUFFLE_BYTES_PER_WAVE = 64 * 2**30
+_MAX_CROWN_BYTES = 256 * 2**20
 _BRANCHES_PER_TASK = 20
+_STAGES_PER_BUNDLE = 10
+_MAX_BUNDLES = 32
 
 
 @dataclass(frozen=True)
@@ -59,18 +71,22 @@ class RandomForest:
     """Fully grown Gini trees on bootstrap samples, with balanced class weights.
 
     Each split considers ``candidate_features`` random features: by default the square root of their
-    number, rounded down. ``branch_rows`` decides only where the work is done, not what is learned.
+    number, rounded down. Splits lie between the at most ``max_bins`` bins (2 to 256) of each feature.
+    ``branch_rows`` decides only where the work is done, not what is learned.
     """
 
     n_trees: int = 200
     candidate_features: int | None = None
     min_leaf_rows: int = 5
     seed: int = DEFAULT_SEED
+    max_bins: int = MAX_BINS
     branch_rows: int = 100_000
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.min_leaf_rows, self.branch_rows, self.candidate_features or 1) < 1:
             raise InvalidInputError(f"Forest sizes must be positive: {self}")
+        if not 2 <= self.max_bins <= MAX_BINS:
+            raise InvalidInputError(f"A feature can have 2 to {MAX_BINS} bins, not {self.max_bins}")
 
     def settings(self) -> dict:
         """The hyperparameters."""
@@ -80,8 +96,9 @@ class RandomForest:
         """Grow one forest per target. The forests share every scan of ``train``."""
         require_training_rows(targets)
         spark = train.sparkSession
+        ship_package(spark)
         with feature_distributions(train, features) as distributions:
-            bins = distributions.bins(MAX_BINS)
+            bins = distributions.bins(self.max_bins)
         edges = [feature.edges for feature in bins]
         classes = {stage: target.classes for stage, target in targets.items()}
         layout = ForestLayout(list(features), edges, classes, self.n_trees, self.seed)
@@ -94,7 +111,7 @@ class RandomForest:
         with cached(binned) as rows:
             job = _GrowthJob(rows, layout.tree_plans(), rules, sizes, self.branch_rows)
             for wave in job.waves():
-                job.grow(wave).write.mode("append").parquet(path)
+                job.grow(wave, path)
         return Forests(layout, spark.read.schema(PART_SCHEMA).parquet(path))
 
     def _split_rules(self, bins: Sequence[Bins], targets: Iterable[Target]) -> list[SplitRules]:
@@ -123,47 +140,61 @@ class _GrowthJob:
         self.tree_rows = [stage_rows[plan.stage_no] for plan in plans]
         self.context = rows.sparkSession.sparkContext
 
-    def waves(self) -> list[range]:
-        """The tree numbers of each wave."""
-        per_wave = max(1, _BRANCHES_PER_WAVE * self.branch_rows // max(self.tree_rows))
-        numbers = range(len(self.plans))
-        return [numbers[first : first + per_wave] for first in numbers[::per_wave]]
-
-    def grow(self, wave: range) -> DataFrame:
-        """The crowns and branches of the wave's trees."""
+    def waves(self) -> Iterator[list[int]]:
+        """The tree numbers of each wave. Trees that need a crown and those that do not are kept apart."""
+        small = [number for number, n_rows in enumerate(self.tree_rows) if n_rows <= self.branch_rows]
+        for _, wave in groupby(small, key=lambda number: self.plans[number].stage_no // _STAGES_PER_BUNDLE):
+            yield list(wave)
+        large = [number for number, n_rows in enumerate(self.tree_rows) if n_rows > self.branch_rows]
+        rows_per_wave = min(_BRANCHES_PER_WAVE * self.branch_rows, _SHUFFLE_BYTES_PER_WAVE // self.rules[0].n_features)
+        per_wave = max(1, rows_per_wave // max(self.tree_rows))
+        yield from (large[first : first + per_wave] for first in range(0, len(large), per_wave))
+
+    def grow(self, wave: list[int], path: str) -> None:
+        """Append the crowns and branches of the wave's trees to the table at ``path``."""
         crowns = {
-            number: GrowingTree(self.rules[plan.stage_no], plan.key, self.branch_rows)
-            for number, plan in enumerate(self.plans)
-            if number in wave
+            number: GrowingTree(self.rules[self.plans[number].stage_no], self.plans[number].key, self.branch_rows)
+            for number in wave
         }
-        growing = {n: crown for n, crown in crowns.items() if self.tree_rows[n] > self.branch_rows}
+
+        def write(branches: DataFrame) -> None:
+            crown_parts = ((n, CROWN, crown.snapshot().to_bytes(), crown.gains.tolist()) for n, crown in crowns.items())
+            crown_table = small_table(self.rows.sparkSession, crown_parts, PART_SCHEMA)
+            branches.union(crown_table.coalesce(1)).write.mode("append").parquet(path)
+
+        if self.tree_rows[wave[0]] <= self.branch_rows:
+            write(self._bundled_trees(wave))
+            return
+        growing = crowns
         while growing:
             growing = self._add_level(growing)
-        crown_parts = (
-            (number, CROWN, crown.snapshot().to_bytes(), crown.gains.tolist())
-            for number, crown in crowns.items()
-        )
-        crown_table = small_table(self.rows.sparkSession, crown_parts, PART_SCHEMA)
-        return self._branches(crowns).union(crown_table.coalesce(1))
+        with self._shared({n: (c.snapshot().to_bytes(), c.node_keys) for n, c in crowns.items()}) as shared:
+            write(self._branches(wave, shared))
+
+    @contextmanager
+    def _shared(self, crowns: Mapping[int, tuple]) -> Iterator[Broadcast]:
+        """Measure and broadcast the arrays of some crowns, and release them after the ``with`` block."""
+        n_bytes = sum(memoryview(array).nbytes for arrays in crowns.values() for array in arrays)
+        if n_bytes > _MAX_CROWN_BYTES:
+            raise InvalidInputError(f"The tree tops take {n_bytes} bytes; raise branch_rows or lower max_train_rows")
+        shared = self.context.broadcast(crowns)
+        try:
+            yield shared
+        finally:
+            shared.destroy()
 
     def _add_level(self, crowns: Mapping[int, GrowingTree]) -> dict[int, GrowingTree]:
         """Split the crowns' open nodes, and return the crowns that then have new ones."""
         plans, rules = self.plans, self.rules
-        shared = self.context.broadcast(
-            {n: (c.snapshot().to_bytes(), c.slots(), c.candidates) for n, c in crowns.items()}
-        )
-        splits = (
-            self.rows.mapInArrow(
-                lambda batches: tally_open_nodes(batches, plans, rules, shared),
-                CELL_SCHEMA,
+        with self._shared({n: (c.snapshot().to_bytes(), c.slots(), c.candidates) for n, c in crowns.items()}) as shared:
+            splits = (
+                self.rows.mapInArrow(lambda batches: tally_open_nodes(batches, plans, rules, shared), CELL_SCHEMA)
+                .groupBy("tree_no", "slot", "cell")
+                .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_draws").alias("n_draws"))
+                .groupBy("tree_no", "slot")
+                .applyInArrow(lambda cells: choose_split(cells, plans, rules), SPLIT_SCHEMA)
+                .collect()
             )
-            .groupBy("tree_no", "slot", "cell")
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_draws").alias("n_draws"))
-            .groupBy("tree_no", "slot")
-            .applyInArrow(lambda cells: choose_split(cells, plans, rules), SPLIT_SCHEMA)
-            .collect()
-        )
-        shared.destroy()
         unfinished = {}
         for number, rows in groupby(sorted(splits), key=lambda row: row.tree_no):
             _, _, *columns = zip(*rows)
@@ -172,20 +203,25 @@ class _GrowthJob:
                 unfinished[number] = crowns[number]
         return unfinished
 
-    def _branches(self, crowns: Mapping[int, GrowingTree]) -> DataFrame:
+    def _branches(self, wave: list[int], crowns: Broadcast) -> DataFrame:
         plans, rules = self.plans, self.rules
-        shared = self.context.broadcast(
-            {number: (crown.snapshot().to_bytes(), crown.node_keys) for number, crown in crowns.items()}
-        )
         # A branch costs far more time than its bytes suggest, so tasks are sized by rows instead.
-        n_branches = sum(self.tree_rows[number] for number in crowns) // self.branch_rows
+        n_branches = sum(self.tree_rows[number] for number in wave) // self.branch_rows
         n_tasks = max(4 * self.context.defaultParallelism, n_branches // _BRANCHES_PER_TASK)
         return (
-            self.rows.mapInArrow(
-                lambda batches: route_training_rows(batches, plans, shared),
-                TRAINING_BLOCK_SCHEMA,
-            )
+            self.rows.mapInArrow(lambda batches: route_training_rows(batches, plans, crowns), TRAINING_BLOCK_SCHEMA)
             .repartition(n_tasks, "tree_no", "node")
             .groupBy("tree_no", "node")
             .applyInArrow(lambda blocks: build_branch(blocks, plans, rules), PART_SCHEMA)
         )
+
+    def _bundled_trees(self, wave: list[int]) -> DataFrame:
+        plans, rules = self.plans, self.rules
+        n_bundles = min(len(wave), 2 * self.context.defaultParallelism, _MAX_BUNDLES)
+        bundles = [wave[first::n_bundles] for first in range(n_bundles)]
+        stage_nos = sorted({plans[number].stage_no for number in wave})
+        return (
+            self.rows.mapInArrow(lambda rows: copy_rows_to_bundles(rows, stage_nos, n_bundles), BUNDLE_BLOCK_SCHEMA)
+            .repartitionById(n_bundles, F.col("bundle_no").cast("int"))
+            .mapInArrow(lambda blocks: build_bundle(blocks, bundles, plans, rules), PART_SCHEMA)
+        )

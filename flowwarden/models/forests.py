@@ -1,51 +1,41 @@
 """Fitted random forests: a table of tree parts, and scoring with it.
 
-Fully grown forests grow with their training data, so their size is measured before use. Forests
-within the broadcast limit score rows in place, which also works on streams. Larger ones stay a
-table: rows pass through the broadcast crowns and are shuffled to the branches that hold their leaves.
+Rows are always scored where they are, in one narrow step that also works on streams. Fully grown
+forests grow with their training data, so their size is measured first. Those within the limit are
+broadcast. Larger ones stay in the shared folder, and each task streams their parts past a large chunk
+of its rows, so neither a forest nor even one tree has to fit in memory.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial
 from itertools import accumulate, groupby
 from typing import ClassVar
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.errors import InvalidInputError
 from flowwarden.functions.hashing import flow_identity, random_draw
 from flowwarden.functions.literals import string_array
-from flowwarden.models.forest_tasks import (
-    CROWN,
-    SCORING_BLOCK_SCHEMA,
-    VOTE_SCHEMA,
-    TreePlan,
-    as_binary,
-    bin_features,
-    count_votes,
-    route_scored_rows,
-    vote_in_part,
-    vote_shares,
-)
-from flowwarden.models.learners import STAGE_PROBABILITIES
+from flowwarden.models.forest_tasks import CROWN, RoutePlan, TreePlan, as_binary, bin_features, read_parts, score_rows
+from flowwarden.models.learners import STAGE_PROBABILITIES, Route
 from flowwarden.models.trees import Tree
-from flowwarden.operators.lookup import join_lookup
 from flowwarden.operators.reshape import computed_once, feature_array, feature_name
-from flowwarden.session import materialized
+from flowwarden.session import scratch_folder, ship_package
+from flowwarden.sources.files import FileSet
 from flowwarden.storage import Draft, Version
 
 # Every Python worker holds a copy of a broadcast forest. Raise the limit if executors have the memory.
 BROADCAST_LIMIT_SETTING = "spark.flowwarden.forest.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
-_SCORED_ROWS_PER_GROUP = 500_000
+# Rows scored per pass over the trees. Reading them from storage is worth it only for many.
+_CHUNK_ROWS_IF_BROADCAST = 10_000
+_CHUNK_ROWS_IF_STORED = 250_000
 
 
 @dataclass(frozen=True)
@@ -72,6 +62,21 @@ class ForestLayout:
             for number in range(self.n_trees)
         ]
 
+    def route_plan(self, route: Route | None) -> tuple[RoutePlan, Column]:
+        """A route in the numbers that tasks use, and the column of given choices. Absent stages cut nothing."""
+        starts = accumulate(self.stage_sizes, initial=0)
+        spans = {stage: slice(at, at + size) for stage, at, size in zip(self.classes, starts, self.stage_sizes)}
+        if route is None or (isinstance(route.chooser, str) and route.chooser not in spans):
+            return RoutePlan(), F.lit(0)
+        numbers = {stage: number for number, stage in enumerate(self.classes)}
+        plan = RoutePlan([numbers.get(stage, -1) for stage in route.alternatives])
+        if route.gate and route.gate[0] in spans:
+            stage, label, threshold = route.gate
+            plan = plan._replace(gate=spans[stage], gate_class=self.classes[stage].index(label), threshold=threshold)
+        if isinstance(route.chooser, str):
+            return plan._replace(chooser=spans[route.chooser]), F.lit(0)
+        return plan, F.coalesce(F.array_position(string_array(route.alternatives), route.chooser), F.lit(0)) - 1
+
     def row_key(self, train: DataFrame) -> Column:
         """The key from which each tree derives how often its bootstrap holds a training row."""
         identity = flow_identity(train, self.features)
@@ -102,16 +107,16 @@ class Forests:
         """The classes of each stage."""
         return self.layout.classes
 
-    def with_probabilities(self, flows: DataFrame) -> DataFrame:
+    def with_probabilities(self, flows: DataFrame, route: Route | None = None) -> DataFrame:
         """Add ``stage_probabilities``: the mean class shares of the leaves that a row reaches."""
-        return self._score(flows, [])
+        return self._score(flows, [], route)
 
-    def with_out_of_bag_probabilities(self, train: DataFrame) -> DataFrame:
+    def with_out_of_bag_probabilities(self, train: DataFrame, route: Route | None = None) -> DataFrame:
         """The same for training rows, over only the trees whose bootstrap left the row out.
 
         A stage's probabilities are all 0 if it has no such tree.
         """
-        return self._score(train, [self.layout.row_key(train)])
+        return self._score(train, [self.layout.row_key(train)], route)
 
     def feature_importances(self) -> DataFrame:
         """Each feature's share of a tree's Gini decrease, averaged over the trees that split."""
@@ -143,77 +148,26 @@ class Forests:
         """Restore saved forests."""
         return cls(ForestLayout(**saved), version.table("trees"))
 
-    def _score(self, flows: DataFrame, row_key: list[Column]) -> DataFrame:
-        if self._n_bytes <= self._broadcast_limit():
-            return self._score_in_place(flows, row_key)
-        if flows.isStreaming:
-            raise InvalidInputError(
-                f"Scoring a stream needs the forest's {self._n_bytes} bytes in every worker; "
-                f"raise {BROADCAST_LIMIT_SETTING} or serve a smaller model"
-            )
-        return self._score_by_shuffle(flows, row_key)
-
-    def _score_in_place(self, flows: DataFrame, row_key: list[Column]) -> DataFrame:
-        edges, sizes, plans = self.layout.bin_edges, self.layout.stage_sizes, self.layout.tree_plans()
-        whole_trees = self._whole_trees
-
-        @F.arrow_udf("array<double>")
-        def forest_probabilities(values: pa.Array, *keys: pa.Array) -> pa.Array:
-            bins, row_keys = bin_features(values, edges), keys[0].to_numpy() if keys else None
-            votes = count_votes(bins, row_keys, plans, whole_trees.value, sum(sizes))
-            return vote_shares(votes, sizes)
-
-        probabilities = forest_probabilities(feature_array(self.layout.features), *row_key)
-        return flows.withColumn(STAGE_PROBABILITIES, computed_once(probabilities))
-
-    def _score_by_shuffle(self, flows: DataFrame, row_key: list[Column]) -> DataFrame:
-        plans = self.layout.tree_plans()
-        numbered = materialized(flows.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-        binned = numbered.select("row_id", self.layout.bins(), *row_key)
-
-        def routed(crowns: Broadcast) -> DataFrame:
-            return binned.mapInArrow(
-                lambda batches: route_scored_rows(batches, plans, crowns),
-                SCORING_BLOCK_SCHEMA,
-            )
-
-        # A part that draws very many rows is copied to as many groups as it needs.
-        part_id = F.shiftleft("tree_no", 32) + F.col("node")
-        blocks = reduce(DataFrame.union, map(routed, self._crown_batches()))
-        blocks = materialized(blocks.withColumn("part_id", part_id), "blocks")
-        copies = blocks.groupBy("part_id").agg(
-            F.ceil(F.sum("n_rows") / _SCORED_ROWS_PER_GROUP).alias("copies")
-        )
-        block_groups = (
-            join_lookup(blocks, copies, "part_id")
-            .withColumn("copy_no", F.pmod(F.xxhash64("row_ids"), F.col("copies")))
-            .groupBy("part_id", "copy_no")
-        )
-        part_groups = (
-            join_lookup(self.parts.select("tree_no", "part", part_id.alias("part_id")), copies, "part_id")
-            .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            .groupBy("part_id", "copy_no")
-        )
-        votes = (
-            block_groups.cogroup(part_groups)
-            .applyInArrow(lambda rows, part: vote_in_part(rows, part, plans), VOTE_SCHEMA)
-            .groupBy("row_id", "class_no")
-            .agg(F.sum("votes").alias("votes"))
-            .groupBy("row_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("class_no", "votes"))).alias("_votes"))
-        )
-        return numbered.join(votes, "row_id", "left").select(
-            *flows.columns, self._shares_of_votes().alias(STAGE_PROBABILITIES)
+    def _score(self, flows: DataFrame, row_key: list[Column], route: Route | None = None) -> DataFrame:
+        ship_package(flows.sparkSession)
+        is_small = self._n_bytes <= self._broadcast_limit()
+        route_plan, choice = self.layout.route_plan(route)
+        score = partial(
+            score_rows,
+            parts=self._broadcast_trees if is_small else self._stored_parts,
+            edges=self.layout.bin_edges,
+            plans=self.layout.tree_plans(),
+            stage_sizes=self.layout.stage_sizes,
+            route=route_plan,
+            chunk_rows=_CHUNK_ROWS_IF_BROADCAST if is_small else _CHUNK_ROWS_IF_STORED,
         )
 
-    def _shares_of_votes(self) -> Column:
-        def stage_shares(first: int, size: int) -> str:
-            votes = f"transform(sequence({first}L, {first + size - 1}L), c -> coalesce(_votes[c], 0))"
-            shares = f"total -> transform({votes}, v -> v / greatest(total, 1))"
-            return f"aggregate({votes}, 0L, (total, v) -> total + v, {shares})"
+        @F.arrow_udf("array<double>")
+        def forest_probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return score(batches)
 
-        sizes = self.layout.stage_sizes
-        return F.expr(f"concat({', '.join(map(stage_shares, accumulate(sizes, initial=0), sizes))})")
+        inputs = F.struct(feature_array(self.layout.features).alias("values"), choice.alias("choice"), *row_key)
+        return flows.withColumn(STAGE_PROBABILITIES, computed_once(forest_probabilities(inputs)))
 
     def _broadcast_limit(self) -> int:
         setting = self.parts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
@@ -224,28 +178,26 @@ class Forests:
         return self.parts.agg(F.sum(F.octet_length("part"))).first()[0]
 
     @cached_property
-    def _whole_trees(self) -> Broadcast:
-        parts = sorted(self.parts.select("tree_no", "node", "part").collect())
-        whole = {}
-        for tree_no, rows in groupby(parts, key=lambda row: row.tree_no):
-            crown, *branches = rows
+    def _broadcast_trees(self) -> Callable[[], Iterable[tuple]]:
+        """Every tree as a crown with its branches grafted on."""
+        parts, whole = sorted(self.parts.select("tree_no", "node", "part").collect()), []
+        for tree_no, (crown, *branches) in groupby(parts, key=lambda row: row.tree_no):
             grafts = [Tree.from_bytes(branch.part) for branch in branches]
             tree = Tree.from_bytes(crown.part).grafted([branch.node for branch in branches], grafts)
-            whole[tree_no] = tree.to_bytes()
-        return self.parts.sparkSession.sparkContext.broadcast(whole)
-
-    def _crown_batches(self) -> Iterator[Broadcast]:
-        """The crowns, in broadcasts that stay within the default limit."""
-        context = self.parts.sparkSession.sparkContext
-        crowns = self.parts.where(F.col("node") == CROWN).select("tree_no", "part")
-        batch, n_bytes = {}, 0
-        for tree_no, crown in crowns.toLocalIterator(prefetchPartitions=True):
-            if batch and n_bytes + len(crown) > DEFAULT_BROADCAST_LIMIT:
-                yield context.broadcast(batch)
-                batch, n_bytes = {}, 0
-            batch[tree_no] = crown
-            n_bytes += len(crown)
-        yield context.broadcast(batch)
+            whole.append((tree_no, CROWN, tree.to_bytes()))
+        shared = self.parts.sparkSession.sparkContext.broadcast(whole)
+        return lambda: shared.value
+
+    @cached_property
+    def _stored_parts(self) -> Callable[[], Iterable[tuple]]:
+        """The parts in order, from a sorted copy in the shared folder."""
+        spark = self.parts.sparkSession
+        path = scratch_folder(spark, "sorted-forest")
+        in_order = self.parts.select("tree_no", "node", "part").orderBy("tree_no", "node")
+        in_order.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        files = FileSet.find(spark, path, ".parquet")
+        names = [row.file_path for row in files.listing.collect()]
+        return partial(read_parts, files.folder, sorted(names, key=lambda name: (len(name), name)))
 
 
 def _key(text: str) -> int:

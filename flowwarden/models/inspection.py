@@ -11,7 +11,9 @@ from flowwarden.functions.hashing import DEFAULT_SEED, flow_identity, random_dra
 from flowwarden.functions.literals import sql_name, string_array
 from flowwarden.models.classifiers import Classifier, Stages
 from flowwarden.models.forests import Forests
+from flowwarden.models.learners import Route
 from flowwarden.operators import evaluation
+from flowwarden.operators.labels import FAMILY_STAGE
 from flowwarden.operators.reshape import feature_array, feature_name
 
 _ROWS_PER_RING = 2000
@@ -20,14 +22,16 @@ _UNSHUFFLED = -1
 
 
 def out_of_bag_report(
-    forests: Forests, targets: Mapping[str, Column], train: DataFrame, held_out: DataFrame
+    forests: Forests, targets: Mapping[str, Column], train: DataFrame, held_out: DataFrame | None = None
 ) -> DataFrame:
     """Each forest's accuracy on its own training rows, scored by the trees that never saw them.
 
     That estimates the accuracy on new flows at no cost in data. The accuracy of the whole forest on
-    ``held_out`` stands next to it. ``targets`` are the columns the forests were fitted on.
+    ``held_out``, if given, stands next to it. ``targets`` are the columns the forests were fitted on.
     """
     stages = Stages(forests.classes, forests)
+    # A family's forest is judged on that family's rows only.
+    route = Route(forests.classes[FAMILY_STAGE], targets[FAMILY_STAGE]) if FAMILY_STAGE in forests.classes else None
 
     def outcome(stage: str) -> Column:
         answer = stages.answer(stage)
@@ -42,10 +46,11 @@ def out_of_bag_report(
         return rows.select("forest", "outcome.is_right", F.lit(is_training).alias("is_training"))
 
     is_training, is_right = F.col("is_training"), F.col("is_right")
+    rows = judged(forests.with_out_of_bag_probabilities(train, route), True)
+    if held_out is not None:
+        rows = rows.union(judged(forests.with_probabilities(held_out.where(F.col("label").isNotNull()), route), False))
     return (
-        judged(forests.with_out_of_bag_probabilities(train), True)
-        .union(judged(forests.with_probabilities(held_out.where(F.col("label").isNotNull())), False))
-        .groupBy("forest")
+        rows.groupBy("forest")
         .agg(
             F.count_if(is_training).alias("train_rows"),
             F.count(F.when(is_training, is_right)).alias("oob_rows"),

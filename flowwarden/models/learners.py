@@ -49,6 +49,19 @@ class Target:
         return [weights[name] for name in self.classes]
 
 
+@dataclass(frozen=True)
+class Route:
+    """Says that a row needs only one of the ``alternatives`` among the stages.
+
+    ``chooser`` is a column that names that stage, or an earlier stage whose classes are the alternatives.
+    ``gate`` is a stage, one of its classes and the probability below which a row needs none of them.
+    """
+
+    alternatives: Sequence[str]
+    chooser: Column | str
+    gate: tuple[str, str, float] | None = None
+
+
 def measure_targets(train: DataFrame, columns: Mapping[str, Column]) -> dict[str, Target]:
     """Count the training rows of targets derived from ``label``, in one scan."""
     most = 3 * MAX_CLASSES
@@ -73,8 +86,11 @@ class StageModels(Protocol):
     kind: ClassVar[str]
     classes: Mapping[str, Sequence[str]]
 
-    def with_probabilities(self, flows: DataFrame) -> DataFrame:
-        """Add ``stage_probabilities``: each stage's class probabilities, one stage after another."""
+    def with_probabilities(self, flows: DataFrame, route: Route | None = None) -> DataFrame:
+        """Add ``stage_probabilities``: each stage's class probabilities, one stage after another.
+
+        A stage that ``route`` does not lead a row to may be skipped, and then gives zeros.
+        """
 
     def explanations(self) -> dict[str, DataFrame]:
         """Named tables that show what the models rely on."""

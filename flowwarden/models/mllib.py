@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.literals import double_array, sql_name
-from flowwarden.models.learners import STAGE_PROBABILITIES, Target, require_training_rows
+from flowwarden.models.learners import STAGE_PROBABILITIES, Route, Target, require_training_rows
 from flowwarden.operators.reshape import computed_once, small_table
 from flowwarden.session import spread
 from flowwarden.storage import Draft, Version
 
-# Far beyond any standardised value, yet small enough that a weighted sum of features stays finite.
-_FEATURE_LIMIT = 1e100
+# Features are clamped to this magnitude: far beyond any standardised value, yet weighted sums stay finite.
+FEATURE_LIMIT = 1e100
 _LEAST_ROWS_PER_TASK = 30_000
 
 
@@ -33,10 +33,11 @@ class MllibModels:
     features: list[str]
     classes: dict[str, list[str]]
     models: list[Model]
+    feature_limit: float = FEATURE_LIMIT
 
-    def with_probabilities(self, flows: DataFrame) -> DataFrame:
-        """Add ``stage_probabilities``."""
-        scored = flows.withColumn("_features", _feature_vector(self.features))
+    def with_probabilities(self, flows: DataFrame, route: Route | None = None) -> DataFrame:
+        """Add ``stage_probabilities``. MLlib runs every stage, whatever the route."""
+        scored = flows.withColumn("_features", _feature_vector(self.features, self.feature_limit))
         outputs = [f"_stage_{number}" for number in range(len(self.models))]
         for model, output in zip(self.models, outputs):
             columns = {
@@ -70,7 +71,7 @@ class MllibModels:
     def save(self, draft: Draft) -> dict:
         """Write the models into ``draft`` in MLlib's format."""
         PipelineModel(self.models).save(f"{draft.path}/mllib")
-        return {"features": self.features, "classes": self.classes}
+        return {"features": self.features, "classes": self.classes, "feature_limit": self.feature_limit}
 
     @classmethod
     def load(cls, version: Version, saved: dict) -> MllibModels:
@@ -83,17 +84,18 @@ class MllibLearner:
     """Fits a copy of any MLlib probabilistic classifier that takes row weights for each stage."""
 
     estimator: Estimator
+    feature_limit: float = FEATURE_LIMIT
 
     def settings(self) -> dict:
         """The estimator's parameters."""
         params = {param.name: value for param, value in self.estimator.extractParamMap().items()}
-        return {"learner": type(self.estimator).__name__, **params}
+        return {"learner": type(self.estimator).__name__, "feature_limit": self.feature_limit, **params}
 
     def fit(
         self, train: DataFrame, targets: Mapping[str, Target], features: Sequence[str]
     ) -> MllibModels:
         """Fit one model per target."""
-        return _fit_stages(train, targets, features, lambda _: self.estimator.copy())
+        return _fit_stages(train, targets, features, self.feature_limit, lambda _: self.estimator.copy())
 
 
 @dataclass(frozen=True)
@@ -101,12 +103,13 @@ class SoftmaxRegression:
     """Class-weighted multinomial logistic regression with a ridge penalty.
 
     It minimises ``loss_weight`` times the summed weighted log loss, plus half the squared
-    coefficients. Intercepts are not penalised.
+    coefficients. Intercepts are not penalised. Features are clamped to ``feature_limit`` in magnitude.
     """
 
     loss_weight: float = 2.0
     max_iterations: int = 1000
     tolerance: float = 1e-4
+    feature_limit: float = FEATURE_LIMIT
 
     def settings(self) -> dict:
         """The hyperparameters."""
@@ -116,7 +119,7 @@ class SoftmaxRegression:
         self, train: DataFrame, targets: Mapping[str, Target], features: Sequence[str]
     ) -> MllibModels:
         """Fit one model per target."""
-        return _fit_stages(train, targets, features, self._estimator)
+        return _fit_stages(train, targets, features, self.feature_limit, self._estimator)
 
     def _estimator(self, target: Target) -> LogisticRegression:
         # MLlib penalises against the mean loss, and balanced weights sum to the number of rows.
@@ -133,13 +136,14 @@ def _fit_stages(
     train: DataFrame,
     targets: Mapping[str, Target],
     features: Sequence[str],
+    feature_limit: float,
     estimator_for: Callable[[Target], Estimator],
 ) -> MllibModels:
     def fit(target: Target) -> Model:
         # With the number of classes declared, MLlib does not scan the rows to find it.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(target.classes)}}
         examples = spread(train.where(target.column.isNotNull())).select(
-            _feature_vector(features).alias("features"),
+            _feature_vector(features, feature_limit).alias("features"),
             target.code.cast("double").alias("code", metadata=nominal),
             F.get(double_array(target.class_weights), target.code).alias("class_weight"),
         )
@@ -152,9 +156,10 @@ def _fit_stages(
 
     require_training_rows(targets)
     classes = {stage: target.classes for stage, target in targets.items()}
-    return MllibModels(train.sparkSession, list(features), classes, list(map(fit, targets.values())))
+    models = list(map(fit, targets.values()))
+    return MllibModels(train.sparkSession, list(features), classes, models, feature_limit)
 
 
-def _feature_vector(features: Sequence[str]) -> Column:
-    bounded = (f"least(greatest({sql_name(f)}, -{_FEATURE_LIMIT}), {_FEATURE_LIMIT})" for f in features)
+def _feature_vector(features: Sequence[str], limit: float) -> Column:
+    bounded = (f"least(greatest({sql_name(f)}, -{limit}), {limit})" for f in features)
     return array_to_vector(F.expr(f"array({', '.join(bounded)})"))

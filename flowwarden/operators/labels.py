@@ -30,14 +30,11 @@ def class_counts(flows: DataFrame) -> DataFrame:
     return labelled.groupBy("label").agg(F.count("*").alias("n_rows"))
 
 
-def class_sizes(flows: DataFrame) -> dict[str, int]:
-    """:func:`class_counts` of cleaned flows as a dictionary in label order.
-
-    Fails rather than fetch more labels than a classifier could learn.
-    """
-    rows = class_counts(flows).orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise InvalidInputError(f"More than {MAX_CLASSES} classes; clean with a taxonomy first")
+def class_sizes(flows: DataFrame, max_classes: int = MAX_CLASSES) -> dict[str, int]:
+    """:func:`class_counts` as a dictionary in label order. Fails rather than fetch over ``max_classes``."""
+    rows = class_counts(flows).orderBy("label").limit(max_classes + 1).collect()
+    if len(rows) > max_classes:
+        raise InvalidInputError(f"More than {max_classes} classes; clean with a taxonomy or raise max_classes")
     return {row.label: row.n_rows for row in rows}
 
 

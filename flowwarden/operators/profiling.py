@@ -24,9 +24,11 @@ _FINITE = finite_or_null_sql("{0}")
 _RANKED_DECIMALS = 9
 
 # Sketch sizes that stay well inside the documented error bounds.
-_MEDIAN_ACCURACY = 2500
+_MEDIAN_SKETCH_SIZE = 8192
 _VALUE_SKETCH_BITS = 14
 _FLOW_SKETCH_BITS = 19
+# Sketches are merged in two levels: those of so many scan tasks first, and then the results.
+TASKS_PER_MERGE = 1024
 
 
 @dataclass(frozen=True)
@@ -76,19 +78,29 @@ def constant_flags(flows: DataFrame, features: Sequence[str] = FEATURES) -> Data
 def summarize_quality(
     flows: DataFrame, taxonomy: Taxonomy, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """One row of defects, duplicates, imbalance and label drift, from one scan of raw flows."""
+    """One row of defects, duplicates, imbalance and label drift, from one scan of raw flows.
+
+    Duplicates are told by a 128-bit hash of the features, so the features themselves are not shuffled.
+    """
     names = [sql_name(name) for name in features]
     missing = " + ".join(f"int({name} IS NULL)" for name in names)
     infinite = " + ".join(f"int(abs({name}) <=> double('inf'))" for name in names)
     per_label = (
         coerce_features(flows, features)
-        .groupBy("label", *names)
+        .select(
+            "label",
+            content_hash(features).alias("forwards"),
+            content_hash([*reversed(features), *features[:1]]).alias("backwards"),
+            F.expr(f"{missing} AS n_missing"),
+            F.expr(f"{infinite} AS n_infinite"),
+        )
+        .groupBy("label", "forwards", "backwards", "n_missing", "n_infinite")
         .agg(F.count("*").alias("copies"))
         .groupBy("label")
         .agg(
             F.expr("sum(copies) AS n_rows"),
-            F.expr(f"sum(copies * ({missing})) AS missing_cells"),
-            F.expr(f"sum(copies * ({infinite})) AS infinite_cells"),
+            F.expr("sum(copies * n_missing) AS missing_cells"),
+            F.expr("sum(copies * n_infinite) AS infinite_cells"),
             F.expr("sum(copies - 1) AS duplicate_rows"),
         )
     )
@@ -169,13 +181,21 @@ def histograms(flows: DataFrame, features: Sequence[str] = FEATURES, bins: int =
     )
 
 
-def estimate_medians(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def estimate_medians(
+    flows: DataFrame, features: Sequence[str] = FEATURES, tasks_per_merge: int = TASKS_PER_MERGE
+) -> DataFrame:
     """Medians of the finite values, within 0.1% in rank, from one scan and no shuffle of values."""
-    measures = {
-        "n_values": f"count({_FINITE})",
-        "median_estimate": f"coalesce(percentile_approx({_FINITE}, 0.5, {_MEDIAN_ACCURACY}), 0D)",
-    }
-    return aggregate_features(flows, features, measures).drop("position")
+    merged = (
+        melt(flows, features)
+        .where(is_finite(F.col("value")))
+        .groupBy("position", _merge_group(tasks_per_merge))
+        .agg(F.count("*").alias("n_values"), F.kll_sketch_agg_double("value", _MEDIAN_SKETCH_SIZE).alias("sketch"))
+        .groupBy("position")
+        .agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", _MEDIAN_SKETCH_SIZE).alias("sketch"))
+        .withColumn("median_estimate", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
+    )
+    every_feature = every_position(flows.sparkSession, features).join(merged.drop("sketch"), "position", "left")
+    return every_feature.select(feature_name(features), "n_values", "median_estimate").fillna(0)
 
 
 def estimate_skew_profile(
@@ -214,13 +234,21 @@ def estimate_skew_profile(
     )
 
 
-def estimate_distinct_flows(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def estimate_distinct_flows(
+    flows: DataFrame, features: Sequence[str] = FEATURES, tasks_per_merge: int = TASKS_PER_MERGE
+) -> DataFrame:
     """Each class's size after duplicate removal, within 1%, without shuffling the flows."""
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("content", _FLOW_SKETCH_BITS))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("n_rows"))
     return (
         clean_labels(flows)
         .select("label", content_hash(features).alias("content"))
+        .groupBy("label", _merge_group(tasks_per_merge))
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("content", _FLOW_SKETCH_BITS).alias("sketch"))
         .groupBy("label")
-        .agg(F.count("*").alias("n_rows"), F.least(sketch, F.count("*")).alias("distinct_estimate"))
+        .agg(F.sum("n_rows").alias("n_rows"), estimate.alias("distinct_estimate"))
         .withColumn("duplicate_estimate", F.col("n_rows") - F.col("distinct_estimate"))
     )
+
+
+def _merge_group(tasks_per_merge: int) -> Column:
+    return F.floor(F.spark_partition_id() / tasks_per_merge).alias("merge_group")

@@ -24,6 +24,8 @@ from flowwarden.operators.reshape import small_table
 from flowwarden.schema import BENIGN, SPLITS
 
 COPIES_PER_TASK = 1_000_000
+# Exact quotas are worked out from one count per class, all in one process.
+MAX_QUOTA_CLASSES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -96,12 +98,17 @@ def split_exactly(
     *,
     seed: int = DEFAULT_SEED,
     identity: Column | None = None,
+    max_classes: int = MAX_QUOTA_CLASSES,
 ) -> DataFrame:
-    """Add ``split`` to the labelled flows so that every split has the class mix of the whole.
+    """Add ``split`` to the labelled flows so that every split has the class mix of the whole."""
+    return split_to_quotas(flows, split_quotas(class_sizes(flows, max_classes), shares), seed=seed, identity=identity)
+
+
+def split_quotas(sizes: Mapping[str, int], shares: SplitShares) -> list[Mapping[str, int]]:
+    """Each class's rows in train, in train and val together, and in all.
 
     Test takes its share first and val takes its share of the rest, each rounded up.
     """
-    sizes = class_sizes(flows)
     lone = [label for label, size in sizes.items() if size == 1]
     if lone:
         raise InvalidInputError(f"Classes with a single row cannot be split: {lone}")
@@ -111,9 +118,15 @@ def split_exactly(
         return apportion(before, total - math.ceil(share_taken * total))
 
     not_test = remaining(sizes, shares.test)
-    train = remaining(not_test, shares.val / (1 - shares.test))
-    draw = random_draw(_identity(flows, identity), "split", seed)
-    parts = _cut_classes(flows, sizes, [train, not_test], draw)
+    return [remaining(not_test, shares.val / (1 - shares.test)), not_test, sizes]
+
+
+def split_to_quotas(
+    flows: DataFrame, quotas: Sequence[Mapping[str, int]], *, seed: int = DEFAULT_SEED, identity: Column | None = None
+) -> DataFrame:
+    """Add ``split`` to the labelled flows, with exactly the sizes of :func:`split_quotas`."""
+    *cuts, sizes = quotas
+    parts = _cut_classes(flows, sizes, cuts, random_draw(_identity(flows, identity), "split", seed))
     return parts.withColumn("split", F.get(string_array(SPLITS), F.col("part_no"))).drop("part_no")
 
 
@@ -147,16 +160,19 @@ def subsample(
     flows: DataFrame,
     fraction: float,
     *,
+    max_rows: int | None = None,
     seed: int = DEFAULT_SEED,
     identity: Column | None = None,
+    max_classes: int = MAX_QUOTA_CLASSES,
 ) -> DataFrame:
-    """Draw ``fraction`` of the labelled flows, rounded down, with the class mix of the whole."""
-    if not fraction > 0:
-        raise InvalidInputError("The subsample fraction must be above 0")
-    if fraction >= 1:
+    """Draw ``fraction`` of the labelled flows, rounded down and ``max_rows`` at most, in the same class mix."""
+    if not fraction > 0 or (max_rows is not None and max_rows < 1):
+        raise InvalidInputError("The subsample fraction and row bound must be above 0")
+    if fraction >= 1 and (max_rows is None or flows.count() <= max_rows):
         return flows
-    sizes = class_sizes(flows)
-    quotas = apportion(sizes, math.floor(fraction * sum(sizes.values())))
+    sizes = class_sizes(flows, max_classes)
+    n_rows = math.floor(min(fraction, 1) * sum(sizes.values()))
+    quotas = apportion(sizes, min(n_rows, max_rows or n_rows))
     draw = random_draw(_identity(flows, identity), "subsample", seed)
     return _cut_classes(flows, sizes, [quotas], draw).where(F.col("part_no") == 0).drop("part_no")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from flowwarden.operators.cleaning import audit_cleaning, clean, require_columns
 from flowwarden.operators.labels import balanced_weights, class_sizes, with_balanced_weight
 from flowwarden.operators.preprocessing import Preprocessor
 from flowwarden.operators.profiling import SkewGates, summarize_quality
-from flowwarden.operators.sampling import SplitShares, split_exactly, summarize_splits
+from flowwarden.operators.sampling import SplitShares, split_quotas, split_to_quotas, summarize_splits
 from flowwarden.plans.workspace import Workspace
 from flowwarden.schema import SAMPLE_COLUMNS
 from flowwarden.session import materialized, run_together
@@ -92,40 +93,43 @@ def preprocess(
     *,
     shares: SplitShares = SplitShares(),
     gates: SkewGates = SkewGates(),
+    fill: str = "median",
     seed: int = DEFAULT_SEED,
     inputs: dict | None = None,
 ) -> TrainingData:
     """Split a sample three ways and store it preprocessed. Only train rows shape the parameters.
 
-    ``inputs`` describes where the sample came from and is recorded in the splits' manifest.
+    ``inputs`` describes where the sample came from and is recorded in the splits' manifest. Only
+    cleaning shuffles whole rows; the reports move labels and hashes, and run beside the other steps.
     """
     require_columns(sample, SAMPLE_COLUMNS)
-    quality, cleaned = run_together(
+    cleaned = training_rows(sample, taxonomy)
+
+    def split_and_fit() -> tuple[DataFrame, Mapping[str, int], Preprocessor]:
+        quotas = split_quotas(class_sizes(cleaned), shares)
+        if lacking := [label for label, size in quotas[0].items() if not size]:
+            raise InvalidInputError(f"These classes have no training rows: {lacking}")
+        flows = split_to_quotas(cleaned, quotas, seed=seed)
+        return flows, quotas[0], _fit(flows.where(F.col("split") == "train"), quotas[0], gates, fill)
+
+    (flows, sizes, preprocessor), quality, audit = run_together(
         sample.sparkSession,
         [
-            lambda: summarize_quality(sample, taxonomy).first().asDict(),
-            lambda: training_rows(sample, taxonomy),
+            split_and_fit,
+            lambda: _report("Data quality before cleaning", summarize_quality(sample, taxonomy)),
+            lambda: _report("Rows removed by cleaning", audit_cleaning(sample, cleaned, taxonomy.labels)),
         ],
     )
-    audit = audit_cleaning(sample, cleaned, taxonomy.labels).first().asDict()
-    logger.info("Data quality before cleaning: %s", quality)
-    logger.info("Rows removed by cleaning: %s", audit)
-
-    flows = split_exactly(cleaned, shares, seed=seed)
-    train = flows.where(F.col("split") == "train")
-    sizes = class_sizes(train)
-    if len(sizes) < audit["n_classes"]:
-        lacking = sorted(class_sizes(flows).keys() - sizes.keys())
-        raise InvalidInputError(f"These classes have no training rows: {lacking}")
-    preprocessor = _fit_and_save(train, sizes, gates, workspace)
     provenance = {
         "inputs": inputs,
         "separate_holdout": None,
         "quality": quality,
         "cleaning": audit,
+        "settings": {"fill": fill, "gates": asdict(gates)},
         "preprocessor": preprocessor.to_dict(),
     }
     StoredSplits.save(preprocessor.transform(flows), workspace.splits, list(sizes), provenance)
+    _publish(preprocessor, list(sizes), sizes, workspace)
     return TrainingData.open(workspace)
 
 
@@ -136,6 +140,7 @@ def preprocess_with_holdout(
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     *,
     gates: SkewGates = SkewGates(),
+    fill: str = "median",
 ) -> TrainingData:
     """Store the whole cleaned sample for training, and separately captured flows for judging.
 
@@ -143,7 +148,8 @@ def preprocess_with_holdout(
     """
     require_columns(holdout, ["split", *SAMPLE_COLUMNS])
     train = training_rows(sample, taxonomy).withColumn("split", F.lit("train"))
-    preprocessor = _fit_and_save(train, class_sizes(train), gates, workspace, taxonomy.labels)
+    sizes = class_sizes(train)
+    preprocessor = _fit(train, sizes, gates, fill)
     held_out = preprocessor.transform(with_known_label(holdout, taxonomy))
     stored = StoredSplits.save(held_out, workspace.holdout, taxonomy.labels)
     provenance = {
@@ -152,19 +158,23 @@ def preprocess_with_holdout(
         "preprocessor": preprocessor.to_dict(),
     }
     StoredSplits.save(preprocessor.transform(train), workspace.splits, taxonomy.labels, provenance)
+    _publish(preprocessor, taxonomy.labels, sizes, workspace)
     return TrainingData.open(workspace)
 
 
-def _fit_and_save(
-    train: DataFrame,
-    sizes: dict[str, int],
-    gates: SkewGates,
-    workspace: Workspace,
-    classes: list[str] | None = None,
-) -> Preprocessor:
+def _fit(train: DataFrame, sizes: Mapping[str, int], gates: SkewGates, fill: str) -> Preprocessor:
     if not sizes:
         raise InvalidInputError("No flow of a known class is left after cleaning")
-    preprocessor = Preprocessor.fit(train, gates=gates)
-    notes = {"classes": classes or list(sizes), "class_weights": balanced_weights(sizes)}
+    return Preprocessor.fit(train, gates=gates, fill=fill)
+
+
+def _publish(preprocessor: Preprocessor, classes: list[str], sizes: Mapping[str, int], workspace: Workspace) -> None:
+    """Save the preprocessor. This comes last, so that a failed run leaves the one that fits the splits."""
+    notes = {"classes": classes, "class_weights": balanced_weights(sizes)}
     save_preprocessor(preprocessor, workspace.preprocessor, notes)
-    return preprocessor
+
+
+def _report(title: str, one_row: DataFrame) -> dict:
+    figures = one_row.first().asDict()
+    logger.info("%s: %s", title, figures)
+    return figures

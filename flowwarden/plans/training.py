@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.errors import InvalidInputError
 from flowwarden.functions.hashing import DEFAULT_SEED
-from flowwarden.models.classifiers import Classifier, FlatClassifier, StagedClassifier
+from flowwarden.models.classifiers import FLAT_STAGE, Classifier, FlatClassifier, StagedClassifier
 from flowwarden.models.forest_training import RandomForest
+from flowwarden.models.forests import Forests
+from flowwarden.models.inspection import out_of_bag_report
 from flowwarden.models.learners import Learner
 from flowwarden.models.mllib import SoftmaxRegression
 from flowwarden.models.store import SavedModel
 from flowwarden.operators import evaluation
 from flowwarden.operators.decisions import GATE_THRESHOLD
-from flowwarden.operators.labels import class_sizes
+from flowwarden.operators.labels import class_sizes, stage_targets
 from flowwarden.operators.sampling import subsample
 from flowwarden.plans.preprocess import TrainingData
 from flowwarden.plans.workspace import Workspace
@@ -40,14 +43,31 @@ class Recipe:
 
     A 'flat' model chooses among all classes at once. A 'two_stage' model has a gate and then one
     model for all attacks. A 'three_stage' model puts a choice of family between the two.
+
+    The model learns from ``train_fraction`` of the rows, and from ``max_train_rows`` at most (None for
+    no bound), drawn with the class mix of the whole. A fully grown forest grows with its rows.
     """
 
     learner: Learner
     structure: Literal["flat", "two_stage", "three_stage"] = "flat"
     gate_threshold: float = GATE_THRESHOLD
     train_fraction: float = 1.0
+    max_train_rows: int | None = 20_000_000
     subsample_seed: int = DEFAULT_SEED
 
+    def with_settings(self, seed: int | None = None, **settings: object) -> Recipe:
+        """A copy with other settings of the recipe or its learner. ``seed`` sets every seed there is."""
+        if seed is not None:
+            settings = {"subsample_seed": seed, **({"seed": seed} if hasattr(self.learner, "seed") else {}), **settings}
+        own = {name: settings.pop(name) for name in vars(self).keys() & settings.keys()}
+        if unknown := settings.keys() - vars(self.learner).keys():
+            raise InvalidInputError(f"{type(self.learner).__name__} has no setting {', '.join(sorted(unknown))}")
+        return replace(self, **{"learner": replace(self.learner, **settings), **own})
+
+    def training_sample(self, train: DataFrame) -> DataFrame:
+        """The rows to learn from."""
+        return subsample(train, self.train_fraction, max_rows=self.max_train_rows, seed=self.subsample_seed)
+
     def settings(self) -> dict:
         """Every choice that shapes the model."""
         own = {name: value for name, value in vars(self).items() if name != "learner"}
@@ -57,11 +77,20 @@ class Recipe:
         """Fit the model on all of the given preprocessed flows."""
         if self.structure == "flat":
             return FlatClassifier.fit(train, self.learner)
-        if self.structure == "two_stage":
-            taxonomy = Taxonomy.from_families({ATTACK: taxonomy.attack_labels})
-        else:
+        if self.structure == "three_stage":
             taxonomy.require_coverage(class_sizes(train))
-        return StagedClassifier.fit(train, self.learner, taxonomy, self.gate_threshold)
+        return StagedClassifier.fit(train, self.learner, self._families(taxonomy), self.gate_threshold)
+
+    def out_of_bag_accuracies(self, classifier: Classifier, train: DataFrame, taxonomy: Taxonomy) -> dict:
+        """Per stage, the out-of-bag accuracy of the forest that :meth:`fit` has grown on ``train``."""
+        forests = classifier.stages.models
+        if not isinstance(forests, Forests):
+            return {}
+        targets = {FLAT_STAGE: F.col("label"), **stage_targets(self._families(taxonomy))}
+        return dict(sorted(out_of_bag_report(forests, targets, spread(train))["forest", "oob_accuracy"].collect()))
+
+    def _families(self, taxonomy: Taxonomy) -> Taxonomy:
+        return Taxonomy.from_families({ATTACK: taxonomy.attack_labels}) if self.structure == "two_stage" else taxonomy
 
 
 RECIPES = {
@@ -86,14 +115,16 @@ def train_model(
 
     The saved version also holds the held-out ``predictions``, the ``confusion_matrices``, and the
     report tables of the classifier and its learner. Held-out rows are scored once for all of them.
+    The manifest has the training accuracy and each forest's ``out_of_bag_accuracy``.
     """
     draft = workspace.models.output(name).draft()
     data = TrainingData.open(workspace)
-    train = subsample(data.train, recipe.train_fraction, seed=recipe.subsample_seed)
+    train = recipe.training_sample(data.train)
     classifier = recipe.fit(train, taxonomy)
 
     metrics, training_fit = _evaluate(classifier, train, data, name, draft)
-    summary = {**training_fit, "macro_f1_change": _macro_f1_change(metrics)}
+    out_of_bag = recipe.out_of_bag_accuracies(classifier, train, taxonomy)
+    summary = {**training_fit, "out_of_bag_accuracy": out_of_bag, "macro_f1_change": _macro_f1_change(metrics)}
     logger.info("%s: %s", name, summary)
     for entry in metrics:
         logger.info("%s: %s", name, {key: entry[key] for key in entry if key != "per_class"})

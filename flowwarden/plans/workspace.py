@@ -48,6 +48,11 @@ class Workspace:
         """A few raw test flows of every class."""
         return Output(self.spark, f"{self.root}/pool")
 
+    @property
+    def selection(self) -> Output:
+        """The settings and metrics of the candidates that a model was last chosen from."""
+        return Output(self.spark, f"{self.root}/selection")
+
     @property
     def models(self) -> ModelStore:
         """The saved models and their metrics."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.operators import diagnostics, evaluation
+from flowwarden.operators import diagnostics, evaluation, score_quality
 from flowwarden.operators.decisions import with_top_class
 from flowwarden.sources import metric_files
 from flowwarden.sources.tables import read_table, read_taxonomy
@@ -38,6 +38,17 @@ def top_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.commonest_mistakes(_logged_counts(spark, data_dir), classes, _RUN)
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged confidence against observed accuracy in ten bins, and the alerts that each threshold keeps."""
+    return score_quality.calibration(read_table(spark, data_dir, "score_log"), _RUN)
+
+
+def class_auc_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model's probabilities separate every known class from the rest, at any threshold."""
+    classes = read_taxonomy(spark, data_dir).labels
+    return score_quality.class_separation(read_table(spark, data_dir, "score_log"), classes, _RUN)
+
+
 def margin_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's validation macro F1 and benign F1 at 13 benign margins."""
     validation = read_table(spark, data_dir, "score_log").where(F.col("split") == "val")

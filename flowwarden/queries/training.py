@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from flowwarden.models import inspection
 from flowwarden.models.classifiers import FLAT_STAGE, FlatClassifier, Stages
 from flowwarden.models.forest_training import RandomForest
-from flowwarden.models.learners import measure_targets
+from flowwarden.models.learners import Route, measure_targets
 from flowwarden.models.mllib import SoftmaxRegression
 from flowwarden.models.store import SavedModel
 from flowwarden.operators import evaluation
 from flowwarden.operators.diagnostics import gate_prediction
 from flowwarden.operators.labels import FAMILY_STAGE, GATE_STAGE, attack_rows, class_sizes, stage_targets
 from flowwarden.operators.preprocessing import Preprocessor
+from flowwarden.operators.profiling import SkewGates
+from flowwarden.operators.reshape import small_table
 from flowwarden.operators.sampling import split_exactly
-from flowwarden.plans import scoring
+from flowwarden.plans import scoring, selection
 from flowwarden.plans.preprocess import preprocess_with_holdout, training_rows, with_known_label
 from flowwarden.plans.retrain import BASELINES
 from flowwarden.plans.training import PREDICTIONS_TABLE, RECIPES, SERVED_MODEL, Recipe, train_model
@@ -37,6 +39,15 @@ from flowwarden.storage import Output
 from flowwarden.taxonomy import Taxonomy
 
 CONVERGED_REGRESSION = SoftmaxRegression(max_iterations=5000, tolerance=1e-5)
+CANDIDATES = {
+    "linear": selection.Candidate(RECIPES["logistic_regression"]),
+    "linear_alt": selection.Candidate(
+        RECIPES["logistic_regression"].with_settings(loss_weight=0.2, max_iterations=100),
+        gates=SkewGates(skewness_above=3.0, excluded=("rate",)),
+    ),
+    "forest": selection.Candidate(RECIPES["random_forest"]),
+    "forest_alt": selection.Candidate(RECIPES["random_forest"].with_settings(min_leaf_rows=20, seed=7), fill="mean"),
+}
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +111,7 @@ def train_per_family(spark: SparkSession, data_dir: str) -> DataFrame:
     answer = F.lit(None).cast("struct<prediction: string, confidence: double>")
     for family in families:
         answer = F.when(F.col("family") == family, stages.answer(family)).otherwise(answer)
-    scored = stages.score(attack_rows(study.held_out(), study.taxonomy))
+    scored = stages.score(attack_rows(study.held_out(), study.taxonomy), Route(families, F.col("family")))
     return scored.withColumn("answer", answer).select("flow_id", "split", "family", "answer.*")
 
 
@@ -145,11 +156,38 @@ def most_missed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = split_exactly(cleaned)
     train, validation = (flows.where(F.col("split") == split) for split in ("train", "val"))
     preprocessor = Preprocessor.fit(train)
-    forest = FlatClassifier.fit(preprocessor.transform(train), RandomForest())
+    forest = FlatClassifier.fit(preprocessor.transform(RECIPES["random_forest"].training_sample(train)), RandomForest())
     counts = evaluation.confusion_counts(forest.predict(preprocessor.transform(spread(validation))))
     return evaluation.with_worst_rank(evaluation.known_class_scores(counts, list(class_sizes(cleaned))))
 
 
+def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four candidates with their own settings: which one validation chooses, and how that one tests."""
+    sample, holdout = read_sample(spark, data_dir), read_table(spark, data_dir, "holdout_flows")
+    workspace, taxonomy = Workspace.scratch(spark), read_taxonomy(spark, data_dir)
+    outcome = selection.select_model(sample, holdout, workspace, CANDIDATES, taxonomy).manifest
+
+    def row(name: str, report: dict) -> tuple:
+        fitted = Preprocessor.from_dict(report["preprocessor"]).parameters
+        macro_f1 = {entry["split"]: entry["macro_f1"] for entry in report["metrics"]}
+        return (
+            name,
+            report["train_rows"],
+            sum(item.is_skewed for item in fitted),
+            fitted[FEATURES.index("rate")].fill_value,
+            report["out_of_bag_accuracy"].get(FLAT_STAGE),
+            macro_f1.get("val"),
+            name == outcome["selected"],
+            macro_f1.get("test"),
+        )
+
+    schema = (
+        "candidate string, train_rows bigint, n_skewed int, rate_fill double, oob_accuracy double, "
+        "val_macro_f1 double, selected boolean, test_macro_f1 double"
+    )
+    return small_table(spark, (row(*item) for item in outcome["candidates"].items()), schema)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline's metrics as saved, next to those it gives when loaded from storage alone."""
     taxonomy = read_taxonomy(spark, data_dir)
@@ -213,7 +251,8 @@ class _Study:
         taxonomy = read_taxonomy(spark, data_dir)
         cleaned = training_rows(read_sample(spark, data_dir), taxonomy)
         preprocessor = Preprocessor.fit(cleaned)
-        return cls(data_dir, taxonomy, preprocessor, preprocessor.transform(cleaned))
+        train = RECIPES[SERVED_MODEL].training_sample(cleaned)
+        return cls(data_dir, taxonomy, preprocessor, preprocessor.transform(train))
 
     def held_out(self) -> DataFrame:
         raw = spread(read_table(self.train.sparkSession, self.data_dir, "holdout_flows"))

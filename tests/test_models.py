@@ -17,12 +17,14 @@ from flowwarden.models.mllib import MllibLearner, SoftmaxRegression
 from flowwarden.operators import decisions
 from flowwarden.operators.preprocessing import FeatureParameters, Preprocessor
 from flowwarden.operators.reshape import small_table
+from flowwarden.plans.preprocess import TrainingData
 from flowwarden.plans.workspace import Workspace
 from flowwarden.queries.training import CONVERGED_REGRESSION
 from flowwarden.schema import BENIGN
-from flowwarden.taxonomy import Taxonomy
+from flowwarden.storage import Draft
+from flowwarden.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from tests import plain
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, setting
 
 NAMES = ["x", "y", "noise", "zero"]
 CENTRES = {BENIGN: (0, 0), "flood": (4, 0), "scan": (0, 4), "probe": (4, 4)}
@@ -94,18 +96,44 @@ def test_a_forest_does_not_depend_on_how_the_work_is_divided(flat, branched, fre
     assert_rows(branched.stages.models.feature_importances(), importances)
 
 
-def test_a_forest_too_large_to_broadcast_scores_the_same(spark, branched, train, monkeypatch):
-    monkeypatch.setattr("flowwarden.models.forests._SCORED_ROWS_PER_GROUP", 50)
+def test_a_forest_too_large_to_broadcast_scores_the_same_without_moving_rows(spark, branched, train):
     forests = branched.stages.models
     ways = (forests.with_probabilities, forests.with_out_of_bag_probabilities)
     in_place = [rows_of(score(train)) for score in ways]
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "100")
-    try:
+    with setting(spark, BROADCAST_LIMIT_SETTING, "100"):
         assert [rows_of(score(train)) for score in ways] == in_place
-        with pytest.raises(InvalidInputError, match=BROADCAST_LIMIT_SETTING):
-            forests.with_probabilities(spark.readStream.format("rate").load())
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+        assert "Exchange" not in physical_plan(forests.with_probabilities(train))
+
+
+def test_the_histogram_phase_gives_the_same_hierarchy_on_the_sample(project):
+    data = TrainingData.open(project)
+    whole, crowned = (
+        StagedClassifier.fit(data.train, RandomForest(n_trees=2, branch_rows=n_rows), DEFAULT_TAXONOMY)
+        for n_rows in (100_000, 5000)
+    )
+    assert crowned.stages.models.parts.count() > whole.stages.models.parts.count()
+    first, second = (rows_of(one.serve(data.held_out).select("flow_id", "confidence")) for one in (whole, crowned))
+    assert first == second
+
+
+def test_routing_skips_the_stages_that_a_row_does_not_reach(staged, fresh):
+    columns = ["flow_id", "p_attack", "family", "prediction"]
+    everything = decisions.with_routed_prediction(staged.with_stage_scores(fresh), staged.threshold)
+    assert rows_of(staged.predict(fresh).select(*columns)) == rows_of(everything.select(*columns))
+    for row in staged.predict(fresh).collect():
+        (recon,) = (family for family in row.families if family.family == "Recon")
+        assert any(entry.p for entry in recon.classes) == (row.family == "Recon")
+
+
+def test_a_crash_during_a_save_leaves_the_old_model_with_its_own_metrics(spark, tmp_path, staged, monkeypatch):
+    store = Workspace(spark, str(tmp_path)).models
+    store.save("current", UNCHANGED, staged, settings={"run": 1}, metrics=[{"split": "val", "n_rows": 1}])
+    before = {path.name: path.read_bytes() for path in (tmp_path / "metrics").iterdir()}
+    monkeypatch.setattr(Draft, "publish", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.save("current", UNCHANGED, staged, settings={"run": 2}, metrics=[{"split": "val", "n_rows": 2}])
+    assert store.load("current").version.manifest["settings"] == {"run": 1}
+    assert {path.name: path.read_bytes() for path in (tmp_path / "metrics").iterdir()} == before
 
 
 def test_out_of_bag_scores_use_only_the_trees_that_never_saw_the_row(flat, train, fresh):

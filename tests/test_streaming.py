@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowwarden.models.forests import BROADCAST_LIMIT_SETTING
 from flowwarden.plans.scoring import REJECTS_TABLE, RESPONSES_TABLE, responses
 from flowwarden.queries.statements import load_statements
 from flowwarden.schema import LIVE_FLOW_SCHEMA, REQUEST_SCHEMA, SCORE_LOG_SCHEMA
@@ -16,7 +17,7 @@ from flowwarden.storage import Draft
 from flowwarden.streaming import captures, detection, monitoring, requests
 from flowwarden.streaming.runtime import StreamJob, read_feed, wait_for
 from flowwarden.taxonomy import DEFAULT_TAXONOMY
-from tests.support import assert_matches_sql, assert_rows, read_arrow, rows_of, write_files
+from tests.support import assert_matches_sql, assert_rows, read_arrow, rows_of, setting, write_files
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def job(spark, tmp_path):
 def deliveries(spark, tmp_path, schema, *runs):
     """For each run, deliver its tables as files and yield a new stream with one file per batch."""
     folder = tmp_path / "feed"
-    folder.mkdir()
+    folder.mkdir(parents=True)
     for run_no, tables in enumerate(runs):
         for file_no, table in enumerate(tables):
             pq.write_table(table, folder / f"{run_no}-{file_no}.parquet")
@@ -84,6 +85,19 @@ def test_a_request_retried_after_a_restart_is_handled_once(spark, small_dir, tmp
         assert rows_of(finished.appended(REJECTS_TABLE)) == rows_of(rejected_requests(checked))
 
 
+def test_streams_with_a_forest_too_large_to_broadcast_equal_batch(spark, small_dir, tmp_path, job, hierarchy):
+    flows, bodies = read_arrow(small_dir, "live_flows"), read_arrow(small_dir, "predict_requests")
+    detected = rows_of(detection.detections(read_table(spark, small_dir, "live_flows"), hierarchy))
+    answered = rows_of(responses(check_requests(read_table(spark, small_dir, "predict_requests")), hierarchy))
+    with setting(spark, BROADCAST_LIMIT_SETTING, "100"):
+        for feed in deliveries(spark, tmp_path / "flows", LIVE_FLOW_SCHEMA, [flows[:70]], [flows[70:]]):
+            wait_for(*detection.detect_attacks(feed, hierarchy, job))
+        for feed in deliveries(spark, tmp_path / "bodies", REQUEST_SCHEMA, [bodies[:60]], [bodies]):
+            wait_for(*requests.serve_requests(feed, hierarchy, job))
+    assert rows_of(job.appended(detection.DETECTIONS_TABLE)) == detected
+    assert rows_of(job.appended(RESPONSES_TABLE)) == answered
+
+
 def test_an_empty_feed_gives_empty_tables(spark, small_dir, tmp_path, job):
     no_flows = read_arrow(small_dir, "live_flows")[:0]
     for feed in deliveries(spark, tmp_path, LIVE_FLOW_SCHEMA, [], [no_flows]):
@@ -123,3 +137,8 @@ def test_capture_files_count_once_even_if_their_batch_is_replayed(tmp_path, job,
     os.utime(Path(folder, "back fill/[old].csv"), (1e9, 1e9))
     wait_for(captures.track_capture_targets(folder, job))
     assert_rows(job.current(captures.TARGETS_TABLE), [("XSS", 4, 2, 2, 0.5), ("Novel", 1, 2, 1, 1.0)])
+
+    write_files(Path(folder), dict.fromkeys(["_b.csv", "_old/c.csv", ".d.csv"], ["label", "Novel"]))
+    for _ in range(2):
+        wait_for(captures.track_capture_targets(folder, job))
+        assert_rows(job.current(captures.TARGETS_TABLE), [("XSS", 4, 4, 4, 1.0), ("Novel", 4, 4, 4, 1.0)])
