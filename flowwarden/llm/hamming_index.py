@@ -63,7 +63,7 @@ def group_by_shared_keys(keys: DataFrame, n_ids: int) -> DataFrame:
 
     Each shared key names one of its ids as its ``group``, so the many keys that near copies share
     fall into few groups. Returns ``(group, id, n_keys)``. Keys that are frequent in a sample of the
-    ``n_ids`` ids take their group from the sample and skip the shuffle, so no task meets a hot key.
+    ``n_ids`` ids take their group from the sample and are salted by id, so no task meets a hot key.
     """
     sample = keys.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n_ids // _IDS_IN_SAMPLE))) == 0)
     hot_keys = checkpointed(
@@ -73,12 +73,13 @@ def group_by_shared_keys(keys: DataFrame, n_ids: int) -> DataFrame:
         .orderBy(F.desc("n_ids"), "key")
         .limit(_MAX_HOT_KEYS)
     )
-    same_key = Window.partitionBy("key")
-    ordinary = (
-        keys.join(F.broadcast(hot_keys), "key", "left_anti")
-        .select(F.min("id").over(same_key).alias("group"), "id", F.max("id").over(same_key).alias("last"))
-        .where(F.col("group") != F.col("last"))
+    is_hot = F.col("group").isNotNull()
+    same_key = Window.partitionBy("salted_key")
+    return (
+        keys.join(F.broadcast(hot_keys), "key", "left")
+        .select("id", "group", F.when(is_hot, F.xxhash64("key", "id")).otherwise(F.col("key")).alias("salted_key"))
+        .withColumns({"first": F.min("id").over(same_key), "last": F.max("id").over(same_key)})
+        .where(is_hot | (F.col("first") != F.col("last")))
+        .groupBy(F.coalesce("group", "first").alias("group"), "id")
+        .agg(F.count("*").alias("n_keys"))
     )
-    hot = keys.join(F.broadcast(hot_keys), "key")
-    memberships = ordinary.select("group", "id").union(hot.select("group", "id"))
-    return memberships.groupBy("group", "id").agg(F.count("*").alias("n_keys"))

@@ -126,7 +126,7 @@ class _Linker:
             self._n_blocks(F.sum(_load())).alias("n_blocks"),
             F.max(F.struct("centrality", "id"))["id"].alias("hub"),
         )
-        return members.select("group", "id").join(self.stored(groups), "group")
+        return self.stored(members.select("group", "id").join(self.stored(groups), "group"))
 
     def _texts_of(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The distinct texts of the documents that are in a group. Most are in none."""
