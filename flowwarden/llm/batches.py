@@ -46,6 +46,9 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, pa.L
         stop = min(len(texts), int(np.searchsorted(weight_before, weight_before[start] + BLOCK_BYTES)))
         yield slice(start, stop), texts[start:stop]
         start = stop
+        if start < len(texts):
+            # Arrow's allocator would otherwise hold the peak of every kind of block for the worker's life.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
