@@ -70,9 +70,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and its spans, by a model that has not seen the held-out fifth."""
     model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~is_held_out()))
     identified = _documents(spark, data_dir).select("doc_id", model.identify("text").alias("result"))
-    return identified.select(
-        "doc_id", is_held_out().alias("held_out"), F.col("result.lang").alias("lang_pred"), "result.score", "result.spans"
-    )
+    predictions = identified.select("doc_id", is_held_out().alias("held_out"), "result.*")
+    return predictions.withColumnRenamed("lang", "lang_pred")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from flowwarden.llm.site_templates import extract_main_text
 from flowwarden.operators.reshape import small_table
 from tests.support import assert_rows, read_arrow
 
+FRAGMENTS = "<p> </p> <nav> </nav> <article> <h1> <a> </a> <b> </b> <li> < > <!-- ' = & x".split()
+
 
 def extracted(spark, pages):
     """The text of each ``(url, html)``, in order."""
@@ -46,7 +48,7 @@ def test_markup_rules(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <nav> </nav> <article> <h1> <a> </a> <b> </b> <li> < > <!-- ' = & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_lines(parts):
     text = Page("".join(parts)).main_text()
     assert text == "\n".join(" ".join(line.split()) for line in text.splitlines() if line.strip())

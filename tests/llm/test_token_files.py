@@ -4,7 +4,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from flowwarden.llm import batches, queries
 from flowwarden.llm.token_files import ShardLayout, write_token_files
