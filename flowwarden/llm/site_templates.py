@@ -21,7 +21,7 @@ from flowwarden.llm.html_tree import Page
 from flowwarden.operators.lookup import join_lookup
 from flowwarden.session import temporary_tables
 
-_SURVEY_TYPE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_PAGE_HASHES_TYPE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())})
 # Subtree hashes are never negative. Every page has this one, so its count is the host's size.
 _WHOLE_PAGE = -1
 
@@ -61,11 +61,11 @@ def find_templates(
     article that is reachable by many URLs would be taken for the template. Only hashes are shuffled,
     and they are counted before the shuffle, so a dominant host causes no skew.
     """
-    survey = map_texts(_survey, "html", "struct<content: bigint, subtrees: array<bigint>>")
+    hashes = map_texts(_page_hashes, "html", "struct<content: bigint, subtrees: array<bigint>>")
     counts = (
         pages.select(host_of(F.col("url")).alias("host"), "html")
         .where(F.col("host").isNotNull())
-        .select("host", survey.alias("page"))
+        .select("host", hashes.alias("page"))
         .select("host", "page.content", F.explode_outer("page.subtrees").alias("subtree"))
         .groupBy("host", "subtree")
         .agg(F.count_distinct("content").alias("n_pages"))
@@ -111,12 +111,12 @@ def _parse(block: pa.LargeBinaryArray) -> Iterator[Page]:
     return (Page(html.decode("utf-8-sig", errors="replace")) for html in block.to_pylist())
 
 
-def _survey(block: pa.LargeBinaryArray) -> pa.StructArray:
+def _page_hashes(block: pa.LargeBinaryArray) -> pa.StructArray:
     rows = [
         (xxh3_64_intdigest(page.main_text().encode()) >> 1, [_WHOLE_PAGE, *page.subtree_hashes()])
         for page in _parse(block)
     ]
-    return pa.array(rows, _SURVEY_TYPE)
+    return pa.array(rows, _PAGE_HASHES_TYPE)
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
