@@ -13,7 +13,7 @@ from flowwarden.llm.batches import binary_array, flat_bytes, flat_lists, hash_va
 # Contractions, letters, digits, other signs and white space; merges never cross these matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_CACHE_BYTES = 72 * 2**20
+MAX_CACHE_BYTES = 56 * 2**20
 
 _ALPHANUMERIC, _SIGN, _SPACE, _OTHER_BLANK, _MAYBE_BLANK, _NOT_ASCII = range(6)
 # The first UTF-8 bytes of all white space beyond ASCII.
