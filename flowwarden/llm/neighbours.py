@@ -4,8 +4,9 @@ Every vector goes to one bucket per table, and every query to the buckets that i
 a bounded tile of one bucket exactly and returns each query's best few, so candidates never become rows.
 A crowded bucket is cut into tiles on both sides.
 
-How many probes are needed depends on the data. They are set by measuring, for a sample of the vectors,
-where the true neighbours lie.
+How many tables and probes are needed depends on the data. They are set by measuring, for a sample of the
+vectors, where the true neighbours lie. A table costs a copy of the corpus and a probe a copy of the
+queries, so a few queries get few tables with many probes, and many queries the reverse.
 """
 
 from __future__ import annotations
@@ -30,26 +31,29 @@ from flowwarden.session import materialized, ship_package, temporary_tables
 _RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 _MAX_PROBES = 1024
 _VECTORS_PER_STEP = 256
-# Sending a query to a bucket costs about as much as scoring this many candidates there.
-_CANDIDATES_PER_PROBE = 500
+# Sending a vector to a bucket costs about as much as scoring this many candidates there.
+_CANDIDATES_PER_COPY = 500
+# A single rotation can cut through a whole cluster that the sample has missed.
+_MIN_TABLES = 2
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Settings of a search.
 
-    Probes are chosen so that ``sample_size`` vectors of the corpus find ``target_recall`` of their
-    true neighbours among all rows. A task holds about ``block_size`` vectors and as many queries.
+    Up to ``max_tables`` tables and their probes are chosen so that ``sample_size`` vectors of the corpus
+    find ``target_recall`` of their true neighbours among all rows. A task holds about ``block_size``
+    vectors and as many queries.
     """
 
     k: int = 5
-    n_tables: int = 8
+    max_tables: int = 8
     target_recall: float = 0.98
     sample_size: int = 256
     block_size: int = 4096
 
     def __post_init__(self) -> None:
-        if min(self.k, self.n_tables, self.sample_size, self.block_size) < 1 or not 0 < self.target_recall <= 1:
+        if min(self.k, self.max_tables, self.sample_size, self.block_size) < 1 or not 0 < self.target_recall <= 1:
             raise InvalidInputError(f"Sizes must be positive and the recall 1 at most: {self}")
 
     def search(
@@ -74,14 +78,15 @@ class NeighbourSearch:
             queries = usable_vectors(queries, id_column, vector_column)
             queries = stored(queries.where(F.size("vector") == dimension))
 
-            found = stored(self._probe(queries, corpus, self.tune(corpus, dimension, n_vectors)))
+            tables = self.tune(corpus, dimension, n_vectors, queries.count())
+            found = stored(self._probe(queries, corpus, tables))
             served = found.where(F.col("rank") == self.k).select("query_id")
             starved = stored(queries.join(served.toDF("id"), "id", "left_anti"))
             if not starved.isEmpty():
                 found = found.join(served, "query_id").union(self._probe(starved, corpus, _exhaustive(dimension)))
             return materialized(found, "neighbours")
 
-    def tune(self, corpus: DataFrame, dimension: int, n_vectors: int) -> CrossPolytopeTables:
+    def tune(self, corpus: DataFrame, dimension: int, n_vectors: int, n_queries: int) -> CrossPolytopeTables:
         """The cheapest tables that reach the target recall on a sample of :func:`usable_vectors`."""
         sample = corpus.orderBy(F.xxhash64("id")).limit(self.sample_size).toArrow().sort_by("id")
         ids, vectors = sample["id"].to_numpy(), _matrix(sample["vector"])
@@ -94,19 +99,23 @@ class NeighbourSearch:
             return _exhaustive(dimension)
         asker, neighbours = np.searchsorted(ids, truth["query_id"].to_numpy()), _matrix(truth["vector"])
 
-        options, tables = [], CrossPolytopeTables(dimension, self.n_tables)
+        options, tables = [], CrossPolytopeTables(dimension, self.max_tables)
         while True:
             probed = tables.buckets(vectors, tables.n_buckets if tables.n_hashes == 1 else _MAX_PROBES)
             homes = tables.buckets(neighbours, 1)
-            is_hit = np.array([(probed[query] == home).any(axis=0) for query, home in zip(asker, homes)])
-            recall = np.logical_or.accumulate(is_hit, axis=1).mean(axis=0)
-            if recall[-1] < self.target_recall:
-                break
-            options.append(replace(tables, n_probes=int(np.argmax(recall >= self.target_recall)) + 1))
-            if n_vectors / tables.n_buckets <= _CANDIDATES_PER_PROBE:
-                break
+            is_hit = np.array([probed[query] == home for query, home in zip(asker, homes)])
+            sufficient = list(self._sufficient(tables, is_hit))
+            options += sufficient
+            if not sufficient or n_vectors / tables.n_buckets <= _CANDIDATES_PER_COPY:
+                return min(options, key=partial(_cost, n_vectors, n_queries))
             tables = replace(tables, n_hashes=tables.n_hashes + 1)
-        return min(options, key=lambda one: one.n_probes * (_CANDIDATES_PER_PROBE + n_vectors / one.n_buckets))
+
+    def _sufficient(self, tables: CrossPolytopeTables, is_hit: np.ndarray) -> Iterator[CrossPolytopeTables]:
+        """Each number of tables with the fewest probes that suffice, given ``is_hit[neighbour, table, probe]``."""
+        is_found = np.logical_or.accumulate(np.logical_or.accumulate(is_hit, axis=1), axis=2)
+        for n_tables, is_enough in enumerate(is_found.mean(axis=0) >= self.target_recall, start=1):
+            if n_tables >= min(_MIN_TABLES, self.max_tables) and is_enough.any():
+                yield replace(tables, n_tables=n_tables, n_probes=int(is_enough.argmax()) + 1)
 
     def _probe(self, queries: DataFrame, corpus: DataFrame, tables: CrossPolytopeTables) -> DataFrame:
         def in_buckets(vectors: DataFrame, count: int, is_query: bool) -> DataFrame:
@@ -170,6 +179,12 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     )
 
 
+def _cost(n_vectors: int, n_queries: int, tables: CrossPolytopeTables) -> float:
+    """The work of a search in scored candidates, with the shuffled copies of rows and queries."""
+    n_visits = n_queries * tables.n_probes
+    return tables.n_tables * (_CANDIDATES_PER_COPY * (n_vectors + n_visits) + n_visits * n_vectors / tables.n_buckets)
+
+
 def _exhaustive(dimension: int) -> CrossPolytopeTables:
     tables = CrossPolytopeTables(dimension, n_tables=1)
     return replace(tables, n_probes=tables.n_buckets)

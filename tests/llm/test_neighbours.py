@@ -48,11 +48,20 @@ def test_clustered_vectors_need_few_probes(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 8)).repeat(25, axis=0) + 0.1 * rng.normal(size=(10_000, 8))
     corpus, search = embeddings(spark, enumerate(vectors.tolist())), NeighbourSearch()
-    tables = search.tune(usable_vectors(corpus, "vec_id", "embedding"), 8, 10**7)
+    tables = search.tune(usable_vectors(corpus, "vec_id", "embedding"), 8, 10**7, 10**5)
     assert tables.n_hashes > 1 and tables.n_tables * tables.n_probes / tables.n_buckets < 0.01
     assert recall(search.search(corpus.where("vec_id % 100 = 0"), corpus), vectors, range(0, 10_000, 100)) >= 0.9
 
 
+def test_few_queries_get_fewer_copies_of_the_corpus_at_the_same_recall(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    corpus, search = embeddings(spark, enumerate(vectors.tolist())), NeighbourSearch()
+    usable = usable_vectors(corpus, "vec_id", "embedding")
+    few, many = (search.tune(usable, 32, 3000, n_queries) for n_queries in (30, 10**7))
+    assert few.n_tables < many.n_tables and few.n_probes > many.n_probes
+    assert recall(search.search(corpus.where("vec_id % 100 = 0"), corpus), vectors, range(0, 3000, 100)) >= 0.95
+
+
 def test_cutting_crowded_buckets_into_tiles_changes_nothing(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 6))
     vectors[::3] = vectors[0]
