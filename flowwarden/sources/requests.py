@@ -92,7 +92,7 @@ def _judged(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     requests = requests.select("request_id", "body")
     return (
-        (_drop_nearby_retries(requests) if requests.isStreaming else spread(requests))
+        spread(_drop_nearby_retries(requests) if requests.isStreaming else requests)
         .withColumn("objects", json_objects(F.col("body"), variant_fields(features)))
         .withColumn("records", computed_once(numbers))
         .withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)))

@@ -1,6 +1,8 @@
 """Sources, sinks and pacing that all streaming jobs share.
 
 A job owns one folder. Each of its tables is a subfolder, with a checkpoint in ``checkpoints/``.
+A stream keeps the ``spark.sql.shuffle.partitions`` that it first starts with and commits a state store
+for each in every batch, so size that setting to a batch rather than to the whole history.
 """
 
 from __future__ import annotations
@@ -23,8 +25,6 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Superseded snapshots stay for a few batches, so that a reader of one is not cut off.
 _SNAPSHOTS_KEPT = 5
 _POLL_SECONDS = 1
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_SMALL_STATE_PARTITIONS = 4
 
 
 def read_feed(
@@ -84,14 +84,7 @@ class StreamJob:
         writer = totals.writeStream.outputMode("complete").foreachBatch(
             lambda state, batch_id: snapshots.publish({SNAPSHOT_TABLE: present(state)}, batch_id)
         )
-        # A stream keeps the number of shuffle partitions it first starts with, and commits a state
-        # store for each in every batch. State that is published whole needs only a few.
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, _SMALL_STATE_PARTITIONS)
-        try:
-            return self._start(table, writer)
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+        return self._start(table, writer)
 
     def poll(
         self, table: str, schema: str, update: Callable[[Version | None], Mapping[str, DataFrame]]
