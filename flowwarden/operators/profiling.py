@@ -199,22 +199,38 @@ def estimate_medians(
 
 
 def estimate_skew_profile(
-    flows: DataFrame, gates: SkewGates = SkewGates(), features: Sequence[str] = FEATURES
+    flows: DataFrame,
+    gates: SkewGates = SkewGates(),
+    features: Sequence[str] = FEATURES,
+    tasks_per_merge: int = TASKS_PER_MERGE,
 ) -> DataFrame:
     """:func:`skew_profile` with distinct counts within 5%, from one scan and no shuffle of values."""
-    finite, n_rows = F.col("finite"), F.count("is_cell")
+    finite = F.col("finite")
     sketch = F.hll_sketch_agg(F.when(finite.isNotNull(), F.xxhash64(finite)), _VALUE_SKETCH_BITS)
+    moments = F.struct(
+        F.count(finite).alias("n"),
+        F.avg(finite).alias("mean"),
+        F.var_pop(finite).alias("second"),
+        (F.coalesce(F.skewness(finite), F.lit(0.0)) * F.pow(F.var_pop(finite), 1.5)).alias("third"),
+    )
     measured = (
         melt(flows, features)
         .selectExpr("position", f"{finite_or_null_sql('value')} AS finite", "true AS is_cell")
         .unionByName(every_position(flows.sparkSession, features), allowMissingColumns=True)
+        .groupBy("position", _merge_group(tasks_per_merge))
+        .agg(
+            F.count("is_cell").alias("n_rows"),
+            F.count_if(finite == 0).alias("n_zero"),
+            moments.alias("part"),
+            sketch.alias("sketch"),
+        )
         .groupBy("position")
         .agg(
             feature_name(features),
-            F.count(finite).alias("n_finite"),
-            F.skewness(finite).alias("population_skewness"),
-            F.try_divide(n_rows - F.count_if(finite == 0), n_rows).alias("nonzero_share"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.sum("part.n").alias("n_finite"),
+            F.collect_list(F.when(F.col("part.n") > 0, F.col("part"))).alias("parts"),
+            F.expr("try_divide(sum(n_rows - n_zero), sum(n_rows)) AS nonzero_share"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
     distinct = F.col("distinct_estimate")
@@ -225,7 +241,7 @@ def estimate_skew_profile(
         & (F.col("nonzero_share") >= gates.min_nonzero_share)
         & ~F.col("feature").isin(list(gates.excluded))
     )
-    return measured.select(
+    return _with_pooled_skewness(measured).select(
         "feature",
         skewness.alias("skewness"),
         "nonzero_share",
@@ -250,5 +266,18 @@ def estimate_distinct_flows(
     )
 
 
+def _with_pooled_skewness(measured: DataFrame) -> DataFrame:
+    """Add the ``population_skewness`` of ``n_finite`` values, given the central moments of their ``parts``."""
+
+    def mean_of(term: str) -> Column:
+        return F.expr(f"aggregate(parts, 0D, (total, part) -> total + part.n / n_finite * ({term}))")
+
+    shift = "(part.mean - pooled_mean)"
+    second = mean_of(f"part.second + pow({shift}, 2)")
+    third = mean_of(f"part.third + 3 * {shift} * part.second + pow({shift}, 3)")
+    centred = measured.withColumn("pooled_mean", mean_of("part.mean"))
+    return centred.withColumn("population_skewness", F.try_divide(third, F.pow(second, 1.5)))
+
+
 def _merge_group(tasks_per_merge: int) -> Column:
     return F.floor(F.spark_partition_id() / tasks_per_merge).alias("merge_group")

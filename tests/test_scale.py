@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowwarden.operators.cleaning import clean
 from flowwarden.operators.labels import class_counts
 from flowwarden.operators.lookup import join_lookup
+from flowwarden.operators.profiling import estimate_skew_profile, skew_profile
 from flowwarden.operators.ranking import with_row_number, with_running_total
 from flowwarden.operators.sampling import split_by_hash
 from flowwarden.queries import decisions, quality, sampling
@@ -34,6 +35,26 @@ def test_a_salted_lookup_also_splits_identical_rows(spark):
     assert sum(per_task) == 4000 and max(per_task) <= 2000
 
 
+@pytest.mark.parametrize("tasks_per_merge", [1, 3])
+def test_moments_merged_in_two_levels_give_the_exact_skewness(spark, tasks_per_merge):
+    columns = {
+        "tail": "exp(id / 100)",
+        "far_off": "1e6 + pow(id / 300, 3)",
+        "steps": "double(id >= 600)",
+        "late": "IF(id < 400, NULL, sqrt(id))",
+        "flat": "0.1D",
+    }
+    flows = spark.range(800, numPartitions=8).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    exact = {row.feature: row for row in skew_profile(flows, features=list(columns)).collect()}
+    estimated = estimate_skew_profile(flows, features=list(columns), tasks_per_merge=tasks_per_merge).collect()
+    assert len(estimated) == len(exact)
+    for row in estimated:
+        expected = exact[row.feature]
+        assert row.skewness == pytest.approx(expected.skewness, abs=1e-8)
+        assert (row.nonzero_share, row.selected) == (expected.nonzero_share, expected.selected)
+        assert row.distinct_estimate == pytest.approx(expected.distinct_values, rel=0.05)
+
+
 def test_running_totals_over_ranges_equal_plain_ones(spark):
     frame = spark.range(900).selectExpr("id", "IF(id % 10 = 0, 'small', 'hot') AS part")
     totals = with_running_total(
