@@ -23,9 +23,11 @@ from flowwarden.operators.cleaning import require_columns
 from flowwarden.operators.ranking import ROWS_PER_SORT_TASK, with_running_total
 from flowwarden.operators.reshape import melt
 from flowwarden.schema import FEATURES
-from flowwarden.session import cached, input_file_count
+from flowwarden.session import cached, input_bytes
 
 _CELLS_PER_LOG_UNIT = 1024
+_INPUT_BYTES_PER_TASK = 32 * 2**20
+_MAX_TASKS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -243,6 +245,6 @@ def feature_distributions(
         .agg(F.count("*").alias("n_rows"))
     )
     # Spark does not merge the small partitions of a cached result, and every pass would pay for them.
-    n_tasks = max(flows.sparkSession.sparkContext.defaultParallelism, input_file_count(flows))
-    with cached(counts.coalesce(n_tasks)) as table:
+    n_tasks = max(flows.sparkSession.sparkContext.defaultParallelism, input_bytes(flows) // _INPUT_BYTES_PER_TASK)
+    with cached(counts.coalesce(min(n_tasks, _MAX_TASKS))) as table:
         yield Distributions(table, features)

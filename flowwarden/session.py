@@ -166,6 +166,12 @@ def input_file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the bytes that ``frame`` reads. A source of unknown size counts as huge."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share a scan of a few small files among the cores, ahead of CPU-heavy work.
 

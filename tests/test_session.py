@@ -63,3 +63,12 @@ def test_releasing_a_cache_spares_that_of_an_equal_plan(spark):
             assert inner.columns == ["id"]
         assert "InMemoryTableScan" in physical_plan(outer.where("id > 0"))
     assert "InMemoryTableScan" not in physical_plan(outer.where("id > 0"))
+
+
+def test_input_bytes_add_up_the_files_of_every_source(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    n_bytes = sum(file.stat().st_size for file in tmp_path.glob("table/*.parquet"))
+    assert session.input_bytes(table.where("id > 5")) == n_bytes
+    assert session.input_bytes(table.join(table, "id")) == 2 * n_bytes
+    assert session.input_bytes(spark.createDataFrame([(1,)], "id int")) > 2**60
