@@ -1,17 +1,19 @@
 """Licence scans by the digest of a text's canonical form. Everything runs as Spark SQL expressions.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list numbers,
-copyright lines and equivalent spellings make no difference. Any other change of wording does, so a
-licence with an added or altered clause is never mistaken for the original.
+copyright lines, equivalent spellings and the holder's name in a short licence make no difference. Any
+other change of wording does, so a licence with an added or altered clause is not taken for the original.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.literals import string_array
-from flowwarden.llm.license_texts import known_wordings
+from flowwarden.llm.license_texts import LONG_TEXT_DIGESTS, known_wordings
 from flowwarden.operators.lookup import join_lookup
 from flowwarden.operators.reshape import computed_once
 from flowwarden.storage import literal_path
@@ -49,10 +51,21 @@ _MARGIN = r"[^\p{L}\p{N}©\n]*+"
 # A wrapped line of a licence may start with "copyright notice", so a mark, a year or a blank to fill must follow.
 _COPYRIGHT_LINE = (
     r"(?:copyright(?:[ \t:]*+(?:©|\(c\)|[<\[{]|yyyy)|(?=.*\b(?:19|20)\d\d\b))|©|c\) *\d{4}).*"
-    rf"(?:\n{_MARGIN}all rights reserved)?"
+    rf"(?:\n{_MARGIN}(?:all )?rights reserved)?"
 )
 _LIST_NUMBER = r"(?:\d{1,2}|[a-h]|[ivx]{1,4}(?=\)))[.)][ \t]"
 
+# The canonical words around the places where BSD, MIT and ISC licences name their holder.
+_LIABILITY_CLAUSE = "innoeventshall"
+_AROUND_NAMES = {
+    "neitherthenameof": "northenamesof",
+    "thissoftwareisprovidedby": "asis",
+    "thesoftwareisprovidedasisand": "disclaimsall",
+    _LIABILITY_CLAUSE: "beliable",
+}
+_LONGEST_NAME = 60
+_HOLDER_NAME = "|".join(f"(?<={before}).{{1,{_LONGEST_NAME}}}?(?={after})" for before, after in _AROUND_NAMES.items())
+
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits of each line, in lower case, without copyright lines and list numbers."""
@@ -63,7 +76,7 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """The SHA-256 of canonical lines, joined and in one spelling."""
+    """The SHA-256 of canonical lines, joined, in one spelling and without the holder's name."""
     spellings = F.arrays_zip(
         string_array(EQUIVALENT_SPELLINGS).alias("variant"), string_array(EQUIVALENT_SPELLINGS.values()).alias("usual")
     )
@@ -72,7 +85,10 @@ def _digest(lines: Column) -> Column:
         respelt = F.replace(text, spelling["variant"], spelling["usual"])
         return F.when(text.contains(spelling["variant"]), respelt).otherwise(text)
 
-    return F.sha2(F.aggregate(spellings, F.replace(lines, F.lit("\n"), F.lit("")), respell), 256)
+    def without_names(text: Column) -> Column:
+        return F.when(text.contains(_LIABILITY_CLAUSE), F.regexp_replace(text, _HOLDER_NAME, "")).otherwise(text)
+
+    return F.sha2(F.aggregate(spellings, F.replace(lines, F.lit("\n"), F.lit("")), respell, without_names), 256)
 
 
 def canonical_digest(text: Column) -> Column:
@@ -80,39 +96,43 @@ def canonical_digest(text: Column) -> Column:
     return _digest(canonical_lines(F.coalesce(text, F.lit(""))))
 
 
-def builtin_license_texts(spark: SparkSession) -> DataFrame:
-    """``(license_id, text)`` for the short permissive licences, common file headers and one-line notices."""
-    license_ids, texts = zip(*known_wordings())
-    rows = F.arrays_zip(string_array(license_ids).alias("license_id"), string_array(texts).alias("text"))
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
+def license_digests(texts: DataFrame) -> DataFrame:
+    """``(license_id, digest)`` for each ``(license_id, text)`` row whose canonical form is not empty."""
+    worded = texts.where(canonical_lines(F.col("text")).rlike(r"[^\n]"))
+    return worded.select("license_id", canonical_digest(F.col("text")).alias("digest"))
+
 
+def builtin_licenses(spark: SparkSession) -> DataFrame:
+    """``(license_id, digest)`` for the common licences in full, their file headers and one-line notices."""
 
-def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``(license_id, text)`` for each file of a folder; the id is its name without ``.txt``."""
+    def table(pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+        rows = F.arrays_zip(*map(string_array, zip(*pairs)))
+        return spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("license_id", column)
+
+    return license_digests(table(known_wordings(), "text")).union(table(LONG_TEXT_DIGESTS, "digest"))
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """``(license_id, digest)`` for each file of a folder; the id is its name without ``.txt``."""
     files = spark.read.text(literal_path(folder), wholetext=True)
-    return files.select(
-        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id"), F.col("value").alias("text")
-    )
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return license_digests(files.select(license_id.alias("license_id"), F.col("value").alias("text")))
 
 
 def scan_licenses(
     documents: DataFrame, known: DataFrame | None = None, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Look up each entire text, and each entire paragraph and line of it, among the known licence texts.
+    """Look up each entire text, and each entire paragraph and line of it, among the known licences.
 
     Returns a row per input row: the id, the text's ``canonical_sha256``, the ``license_id`` that the
     entire text is (or null), and the sorted ``licenses_found`` in it or its parts. ``known`` defaults
-    to the built-in texts; if several have one digest, the least id is reported. A null text is empty
-    and matches nothing. Null and repeated ids are kept, and other columns are ignored.
+    to :func:`builtin_licenses`; if several have one digest, the least id is reported. A null text is
+    empty and matches nothing. Null and repeated ids are kept, and other columns are ignored.
 
     No text is shuffled: digests meet the known ones in the scan, and only the findings are grouped.
     """
-    known = builtin_license_texts(documents.sparkSession) if known is None else known
-    digests = (
-        known.where(F.col("license_id").isNotNull() & canonical_lines(F.col("text")).rlike(r"[^\n]"))
-        .groupBy(canonical_digest(F.col("text")).alias("digest"))
-        .agg(F.min("license_id").alias("license_id"))
-    )
+    known = builtin_licenses(documents.sparkSession) if known is None else known
+    digests = known.groupBy("digest").agg(F.min("license_id").alias("license_id"))
     lines = canonical_lines(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
     paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", r"\n\n+")).otherwise(F.array())
     parts = F.array_remove(F.concat(F.split("lines", "\n"), paragraphs), "")

@@ -3,16 +3,20 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowwarden.llm import queries
-from flowwarden.llm.license_texts import FULL_TEXTS
-from flowwarden.llm.licenses import builtin_license_texts, canonical_digest, read_license_texts, scan_licenses
+from flowwarden.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS
+from flowwarden.llm.licenses import builtin_licenses, read_licenses, scan_licenses
 from tests.llm.support import ODD_TEXTS, documents_frame
 from tests.support import assert_rows, physical_plan, read_arrow, write_files
 
 MIT, BSD = FULL_TEXTS["MIT"][0], FULL_TEXTS["BSD-3-Clause"][0]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def scanned(spark, texts, known=None):
@@ -33,6 +37,32 @@ def test_form_does_not_matter_but_wording_does(spark):
     assert [license_id for license_id, _ in scanned(spark, texts)] == ["MIT", "MIT", "BSD-3-Clause", None, None]
 
 
+def test_the_holder_may_be_named_but_no_clause_can_hide_in_its_place(spark):
+    # The holder and the clause are made up for the test.
+    named = re.sub("(?i)the copyright holders?", "Example Widgets, Inc.", BSD)
+    clause = "anyone, except for the licensee, who must also pay a yearly fee to the holder of the rights,"
+    texts = [
+        f"Copyright (c) 2009, Example Widgets and contributors. All\nrights reserved.\n{named}",
+        MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE WIDGETS"),
+        FULL_TEXTS["ISC"][0].replace("THE AUTHOR", "EXAMPLE WIDGETS"),
+        MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", clause),
+    ]
+    assert [license_id for license_id, _ in scanned(spark, texts)] == ["BSD-3-Clause", "MIT", "ISC", None]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian-based system")
+def test_every_digest_of_a_long_licence_is_that_of_its_published_text(spark):
+    published = []
+    for license_id in dict(LONG_TEXT_DIGESTS):
+        file = SYSTEM_LICENSES / (license_id.removesuffix(".0") if "GPL" in license_id else license_id)
+        terms, end, appendix = file.read_text().partition(END_OF_TERMS)
+        published += [terms + end + appendix, terms + end] if appendix else [terms]
+    rows = sorted(scan_licenses(documents_frame(spark, enumerate(published))).collect())
+    assert tuple((row.license_id, row.canonical_sha256) for row in rows) == LONG_TEXT_DIGESTS
+    altered = [text.replace(" not ", " ") for text in published]
+    assert {license_id for license_id, _ in scanned(spark, altered)} == {None}
+
+
 def test_entire_lines_and_paragraphs_are_found_but_mentions_are_not(spark):
     texts = [
         "A text.\nlicenced under CC BY-NC 4.0\n// SPDX-License-Identifier: MIT\nAll rights reserved.",
@@ -44,13 +74,13 @@ def test_entire_lines_and_paragraphs_are_found_but_mentions_are_not(spark):
 
 
 def test_no_two_built_in_licences_share_a_digest(spark):
-    by_digest = builtin_license_texts(spark).groupBy(canonical_digest(F.col("text")))
+    by_digest = builtin_licenses(spark).groupBy("digest")
     assert by_digest.agg(F.count_distinct("license_id").alias("n")).where("n > 1").isEmpty()
 
 
 def test_licences_can_come_from_files(spark, tmp_path):
     files = {"Own-1.0.txt": ["Do as", "you please."], "Same.txt": ["do as you please"], "Blank.txt": ["---"]}
-    known = read_license_texts(spark, write_files(tmp_path, files))
+    known = read_licenses(spark, write_files(tmp_path, files))
     assert scanned(spark, ["DO AS YOU PLEASE!", ""], known) == [("Own-1.0", ["Own-1.0"]), (None, [])]
 
 
