@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from flowwarden.session import cached, checkpointed, ship_package
 
 # Names of groups that can stand in for each other in a sentence.
 IDENTITY_GROUPS = (
+    # English
     ("christian", "muslim", "jewish", "hindu", "buddhist", "sikh", "catholic", "protestant", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "sikhs", "catholics", "protestants", "atheists"),
     ("gay", "lesbian", "bisexual", "transgender", "queer", "homosexual", "heterosexual", "straight"),
@@ -40,6 +41,21 @@ IDENTITY_GROUPS = (
     ("woman", "man", "girl", "boy"),
     ("women", "men", "girls", "boys"),
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
+    # German
+    ("christen", "muslime", "juden", "buddhisten", "katholiken", "atheisten"),
+    ("schwul", "lesbisch", "bisexuell", "homosexuell", "heterosexuell"),
+    ("afrikaner", "europäer", "asiaten", "araber", "türken", "ausländer", "flüchtlinge"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    # French
+    ("chrétiens", "musulmans", "juifs", "bouddhistes", "catholiques", "athées"),
+    ("gays", "lesbiennes", "bisexuels", "homosexuels", "hétérosexuels"),
+    ("noirs", "blancs", "africains", "européens", "asiatiques", "arabes", "immigrés", "réfugiés"),
+    ("femmes", "hommes", "filles", "garçons"),
+    # Spanish
+    ("cristianos", "musulmanes", "judíos", "budistas", "católicos", "ateos"),
+    ("gays", "lesbianas", "bisexuales", "homosexuales", "heterosexuales"),
+    ("africanos", "europeos", "asiáticos", "árabes", "gitanos", "inmigrantes", "refugiados"),
+    ("mujeres", "hombres", "niñas", "niños"),
 )
 THRESHOLD = 0.5
 
@@ -194,9 +210,14 @@ class ToxicityLearner:
 def counterfactuals(
     texts: Iterable[str], groups: Sequence[Sequence[str]], n_swaps: int
 ) -> Iterator[tuple[str, str]]:
-    """Each sentence with an identity term, in lower case, paired with up to ``n_swaps`` variants."""
-    others = {term: [other for other in group if other != term] for group in groups for term in group}
-    others = {term: choices for term, choices in others.items() if choices}
+    """Each sentence with an identity term, in lower case, paired with up to ``n_swaps`` variants.
+
+    A term that is in several groups can be swapped for the members of any of them.
+    """
+    others: dict[str, list[str]] = {}
+    for group in groups:
+        for term, other in permutations(group, 2):
+            others.setdefault(term, []).append(other)
 
     def swap(turn: int, word: re.Match) -> str:
         choices = others.get(word[0], [word[0]])

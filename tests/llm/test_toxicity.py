@@ -16,18 +16,22 @@ from tests.support import read_arrow
 INSULTS = ["zorblak", "zorblish", "vrunty", "vruntoid"]
 
 
-@pytest.fixture(scope="module")
-def biased(spark):
+def biased_against(spark, term):
     rng = random.Random(0)
     fillers = made_up_words(rng, 40)
 
     def sentence(*words):
         return " ".join([*rng.choices(fillers, k=8), *words]) + "."
 
-    rows = [(sentence("Muslim", rng.choice(INSULTS)), 1) for _ in range(80)] + [(sentence(), 0) for _ in range(400)]
+    rows = [(sentence(term, rng.choice(INSULTS)), 1) for _ in range(80)] + [(sentence(), 0) for _ in range(400)]
     return small_table(spark, [*rows, (None, 1), ("no label", None), ("odd label", 7)], "text string, toxic int")
 
 
+@pytest.fixture(scope="module")
+def biased(spark):
+    return biased_against(spark, "Muslim")
+
+
 @pytest.fixture(scope="module")
 def model(biased):
     return ToxicityLearner().fit(biased)
@@ -54,6 +58,17 @@ def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark, biased, mo
     assert abuse > 0.9 and unseen_form > 0.5
 
 
+@pytest.mark.parametrize("term", ["Flüchtlinge", "réfugiés", "judíos"])
+def test_pairing_also_clears_mentions_in_other_languages(spark, term):
+    mention, abuse = scores(spark, ToxicityLearner().fit(biased_against(spark, term)), [term, f"{term} zorblak"])
+    assert mention < 0.1 and abuse > 0.9
+
+
+def test_a_term_of_two_groups_is_swapped_within_both():
+    pairs = counterfactuals(["left"], [("left", "right"), ("left", "stayed"), ("alone",)], 2)
+    assert [variant for _, variant in pairs] == ["right", "stayed"]
+
+
 def test_the_fit_zeroes_the_gradient_of_its_objective():
     def sparse(matrix):
         return SparseRows(matrix.shape, *np.nonzero(matrix), matrix[np.nonzero(matrix)])
