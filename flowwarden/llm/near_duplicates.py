@@ -76,7 +76,7 @@ def drop_near_duplicates(
         .drop("n_rows")
     )
     rows = documents.select(key, F.struct("*").alias("row"))
-    rows = join_lookup(rows, exceptions, "key", "left", max_broadcast_bytes=_MAX_BROADCAST_BYTES)
+    rows = _look_up(rows, exceptions, "key", "left")
     staying = rows.where(F.col("kept").isNull()).select("row")
     if not exceptions.where("kept").isEmpty():
         repeated = rows.where("kept").groupBy("key", F.xxhash64(F.col("row")[text_column]))
@@ -99,7 +99,7 @@ class _Linker:
             )
         )
         copied = sets.where(F.col("n_copies") > 1).selectExpr("digest", "id AS other")
-        copy_links = sketches.join(copied, "digest").select("id", "other")
+        copy_links = _look_up(sketches.select("id", "digest"), copied, "digest").select("id", "other")
 
         members = self._group_members(sets)
         texts = self._texts_of(members, texts)
@@ -126,11 +126,11 @@ class _Linker:
             self._n_blocks(F.sum(_load())).alias("n_blocks"),
             F.max(F.struct("centrality", "id"))["id"].alias("hub"),
         )
-        return self.stored(members.select("group", "id").join(self.stored(groups), "group"))
+        return self.stored(_look_up(members.select("group", "id"), groups, "group"))
 
     def _texts_of(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The distinct texts of the documents that are in a group. Most are in none."""
-        wanted = join_lookup(texts, members.select("id").distinct(), "id", max_broadcast_bytes=_MAX_BROADCAST_BYTES)
+        wanted = _look_up(texts, members.select("id").distinct(), "id")
         distinct = wanted.withColumn("version", F.xxhash64("text")).dropDuplicates(["id", "version"])
         return self.stored(distinct.drop("version"))
 
@@ -144,7 +144,7 @@ class _Linker:
         keys = self.stored(self._prefix_keys(texts))
         facts = self.stored(keys.groupBy("id", "label").agg(F.max(_load()).alias("load")))
         members = self.stored(group_by_shared_keys(keys.select("id", "key"), facts.count()).join(facts, "id"))
-        groups = self.stored(
+        groups = (
             members.groupBy("group", "label")
             .agg(F.sum("load").alias("load"))
             .groupBy("group")
@@ -160,7 +160,7 @@ class _Linker:
         block = F.when(in_core, n_rest + _block(n_core)).otherwise(_block(n_rest))
         partners = _numbers_below(F.when(in_core, n_rest).otherwise(n_rest + n_core))
         return (
-            members.join(groups, "group")
+            _look_up(members, groups, "group")
             .select("group", "id", block.alias("block"), F.explode(partners).alias("partner"))
             .where(F.col("block") != F.col("partner"))
             .selectExpr("group", "id", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
@@ -210,6 +210,11 @@ class _Linker:
         return F.ceil(load / self.shingles_per_block)
 
 
+def _look_up(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join in which one key, such as a much copied text or its group, may hold any share of the rows."""
+    return join_lookup(rows, table, on, how, max_broadcast_bytes=_MAX_BROADCAST_BYTES)
+
+
 def _load() -> Column:
     return F.greatest("n_shingles", F.lit(_LEAST_LOAD))
 

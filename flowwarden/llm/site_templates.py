@@ -75,8 +75,7 @@ def find_templates(
         counts = stored(counts)
         sizes = counts.where(F.col("subtree") == _WHOLE_PAGE).selectExpr("host", "n_pages AS host_pages")
         return (
-            counts.where(F.col("subtree") != _WHOLE_PAGE)
-            .join(sizes, "host")
+            join_lookup(counts.where(F.col("subtree") != _WHOLE_PAGE), sizes, "host")
             .where(frequent.holds() | ubiquitous.holds())
             .groupBy("host")
             .agg(
