@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go first, then those in no known language, then all but one of each group of near
-duplicates. What is left is tokenised and packed. Each stage's result is written to the cluster's shared
-folder and read back, so a lost executor never repeats an earlier stage.
+duplicates. What is left is tokenised and packed. Each stage's result is written as Parquet and read back,
+so a lost executor never repeats an earlier stage, and a stopped job goes on after its last finished one.
 
     spark-submit corpus_pipeline.py <data folder> <output folder>
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.llm.language import LanguageModel, keep_identified
 from flowwarden.llm.near_duplicates import drop_near_duplicates
@@ -19,8 +20,11 @@ from flowwarden.llm.packing import pack_documents
 from flowwarden.llm.queries import TOKENIZER_FILE
 from flowwarden.llm.tokenizing import vocabulary_path
 from flowwarden.llm.toxicity import ToxicityLearner
-from flowwarden.session import materialized, release_scratch, session_builder, spread
+from flowwarden.session import release_scratch, scratch_folder, session_builder, spread
 from flowwarden.sources.tables import read_table
+from flowwarden.storage import Output, Version
+
+ROWS_TABLE = "rows"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,22 +60,48 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table of the data folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Take the ``documents`` table of the data folder through all stages, in the cluster's shared folder."""
+    *_, packed = run_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return packed.table(ROWS_TABLE)
+
+
+def run_stages(spark: SparkSession, data_dir: str, folder: str) -> dict[str, Version]:
+    """Bring each stage's output in ``folder`` up to date, and return the outputs by stage name.
+
+    An output's manifest holds its ``n_rows`` and the ``input`` that it was made from. A stage runs only
+    if it has no finished output for the present input files or for its predecessor's present output.
+    A change of the code or of the tokenizer is not noticed; take a new folder then.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    source, outputs = f"documents {_fingerprint(docs)}, labels {_fingerprint(labels)}", {}
     for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
-    return docs
+        output = Output(spark, f"{folder}/{name}")
+        version = output.latest()
+        if version is None or version.manifest["input"] != source:
+            draft = output.draft()
+            rows = draft.write_table(ROWS_TABLE, stage(spark, docs, data_dir))
+            version = draft.publish({"input": source, "n_rows": rows.count()})
+        docs, source, outputs[name] = version.table(ROWS_TABLE), version.name, version
+    return outputs
+
+
+def _fingerprint(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and times of the files that hold a table's rows. No column is read."""
+    file = table.metadataColumn("_metadata")
+    hashes = table.select(F.xxhash64(file.file_path, file.file_size, file.file_modification_time).alias("hash"))
+    return hashes.distinct().agg(F.bit_xor("hash")).first()[0]
 
 
 def main() -> None:
-    """Run the pipeline from the command line and write the sequences as Parquet."""
+    """Run or resume the pipeline from the command line, and print each stage's rows and where they lie."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("output", help="the folder for the stages' results; name it again to resume")
     arguments = parser.parse_args()
     spark = session_builder("corpus-pipeline").getOrCreate()
     try:
-        run(spark, arguments.data_dir).write.parquet(arguments.output)
+        for name, version in run_stages(spark, arguments.data_dir, arguments.output).items():
+            print(f"{name}: {version.manifest['n_rows']:,} rows in {version.path}/{ROWS_TABLE}")
     finally:
         release_scratch()
 

@@ -47,6 +47,28 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, text
     assert packed == {n: len(plain_ids(texts[n], 0)) for n in CLEAN}
 
 
+def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, tmp_path, monkeypatch):
+    folder, started = write_corpus(spark, tmp_path, enumerate("abc"), [(0, 0)]), []
+
+    def without(doc_id):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return stage
+
+    def run_with(last_stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(0)), ("last", last_stage)])
+        outputs = corpus_pipeline.run_stages(spark, folder, f"{folder}/out")
+        return [version.manifest["n_rows"] for version in outputs.values()]
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with(lambda spark, docs, data_dir: docs.selectExpr("string(raise_error('stopped')) AS text"))
+    assert run_with(without(1)) == run_with(without(1)) == [2, 1] and started == [0, 1]
+    small_table(spark, [(1, 1)], "doc_id bigint, toxic int").write.mode("append").parquet(f"{folder}/labels.parquet")
+    assert run_with(without(1)) == [2, 1] and started == [0, 1, 0, 1]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert sequences.isEmpty() and sequences.columns == ["sequence_id", "input_ids", "cost", "pieces"]
