@@ -19,6 +19,7 @@ from flowwarden.operators.power_fit import fit_exponents
 from flowwarden.operators.profiling import SkewGates, histograms
 from flowwarden.operators.reshape import melt, replace_columns, small_table
 from flowwarden.schema import FEATURES
+from flowwarden.session import run_together
 
 FILL_STRATEGIES: dict[str, Callable[[Distributions], list[float]]] = {
     "median": Distributions.medians,
@@ -63,14 +64,18 @@ class Preprocessor:
         if fill not in FILL_STRATEGIES:
             raise InvalidInputError(f"Unknown fill {fill!r}; use one of {list(FILL_STRATEGIES)}")
         with feature_distributions(train, features) as raw:
-            fill_values = FILL_STRATEGIES[fill](raw)
-            fits = fit_exponents(raw, fill_values, gates.select(raw) if gates else [])
+            # The summaries come first, because both of the next steps build on them.
+            summaries = raw.summaries
+            fill_values, skewed = run_together(
+                train.sparkSession, [lambda: FILL_STRATEGIES[fill](raw), lambda: gates.select(raw) if gates else []]
+            )
+            fits = fit_exponents(raw, fill_values, skewed)
             exponents = {name: fit.exponent for name, fit in fits.items()}
             shaped = _power_transformed(raw.imputed(fill_values), exponents)
             parameters = tuple(
                 FeatureParameters(
                     feature=name,
-                    is_constant=raw.summaries[position].is_constant,
+                    is_constant=summaries[position].is_constant,
                     is_skewed=name in exponents,
                     fill_value=fill_values[position],
                     power_lambda=exponents.get(name),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from flowwarden.operators.preprocessing import Preprocessor
 from flowwarden.operators.profiling import SkewGates, summarize_quality
 from flowwarden.operators.sampling import SplitShares, split_quotas, split_to_quotas, summarize_splits
 from flowwarden.plans.workspace import Workspace
-from flowwarden.schema import SAMPLE_COLUMNS
+from flowwarden.schema import SAMPLE_COLUMNS, SPLITS
 from flowwarden.session import materialized, run_together
 from flowwarden.sources.splits import StoredSplits
 from flowwarden.storage import Output, Version
@@ -103,20 +104,26 @@ def preprocess(
     cleaning shuffles whole rows; the reports move labels and hashes, and run beside the other steps.
     """
     require_columns(sample, SAMPLE_COLUMNS)
-    cleaned = training_rows(sample, taxonomy)
+    spark = sample.sparkSession
 
-    def split_and_fit() -> tuple[DataFrame, Mapping[str, int], Preprocessor]:
+    def split_and_fit(cleaned: DataFrame) -> tuple[DataFrame, list[Mapping[str, int]], Preprocessor]:
         quotas = split_quotas(class_sizes(cleaned), shares)
         if lacking := [label for label, size in quotas[0].items() if not size]:
             raise InvalidInputError(f"These classes have no training rows: {lacking}")
         flows = split_to_quotas(cleaned, quotas, seed=seed)
-        return flows, quotas[0], _fit(flows.where(F.col("split") == "train"), quotas[0], gates, fill)
+        return flows, quotas, _fit(flows.where(F.col("split") == "train"), quotas[0], gates, fill)
 
-    (flows, sizes, preprocessor), quality, audit = run_together(
-        sample.sparkSession,
+    cleaned, quality = run_together(
+        spark,
         [
-            split_and_fit,
+            lambda: training_rows(sample, taxonomy),
             lambda: _report("Data quality before cleaning", summarize_quality(sample, taxonomy)),
+        ],
+    )
+    (flows, quotas, preprocessor), audit = run_together(
+        spark,
+        [
+            lambda: split_and_fit(cleaned),
             lambda: _report("Rows removed by cleaning", audit_cleaning(sample, cleaned, taxonomy.labels)),
         ],
     )
@@ -128,8 +135,11 @@ def preprocess(
         "settings": {"fill": fill, "gates": asdict(gates)},
         "preprocessor": preprocessor.to_dict(),
     }
-    StoredSplits.save(preprocessor.transform(flows), workspace.splits, list(sizes), provenance)
-    _publish(preprocessor, list(sizes), sizes, workspace)
+    ends = [sum(quota.values()) for quota in quotas]
+    sizes = {split: end - start for split, (start, end) in zip(SPLITS, pairwise([0, *ends]))}
+    classes = list(quotas[0])
+    StoredSplits.save(preprocessor.transform(flows), workspace.splits, classes, provenance, sizes=sizes)
+    _publish(preprocessor, classes, quotas[0], workspace)
     return TrainingData.open(workspace)
 
 

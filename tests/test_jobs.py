@@ -51,6 +51,7 @@ def test_preprocessing_stores_exact_splits_scaled_on_train_alone(spark, small_di
     np.testing.assert_allclose(train.std(ddof=0), train.any(), atol=1e-7)
     assert load_preprocessor(preprocessed.preprocessor) == data.preprocessor
     assert data.splits.version.manifest["cleaning"]["clean_rows"] == len(stored)
+    assert data.splits.sizes == stored.split.value_counts().to_dict()
 
 
 def test_the_pool_holds_raw_test_flows_and_is_reused(spark, small_dir, preprocessed):
