@@ -60,6 +60,26 @@ def test_every_node_takes_the_best_allowed_split(seed, n_rows, min_leaf):
     assert grown.gains == pytest.approx(gains, abs=1e-6)
 
 
+def test_counting_a_large_node_gives_the_cells_that_sorting_gives():
+    bins, classes, draws = random_rows(3, 5000, n_classes=2)
+    bins[:, 2], classes = 7, np.sort(2 * classes)
+    rules = SplitRules(np.ones(3), even_centres(4), 4, 1)
+    counted = gini.count_node_cells(rules, bins.T, 5, classes, draws)
+    assert np.array_equal(counted, gini.count_cells(rules, bins.T, np.full(5000, 5), classes, draws))
+
+
+def test_a_tree_does_not_depend_on_how_its_nodes_are_batched(monkeypatch):
+    bins, classes, draws = random_rows(4, 3000, n_features=9)
+    bins[:, :4] = 1
+    rules, answers = SplitRules(np.array([0.5, 1.0, 7.0]), even_centres(9), 2, 5), []
+    for small_node_rows, batch_rows in ((3000, 3000), (0, 1), (100, 250)):
+        monkeypatch.setattr(trees, "_SMALL_NODE_ROWS", small_node_rows)
+        monkeypatch.setattr(trees, "_BATCH_ROWS", batch_rows)
+        tree = trees.grow_branch(rules, 1, bins, classes, draws - 1).snapshot()
+        answers.append(np.stack(tree.cast_votes(bins, np.arange(3000))).tolist())
+    assert answers[0] == answers[1] == answers[2]
+
+
 def test_a_node_tries_further_features_when_its_candidates_are_constant():
     bins = np.zeros((20, 30), np.uint8)
     bins[10:, 17] = 9
