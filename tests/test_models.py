@@ -173,6 +173,18 @@ def test_shuffling_permutes_one_feature_and_leaves_the_rest(fresh):
     assert rows_of(shuffled.select("x", "y")) != rows_of(fresh.select("x", "y"))
 
 
+def test_a_variant_that_equals_its_row_shares_the_prediction(flat, fresh):
+    n_predicted = []
+
+    def predict(variants):
+        n_predicted.append(variants.count())
+        return flat.predict(variants)
+
+    shared = inspection.shuffled_variants(fresh, NAMES, 1, 1, predict)
+    assert rows_of(shared) == rows_of(flat.predict(inspection.shuffled_variants(fresh, NAMES, 1, 1)))
+    assert shared.count() == 5 * 600 and n_predicted[0] < 4 * 600
+
+
 def test_the_regression_reaches_the_minimum_of_its_objective(linear, train):
     fitted = {row[1:3]: row.coefficient for row in linear.stages.models.coefficients().collect()}
     weights = np.array([[fitted[c, term] for c in linear.classes] for term in ["intercept", *NAMES]])
