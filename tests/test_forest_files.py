@@ -1,10 +1,13 @@
 """Scoring from the files of a forest that is too large to broadcast, on made-up rows."""
 
+from dataclasses import asdict
+
 import pytest
 
 from flowwarden.models import forests
 from flowwarden.models.classifiers import FlatClassifier
 from flowwarden.models.forest_training import RandomForest
+from flowwarden.storage import Output
 from tests.support import rows_of, setting
 
 
@@ -35,3 +38,19 @@ def scored_from_files(models, flows):
 def test_a_new_forest_is_scored_where_it_was_written(fitted, train, copies):
     assert scored_from_files(fitted, train) == rows_of(fitted.with_probabilities(train))
     assert not copies
+
+
+def test_a_loaded_forest_is_scored_where_it_was_saved(spark, tmp_path, fitted, train, copies):
+    draft = Output(spark, str(tmp_path / "my models [1]")).draft()
+    version = draft.publish({"saved": fitted.save(draft)})
+    loaded = forests.Forests.load(version, version.manifest["saved"])
+    assert scored_from_files(loaded, train) == rows_of(fitted.with_probabilities(train))
+    assert not copies
+
+
+def test_a_forest_saved_as_a_plain_table_is_copied_first(spark, tmp_path, fitted, train, copies):
+    draft = Output(spark, str(tmp_path)).draft()
+    draft.write_table("trees", fitted.parts.coalesce(1))
+    loaded = forests.Forests.load(draft.publish({}), asdict(fitted.layout))
+    assert scored_from_files(loaded, train) == rows_of(fitted.with_probabilities(train))
+    assert len(copies) == 1
