@@ -56,3 +56,8 @@ def expected(spark, train):
 def test_branches_are_grown_in_the_jvm_to_the_same_forest(monkeypatch, train, expected):
     forbid(monkeypatch, forest_training, "build_branches")
     assert described(fit(train, branch_rows=20_000), train) == expected
+
+
+def test_bundles_of_whole_trees_are_grown_in_the_jvm_to_the_same_forest(monkeypatch, train, expected):
+    forbid(monkeypatch, forest_training, "build_bundle")
+    assert described(fit(train), train) == expected
