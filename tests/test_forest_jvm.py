@@ -61,3 +61,8 @@ def test_branches_are_grown_in_the_jvm_to_the_same_forest(monkeypatch, train, ex
 def test_bundles_of_whole_trees_are_grown_in_the_jvm_to_the_same_forest(monkeypatch, train, expected):
     forbid(monkeypatch, forest_training, "build_bundle")
     assert described(fit(train), train) == expected
+
+
+def test_crowns_are_tallied_in_the_jvm_to_the_same_forest(monkeypatch, train, expected):
+    forbid(monkeypatch, forest_training, "tally_open_nodes")
+    assert described(fit(train, branch_rows=12_000), train) == expected
