@@ -66,3 +66,8 @@ def test_bundles_of_whole_trees_are_grown_in_the_jvm_to_the_same_forest(monkeypa
 def test_crowns_are_tallied_in_the_jvm_to_the_same_forest(monkeypatch, train, expected):
     forbid(monkeypatch, forest_training, "tally_open_nodes")
     assert described(fit(train, branch_rows=12_000), train) == expected
+
+
+def test_rows_are_sent_to_their_branches_by_the_jvm_for_the_same_forest(monkeypatch, train, expected):
+    forbid(monkeypatch, forest_training, "route_training_rows")
+    assert described(fit(train, branch_rows=30_000), train) == expected
