@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flowwarden.models import forest_training
+from flowwarden.models import forest_training, forests
 from flowwarden.models.classifiers import Stages
 from flowwarden.models.forest_training import RandomForest
+from flowwarden.models.learners import Route
 from tests.support import rows_of, setting
 
 FEATURES = ["x", "y", "flag", "constant", "steps", "noise"]
@@ -71,3 +72,34 @@ def test_crowns_are_tallied_in_the_jvm_to_the_same_forest(monkeypatch, train, ex
 def test_rows_are_sent_to_their_branches_by_the_jvm_for_the_same_forest(monkeypatch, train, expected):
     forbid(monkeypatch, forest_training, "route_training_rows")
     assert described(fit(train, branch_rows=30_000), train) == expected
+
+
+@pytest.fixture(scope="module")
+def hierarchy_forests(train):
+    label = F.col("label")
+    targets = {
+        "gate": F.when(label == "a", "stop").otherwise("pass"),
+        "family": F.when(label > "c", "late").when(label > "a", "early"),
+        "early": F.when(label.isin("b", "c"), label),
+        "late": F.when(label > "c", label),
+    }
+    return Stages.fit(train.where("flow_id < 3000"), targets, RandomForest(20, branch_rows=1500), FEATURES).models
+
+
+@pytest.mark.parametrize("winners_only", [False, True])
+def test_stored_forests_are_scored_in_the_jvm_chunk_by_chunk(monkeypatch, train, hierarchy_forests, winners_only):
+    models, families = hierarchy_forests, ["early", "late"]
+    flows = train.where("flow_id < 2000").withColumn("y", F.expr("array(y, 'NaN', 'inf', '-inf')[int(flow_id % 4)]"))
+    flows = flows.withColumn("details", F.expr("struct(array(x, noise) AS pair, IF(x > 0, label, NULL) AS name)"))
+
+    def scores():
+        chosen = Route(families, "family", ("gate", "pass", 0.6), winners_only)
+        given = Route(families, F.expr("array('early', 'late', NULL)[int(flow_id % 3)]"), winners_only=winners_only)
+        ways = models.with_probabilities(flows, chosen), models.with_out_of_bag_probabilities(flows, given)
+        return [sorted(scored.drop("y").collect()) for scored in ways]
+
+    broadcast = scores()
+    forbid(monkeypatch, forests, "score_rows")
+    monkeypatch.setattr(forests, "_CHUNK_BYTES_IN_JVM", 400_000)
+    with setting(train.sparkSession, forests.BROADCAST_LIMIT_SETTING, "100"):
+        assert scores() == broadcast
