@@ -1,12 +1,18 @@
 """The forest's Java tasks against their Python forms, on made-up rows."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flowwarden.models import forest_training, forests
 from flowwarden.models.classifiers import Stages
+from flowwarden.models.forest_tasks import CROWN
 from flowwarden.models.forest_training import RandomForest
 from flowwarden.models.learners import Route
+from flowwarden.models.trees import Tree
+from flowwarden.streaming.runtime import StreamJob, read_feed, wait_for
 from tests.support import rows_of, setting
 
 FEATURES = ["x", "y", "flag", "constant", "steps", "noise"]
@@ -103,3 +109,19 @@ def test_stored_forests_are_scored_in_the_jvm_chunk_by_chunk(monkeypatch, train,
     monkeypatch.setattr(forests, "_CHUNK_BYTES_IN_JVM", 400_000)
     with setting(train.sparkSession, forests.BROADCAST_LIMIT_SETTING, "100"):
         assert scores() == broadcast
+
+
+def test_a_stream_reads_only_the_branches_that_its_rows_reach(spark, tmp_path, train, hierarchy_forests):
+    models, flow = replace(hierarchy_forests), train.where("flow_id = 7")
+    bins = np.frombuffer(flow.select(models.layout.bins()).first().bins, np.uint8)[None]
+    crowns = models.parts.where(F.col("node") == CROWN).collect()
+    reached = {row.tree_no: Tree.from_bytes(row.part).end_nodes(bins, np.arange(1))[0] for row in crowns}
+    _, places = models._places
+    places[:] = [(n, node, name if node in (CROWN, reached[n]) else "absent", at) for n, node, name, at in places]
+    assert "absent" in {place[2] for place in places}
+
+    flow.write.parquet(str(tmp_path / "feed"))
+    feed, job = read_feed(spark, str(tmp_path / "feed"), flow.schema.toDDL()), StreamJob(spark, str(tmp_path / "job"))
+    with setting(spark, forests.BROADCAST_LIMIT_SETTING, "100"):
+        wait_for(job.append("scores", models.with_probabilities(feed)))
+    assert rows_of(job.appended("scores")) == rows_of(hierarchy_forests.with_probabilities(flow))
