@@ -54,3 +54,9 @@ def test_a_forest_saved_as_a_plain_table_is_copied_first(spark, tmp_path, fitted
     loaded = forests.Forests.load(draft.publish({}), asdict(fitted.layout))
     assert scored_from_files(loaded, train) == rows_of(fitted.with_probabilities(train))
     assert len(copies) == 1
+
+
+def test_a_forest_whose_files_are_far_over_the_limit_is_not_read_to_measure_it(monkeypatch, fitted, train):
+    broadcast = rows_of(fitted.with_probabilities(train))
+    monkeypatch.setattr(forests.Forests, "_n_bytes", property(lambda _: 1 / 0))
+    assert scored_from_files(fitted, train) == broadcast
