@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowwarden.models import forest_training, forests
+from flowwarden.models import forest_training, forests, jvm
 from flowwarden.models.classifiers import Stages
 from flowwarden.models.forest_tasks import CROWN
 from flowwarden.models.forest_training import RandomForest
@@ -125,3 +125,17 @@ def test_a_stream_reads_only_the_branches_that_its_rows_reach(spark, tmp_path, t
     with setting(spark, forests.BROADCAST_LIMIT_SETTING, "100"):
         wait_for(job.append("scores", models.with_probabilities(feed)))
     assert rows_of(job.appended("scores")) == rows_of(hierarchy_forests.with_probabilities(flow))
+
+
+def test_a_feature_that_cannot_split_the_root_is_not_tallied_lower_in_the_crown(monkeypatch, train):
+    levels, map_partitions = [], jvm.map_partitions
+
+    def recording(frame, task, fields, schema):
+        if task == "TallyOpenNodes":
+            levels.append({FEATURES[at] for crown in fields["candidatesOfSlot"] for slot in crown for at in slot})
+        return map_partitions(frame, task, fields, schema)
+
+    monkeypatch.setattr(jvm, "map_partitions", recording)
+    fit(train.where("flow_id < 1000"), n_trees=1, candidate_features=len(FEATURES), branch_rows=280)
+    assert len(levels) > 1 and levels[0] == set(FEATURES)
+    assert not any("constant" in tallied for tallied in levels[1:])
