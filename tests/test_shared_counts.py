@@ -5,7 +5,11 @@ import pytest
 from flowwarden.models import forest_training
 from flowwarden.models.classifiers import FlatClassifier
 from flowwarden.models.forest_training import RandomForest
+from flowwarden.operators.labels import class_sizes
+from flowwarden.operators.sampling import split_exactly
 from flowwarden.plans.training import Recipe, prepare_training
+from flowwarden.queries.training import most_missed_classes
+from flowwarden.schema import BENIGN, FEATURES
 from tests.support import rows_of
 
 NAMES = ["tail", "gaps", "flag"]
@@ -37,3 +41,16 @@ def test_a_forest_on_a_subsample_finds_its_own_bins(cleaned):
     recipe = Recipe(RandomForest(), train_fraction=0.5)
     _, train, learner = prepare_training(cleaned, recipe, ["flag"])
     assert (train.count(), learner) == (1000, recipe.learner)
+
+
+def test_ranking_missed_classes_counts_values_once_and_needs_only_winners(monkeypatch, spark, tmp_path):
+    values = (f"double(id % 2 * 1000 + id) AS {name}" for name in FEATURES)
+    flows = spark.range(200).selectExpr("id flow_id", *values, f"IF(id % 2 = 0, '{BENIGN}', 'a') label")
+    flows.write.parquet(str(tmp_path / "sample_flows.parquet"))
+    known = spark.createDataFrame([(BENIGN, "Benign", 0), ("a", "A", 1)], ["label", "family", "family_order"])
+    known.write.parquet(str(tmp_path / "label_taxonomy.parquet"))
+    monkeypatch.delattr(forest_training, "feature_distributions")
+    monkeypatch.setattr(FlatClassifier, "predict", None)
+    ranked = most_missed_classes(spark, str(tmp_path)).select("label", "support", "hits", "worst_rank")
+    sizes = class_sizes(split_exactly(flows).where("split = 'val'"))
+    assert rows_of(ranked) == [(label, sizes[label], sizes[label], rank) for rank, label in enumerate([BENIGN, "a"], 1)]
