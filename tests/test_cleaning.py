@@ -122,3 +122,8 @@ def test_a_family_map_that_differs_from_the_labels_is_refused():
     TAXONOMY.require_coverage([BENIGN, "XSS", "Sql", "Udp"])
     with pytest.raises(InvalidInputError, match=r"\['New'\].*\['Sql'\]"):
         TAXONOMY.require_coverage(["XSS", "Udp", "New"])
+
+
+def test_a_padded_label_is_stripped_even_if_it_is_allowed_as_written(spark):
+    flows = spark.createDataFrame([("a",), (" a",), ("b ",), ("b",), (None,)], "label string")
+    assert [row.label for row in cleaning.clean_labels(flows, ["a", " a", "b "]).collect()] == ["a", "a"]
